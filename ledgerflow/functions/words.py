@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 ColumnLike = Column | str
 
-# 2^64 and 10^38 - 1 as decimal literals (too wide for a Python int literal).
-_TWO_64 = F.lit("18446744073709551616").cast("decimal(20,0)")
+# 2^64, as text: too wide for a Spark integer literal.
+_TWO_64 = "18446744073709551616"
 _ZERO_HIGH_HALF = bytes(16)
 
 
@@ -47,7 +47,7 @@ def decode_uint256(word: ColumnLike) -> Column:
     """
     w = _col(word)
     fits = (F.length(w) == 32) & (F.substring(w, 1, 16) == F.lit(_ZERO_HIGH_HALF))
-    value = F.try_add(F.try_multiply(_limb(w, 17), _TWO_64), _limb(w, 25))
+    value = F.try_add(F.try_multiply(_limb(w, 17), F.lit(_TWO_64).cast("decimal(20,0)")), _limb(w, 25))
     return F.when(fits, value).cast("decimal(38,0)")
 
 
@@ -68,7 +68,8 @@ def word_status(word: ColumnLike) -> Column:
     """'ok', 'overflow' (32 bytes but above 10^38 - 1) or 'bad_length'."""
     w = _col(word)
     return (
-        F.when(F.length(w) != 32, F.lit("bad_length"))
+        F.when(w.isNull(), F.lit(None).cast("string"))
+        .when(F.length(w) != 32, F.lit("bad_length"))
         .when(decode_uint256(w).isNull(), F.lit("overflow"))
         .otherwise(F.lit("ok"))
     )
@@ -126,7 +127,8 @@ def _rescale18(unscaled: Column) -> Column:
     """Inverse of ``_unscaled18``: an integer of 10^-18 units as ``decimal(38,18)``."""
     text = unscaled.cast("string")
     negative = F.startswith(text, F.lit("-"))
-    digits = F.lpad(F.regexp_replace(text, "-", ""), 19, "0")
+    bare = F.regexp_replace(text, "-", "")
+    digits = F.when(F.length(bare) < 19, F.lpad(bare, 19, "0")).otherwise(bare)
     n = F.length(digits)
     plain = F.concat(F.substr(digits, F.lit(1), n - 18), F.lit("."), F.substr(digits, F.lit(-18), F.lit(18)))
     signed = F.when(negative, F.concat(F.lit("-"), plain)).otherwise(plain)

@@ -8,10 +8,17 @@ checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.config import DEFAULT_CONFIG
-from ledgerflow.plans import lending
+from ledgerflow.operators.quality import column_tests
+from ledgerflow.plans import incremental, lending, mart
+from ledgerflow.plans.mart import build_balances_mart
+from ledgerflow.schemas import BALANCES_MART
+from ledgerflow.session import work_dir
+from ledgerflow.sources.sinks import materialize_result, read_partitioned
 from ledgerflow.sources.tables import read_table
 
 
@@ -60,3 +67,35 @@ def enriched_lending_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_user_balances(spark: SparkSession, folder: str) -> DataFrame:
     return lending.daily_user_balances(*_balance_inputs(spark, folder), DEFAULT_CONFIG)
+
+
+def balances_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the mart into a new table and return the stored rows."""
+    table = work_dir(spark, "balances_mart")
+    build_balances_mart(spark, daily_user_balances(spark, folder), table)
+    return read_partitioned(spark, table, BALANCES_MART)
+
+
+def materialize_daily_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the daily balances in a new folder and return the written row count."""
+    out = work_dir(spark, "daily_user_balances")
+    rows = materialize_result(daily_user_balances(spark, folder), out, partition_col="date")
+    return spark.createDataFrame([(rows,)], "row_count bigint")
+
+
+def mart_column_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """Declared not-null tests of the staging result and of the mart."""
+    daily = daily_user_balances(spark, folder)
+    mart_rows = mart.balances_mart(daily, dt.datetime(1970, 1, 1))
+    return column_tests(spark, "staging", daily, ["date", "user", "asset"]).unionByName(
+        column_tests(spark, "mart", mart_rows, list(mart.MART_NOT_NULL))
+    )
+
+
+def incremental_daily_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep daily balances by ingestion-day increments, stopping once part-way and resuming."""
+    out = work_dir(spark, "incremental_daily_balances")
+    events, transactions, prices, pools = _balance_inputs(spark, folder)
+    incremental.refresh_daily_balances(spark, events, transactions, prices, pools, out, DEFAULT_CONFIG, until=dt.date(2024, 7, 25))
+    incremental.refresh_daily_balances(spark, events, transactions, prices, pools, out, DEFAULT_CONFIG)
+    return incremental.read_daily_balances(spark, out)
