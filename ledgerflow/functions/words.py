@@ -153,3 +153,9 @@ def stamp_extracted_at(at: dt.datetime | None = None) -> Column:
     if at is None:
         return F.current_timestamp()
     return F.lit(at.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
+
+
+def length_or_zero(arr: ColumnLike) -> Column:
+    """Number of array elements, 0 for a NULL array (whatever the session's NULL-size rule)."""
+    a = _col(arr)
+    return F.when(a.isNull(), F.lit(0)).otherwise(F.size(a))

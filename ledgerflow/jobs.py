@@ -13,10 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.config import DEFAULT_CONFIG
+from ledgerflow.operators import profile
 from ledgerflow.operators.quality import column_tests
-from ledgerflow.plans import incremental, lending, mart
+from ledgerflow.plans import activity, approx, chain, eventlog, extracts, incremental, lending, mart, transfers
 from ledgerflow.plans.mart import build_balances_mart
-from ledgerflow.schemas import BALANCES_MART
+from ledgerflow.schemas import BALANCES_MART, CHAIN_EVENTS, CHAIN_TRANSACTIONS, DAILY_USER_BALANCES_KEY
 from ledgerflow.session import work_dir
 from ledgerflow.sources.sinks import materialize_result, read_partitioned
 from ledgerflow.sources.tables import read_table
@@ -99,3 +100,250 @@ def incremental_daily_balances(spark: SparkSession, folder: str) -> DataFrame:
     incremental.refresh_daily_balances(spark, events, transactions, prices, pools, out, DEFAULT_CONFIG, until=dt.date(2024, 7, 25))
     incremental.refresh_daily_balances(spark, events, transactions, prices, pools, out, DEFAULT_CONFIG)
     return incremental.read_daily_balances(spark, out)
+
+
+# Event-log quality -------------------------------------------------------------
+
+def _events(spark: SparkSession, folder: str) -> DataFrame:
+    return _t(spark, folder, "chain_events")
+
+
+def _txs(spark: SparkSession, folder: str) -> DataFrame:
+    return _t(spark, folder, "chain_transactions")
+
+
+def event_log_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Deduplicate the log into a table partitioned by event date and return the stored rows."""
+    out = work_dir(spark, "event_log_dedup")
+    eventlog.write_event_log_dedup(_events(spark, folder), out)
+    return read_partitioned(spark, out, CHAIN_EVENTS)
+
+
+def event_log_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    return eventlog.event_log_repeats(_events(spark, folder))
+
+
+def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    return eventlog.late_arrival_report(_events(spark, folder))
+
+
+def event_log_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Split the log into clean and quarantine tables; return the quarantined rows."""
+    base = work_dir(spark, "event_log_validation")
+    return eventlog.validate_event_log(spark, _events(spark, folder), f"{base}/clean", f"{base}/quarantine")
+
+
+def selector_contract_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return eventlog.selector_contract_counts(_events(spark, folder))
+
+
+def decode_payload_words(spark: SparkSession, folder: str) -> DataFrame:
+    return eventlog.decode_payload_words(_events(spark, folder))
+
+
+def payload_overflow_report(spark: SparkSession, folder: str) -> DataFrame:
+    return eventlog.payload_overflow_report(_events(spark, folder))
+
+
+def short_payload_report(spark: SparkSession, folder: str) -> DataFrame:
+    return eventlog.short_payload_report(_events(spark, folder), DEFAULT_CONFIG)
+
+
+def foreign_selector_events(spark: SparkSession, folder: str) -> DataFrame:
+    return eventlog.foreign_selector_events(_events(spark, folder), _t(spark, folder, "protocol_contracts"), DEFAULT_CONFIG)
+
+
+def pool_reference_check(spark: SparkSession, folder: str) -> DataFrame:
+    return eventlog.pool_reference_check(_events(spark, folder), _t(spark, folder, "pools"), DEFAULT_CONFIG)
+
+
+def missing_transaction_report(spark: SparkSession, folder: str) -> DataFrame:
+    return eventlog.missing_transaction_report(_events(spark, folder), _txs(spark, folder), DEFAULT_CONFIG)
+
+
+def input_uniqueness_checks(spark: SparkSession, folder: str) -> DataFrame:
+    return eventlog.input_uniqueness_checks(
+        _txs(spark, folder), _t(spark, folder, "pools"), _t(spark, folder, "token_prices"), _events(spark, folder)
+    )
+
+
+def price_table_checks(spark: SparkSession, folder: str) -> DataFrame:
+    return eventlog.price_table_checks(_t(spark, folder, "token_prices"))
+
+
+# Chain-level reports -----------------------------------------------------------
+
+def transaction_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Deduplicate transaction rows into a table and return the stored rows."""
+    out = work_dir(spark, "transaction_dedup")
+    chain.transaction_dedup(_txs(spark, folder)).write.mode("overwrite").parquet(out)
+    return spark.read.schema(CHAIN_TRANSACTIONS).parquet(out)
+
+
+def tx_fees_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return chain.tx_fees_daily(_txs(spark, folder))
+
+
+def block_production_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return chain.block_production_daily(_t(spark, folder, "blocks"))
+
+
+def replaced_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    return chain.replaced_blocks(_t(spark, folder, "blocks"))
+
+
+def block_reference_check(spark: SparkSession, folder: str) -> DataFrame:
+    return chain.block_reference_check(_events(spark, folder), _txs(spark, folder), _t(spark, folder, "blocks"))
+
+
+def transaction_event_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    return chain.transaction_event_consistency(_events(spark, folder), _txs(spark, folder))
+
+
+def sender_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return chain.sender_activity(_txs(spark, folder), _events(spark, folder), DEFAULT_CONFIG)
+
+
+# Lending activity --------------------------------------------------------------
+
+def pool_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.pool_daily_activity(_events(spark, folder), _t(spark, folder, "pools"), DEFAULT_CONFIG)
+
+
+def asset_daily_flows(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.asset_daily_flows(_events(spark, folder), _t(spark, folder, "tokens"), DEFAULT_CONFIG)
+
+
+def user_running_positions(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.user_running_positions(_events(spark, folder), DEFAULT_CONFIG)
+
+
+def protocol_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.protocol_daily_totals(
+        _events(spark, folder), _t(spark, folder, "tokens"), _t(spark, folder, "token_prices"), DEFAULT_CONFIG
+    )
+
+
+def liquidation_events(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.liquidation_events(_events(spark, folder), _t(spark, folder, "pools"), DEFAULT_CONFIG)
+
+
+def liquidation_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.liquidation_daily_summary(_events(spark, folder), DEFAULT_CONFIG)
+
+
+def top_liquidators(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.top_liquidators(_events(spark, folder), DEFAULT_CONFIG)
+
+
+def bad_debt_by_pool(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.bad_debt_by_pool(_events(spark, folder), _t(spark, folder, "pools"), DEFAULT_CONFIG)
+
+
+def leverage_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.leverage_daily_activity(_events(spark, folder), DEFAULT_CONFIG)
+
+
+def accumulator_daily_close(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.accumulator_daily_close(_events(spark, folder), DEFAULT_CONFIG)
+
+
+def implied_interest_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.implied_interest_rates(_events(spark, folder), DEFAULT_CONFIG)
+
+
+def accumulator_match_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.accumulator_match_counts(_events(spark, folder), DEFAULT_CONFIG)
+
+
+def daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.daily_active_users(_events(spark, folder), DEFAULT_CONFIG)
+
+
+def new_users_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.new_users_daily(_events(spark, folder), DEFAULT_CONFIG)
+
+
+def user_retention_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.user_retention_weekly(_events(spark, folder), DEFAULT_CONFIG)
+
+
+def unpriced_token_report(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.unpriced_token_report(_events(spark, folder), _t(spark, folder, "token_prices"), DEFAULT_CONFIG)
+
+
+# Transfers ---------------------------------------------------------------------
+
+def transfer_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
+    return transfers.transfer_daily_volume(_events(spark, folder), _t(spark, folder, "tokens"), DEFAULT_CONFIG)
+
+
+def address_net_token_flows(spark: SparkSession, folder: str) -> DataFrame:
+    return transfers.address_net_token_flows(_events(spark, folder), DEFAULT_CONFIG)
+
+
+def transfer_graph_components(spark: SparkSession, folder: str) -> DataFrame:
+    return transfers.transfer_graph_components(_events(spark, folder), DEFAULT_CONFIG)
+
+
+# Extracts ----------------------------------------------------------------------
+
+def _recent(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {
+        "blocks": extracts.recent_blocks(_t(spark, folder, "blocks")),
+        "token_transfers": extracts.recent_token_transfers(_events(spark, folder), _t(spark, folder, "tokens")),
+        "defi_transactions": extracts.recent_defi_transactions(_txs(spark, folder), _t(spark, folder, "protocol_contracts")),
+    }
+
+
+def _stored_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    df = _recent(spark, folder)[name]
+    return extracts.write_extract(df, work_dir(spark, f"extract_{name}"))
+
+
+def recent_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    return _stored_extract(spark, folder, "blocks")
+
+
+def recent_token_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    return _stored_extract(spark, folder, "token_transfers")
+
+
+def recent_defi_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    return _stored_extract(spark, folder, "defi_transactions")
+
+
+def extract_column_tests(spark: SparkSession, folder: str) -> DataFrame:
+    return extracts.extract_column_tests(spark, _recent(spark, folder))
+
+
+# Approximate aggregates ---------------------------------------------------------
+
+def approx_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_daily_active_users(_events(spark, folder), DEFAULT_CONFIG)
+
+
+def approx_deposit_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_deposit_quantiles(_events(spark, folder), _t(spark, folder, "tokens"), DEFAULT_CONFIG)
+
+
+def approx_top_contracts(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_top_contracts(_events(spark, folder))
+
+
+def approx_distinct_senders(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_senders(_txs(spark, folder))
+
+
+# Previews and profiles ----------------------------------------------------------
+
+def query_preview(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.preview(daily_user_balances(spark, folder), 20, DAILY_USER_BALANCES_KEY)
+
+
+def describe_numeric_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.describe_numeric(daily_user_balances(spark, folder))
+
+
+def profile_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.profile_columns(daily_user_balances(spark, folder))
