@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.config import DEFAULT_CONFIG, ProtocolConfig
-from ledgerflow.functions.words import event_date
-from ledgerflow.plans.lending import daily_user_balances, position_events
+from ledgerflow.operators.filters import filter_from_date
+from ledgerflow.plans.lending import balance_dimensions, daily_balances_from_slice, lending_slice
 from ledgerflow.schemas import DAILY_USER_BALANCES
 from ledgerflow.sources.sinks import read_partitioned, read_text, write_partitioned, write_text
 
@@ -46,22 +46,29 @@ def last_committed(spark: SparkSession, output: str) -> dt.date | None:
     return dt.date.fromisoformat(text.strip()) if text else None
 
 
-def touched_dates(
-    events_so_far: DataFrame,
-    events_new: DataFrame,
-    transactions_new: DataFrame,
-    cfg: ProtocolConfig,
-) -> list[dt.date]:
-    """Event dates whose balances an increment can change.
+def touched_dates_by_increment(slice_: DataFrame, senders: DataFrame, cfg: ProtocolConfig) -> dict[dt.date, list[dt.date]]:
+    """For every increment, the event dates whose balances it can change.
 
-    The block dates of its events, and the dates of earlier position events
-    that share a transaction with any of its events or transaction rows.
+    An increment touches the dates of its own lending events and accumulator
+    updates, and the dates of position events ingested up to then that share
+    a transaction with any of its event or transaction rows (a late sender,
+    liquidation or lever event). All increments are resolved in one job; the
+    result has one row per (increment, date) pair.
     """
-    new_hashes = events_new.select("transaction_hash").unionByName(transactions_new.select("transaction_hash")).distinct()
-    related = position_events(events_so_far, cfg).join(new_hashes, "transaction_hash", "left_semi").select("date")
-    direct = events_new.select(event_date("block_time").alias("date"))
-    dates = direct.unionByName(related).where(F.col("date") >= F.lit(cfg.start_date)).distinct().collect()
-    return sorted(r.date for r in dates)
+    inc = F.to_date("ingested_at").alias("increment")
+    direct = slice_.where(F.col("kind") != "lever").select(inc, "date")
+    arrivals = slice_.select("transaction_hash", inc).unionByName(senders.select("transaction_hash", inc)).distinct()
+    positions = slice_.where(F.col("kind").isin("position", "liquidation")).select(
+        F.col("transaction_hash").alias("p_hash"), F.col("date").alias("p_date"), F.to_date("ingested_at").alias("p_inc")
+    ).distinct()
+    related = arrivals.join(
+        positions, (arrivals["transaction_hash"] == positions["p_hash"]) & (positions["p_inc"] <= arrivals["increment"])
+    ).select("increment", F.col("p_date").alias("date"))
+    pairs = direct.unionByName(related).where(F.col("date") >= F.lit(cfg.start_date)).distinct().collect()
+    out: dict[dt.date, list[dt.date]] = {}
+    for r in pairs:
+        out.setdefault(r.increment, []).append(r.date)
+    return {k: sorted(v) for k, v in out.items()}
 
 
 def refresh_daily_balances(
@@ -76,27 +83,39 @@ def refresh_daily_balances(
 ) -> dt.date | None:
     """Process the increments after the last committed one, up to ``until``.
 
-    Returns the last committed increment.
+    The lending slice of the log and the transaction senders are decoded once
+    and stored in the shared checkpoint folder; each increment then filters
+    them by ingestion time. Returns the last committed increment.
     """
     last = last_committed(spark, output)
-    for day in ingestion_days(events, transactions):
-        if last is not None and day <= last:
-            continue
-        if until is not None and day > until:
-            break
-        bound = day + dt.timedelta(days=1)
-        ev_so_far = events.where(F.col("ingested_at") < _ts(bound))
-        tx_so_far = transactions.where(F.col("ingested_at") < _ts(bound))
-        ev_new = ev_so_far.where(F.col("ingested_at") >= _ts(day))
-        tx_new = tx_so_far.where(F.col("ingested_at") >= _ts(day))
-        dates = touched_dates(ev_so_far, ev_new, tx_new, cfg)
+    days = [d for d in ingestion_days(events, transactions) if last is None or d > last]
+    if until is not None:
+        days = [d for d in days if d <= until]
+    if not days:
+        return last
+    slice_all = lending_slice(events, cfg).checkpoint(eager=True)
+    senders_all = sender_rows(transactions, cfg).checkpoint(eager=True)
+    touched = touched_dates_by_increment(slice_all, senders_all, cfg)
+    dims = balance_dimensions(prices, pools)
+    for day in days:
+        dates = touched.get(day, [])
         if dates:
-            fresh = daily_user_balances(ev_so_far, tx_so_far, prices, pools, cfg).where(F.col("date").isin(dates))
+            bound = _ts(day + dt.timedelta(days=1))
+            slice_so_far = slice_all.where(F.col("ingested_at") < bound)
+            senders_so_far = senders_all.where(F.col("ingested_at") < bound).select("transaction_hash", "sender_address")
+            fresh = daily_balances_from_slice(slice_so_far, senders_so_far, dims, cfg).where(F.col("date").isin(dates))
             write_partitioned(fresh, output, "date", replace="partitions")
         write_text(spark, _state_path(output), day.isoformat())
         last = day
     return last
 
 
+def sender_rows(transactions: DataFrame, cfg: ProtocolConfig) -> DataFrame:
+    """Transaction rows from the start date on, with their ingestion time."""
+    return filter_from_date(transactions, "block_time", cfg.start_date).select(
+        "transaction_hash", "sender_address", "ingested_at"
+    )
+
+
 def read_daily_balances(spark: SparkSession, output: str) -> DataFrame:
     return read_partitioned(spark, output, DAILY_USER_BALANCES)

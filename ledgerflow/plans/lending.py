@@ -18,6 +18,8 @@ liquidators in a transaction, several accumulator updates on a day).
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ from ledgerflow.functions.words import (
     decode_signed,
     decode_uint256,
     event_date,
+    on_or_after,
     selector,
     uint256_to_double,
 )
@@ -240,7 +243,74 @@ def enriched_lending_log(
     )
 
 
-def accumulator_factors(events: DataFrame, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
+def lending_slice(events: DataFrame, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The rows of the log the balance job reads, decoded into narrow columns.
+
+    Position changes, liquidations and accumulator updates of the lending
+    contracts, and lever events of any contract, from any date, repeats kept.
+    One filter over the log feeds every branch of the job, and the slice is
+    small enough to store once when it is read repeatedly.
+    """
+    L = cfg.layout
+    sel = selector("keys")
+    lending_contract = F.col("from_address").isin([F.lit(a) for a in cfg.lending_contracts])
+    rows = events.where(
+        (lending_contract & sel.isin([F.lit(v) for v in cfg.protocol_selectors]))
+        | sel.isin([F.lit(v) for v in cfg.lever_selectors])
+    )
+
+    def amount(pos: int):
+        return decode_uint256(array_field("data", pos))
+
+    is_lever = sel.isin([F.lit(v) for v in cfg.lever_selectors])
+    return rows.select(
+        F.when(is_lever, F.lit("lever"))
+        .when(sel == F.lit(cfg.accumulator_selector), F.lit("accumulator"))
+        .when(sel == F.lit(cfg.liquidation_selector), F.lit("liquidation"))
+        .otherwise(F.lit("position"))
+        .alias("kind"),
+        "transaction_hash",
+        "ingested_at",
+        "block_time",
+        event_date("block_time").alias("date"),
+        array_field("keys", L.pool_key).alias("pool_address"),
+        array_field("keys", L.collateral_key).alias("collateral_token"),
+        array_field("keys", L.debt_key).alias("debt_token"),
+        array_field("keys", L.user_key).alias("user_if_liquidate"),
+        array_field("keys", L.liquidator_key).alias("liquidator"),
+        amount(L.amount_deposited).alias("amount_deposited"),
+        amount(L.collateral_sign).alias("collateral_is_negative"),
+        amount(L.collateral_shares_delta).alias("collateral_shares_delta"),
+        amount(L.amount_borrowed).alias("amount_borrowed"),
+        amount(L.nominal_debt_delta).alias("nominal_debt_delta"),
+        (uint256_to_double(array_field("data", L.accumulator_value)) / F.lit(1e18)).alias("last_rate_accumulator"),
+    )
+
+
+@dataclass(frozen=True)
+class BalanceDimensions:
+    """The small sides of the balance job, reduced and size-checked once."""
+
+    named_pools: DataFrame
+    price_keys: DataFrame
+    latest: DataFrame
+
+
+def balance_dimensions(prices: DataFrame, pools: DataFrame) -> BalanceDimensions:
+    """Named pool rows per address, same-day price keys with row counts, newest price per token."""
+    named_pools = broadcast_if_small(
+        pools.where(F.col("name").isNotNull()).groupBy(F.col("contract_address").alias("p_addr")).agg(
+            F.count(F.lit(1)).alias("pool_rows")
+        )
+    )
+    price_keys = broadcast_if_small(
+        prices.groupBy("day", "contract_address", "symbol", "decimals").agg(F.count(F.lit(1)).alias("rows"))
+    )
+    latest = broadcast_if_small(latest_token_prices(prices).select("contract_address", "symbol", "decimals"))
+    return BalanceDimensions(named_pools, price_keys, latest)
+
+
+def accumulator_factors(slice_: DataFrame) -> DataFrame:
     """Accumulator updates reduced to one row per (date, pool, asset).
 
     ``acc_rows`` is the number of updates, ``acc_weight`` the sum of the
@@ -248,9 +318,9 @@ def accumulator_factors(events: DataFrame, cfg: ProtocolConfig = DEFAULT_CONFIG)
     single row gives the same sums as joining every update, without the
     events x updates fan-out.
     """
-    acc = accumulator_events(events, cfg)
+    acc = slice_.where(F.col("kind") == "accumulator")
     return acc.groupBy(
-        F.col("date").alias("a_date"), F.col("pool_address").alias("a_pool"), F.col("asset").alias("a_asset")
+        F.col("date").alias("a_date"), F.col("pool_address").alias("a_pool"), F.col("collateral_token").alias("a_asset")
     ).agg(
         F.count(F.lit(1)).alias("acc_rows"),
         F.sum(F.coalesce(F.col("last_rate_accumulator"), F.lit(1.0))).alias("acc_weight"),
@@ -258,40 +328,24 @@ def accumulator_factors(events: DataFrame, cfg: ProtocolConfig = DEFAULT_CONFIG)
     )
 
 
-def daily_user_balances(
-    events: DataFrame,
-    transactions: DataFrame,
-    prices: DataFrame,
-    pools: DataFrame,
-    cfg: ProtocolConfig = DEFAULT_CONFIG,
+def daily_balances_from_slice(
+    slice_: DataFrame, senders: DataFrame, dims: BalanceDimensions, cfg: ProtocolConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """Daily gross deposit and borrow sums per user and token pair.
-
-    Equal to grouping the row-level ``enriched_lending_log`` (restricted to
-    named pools and valid liquidations) by date, user and both tokens with
-    their symbols and decimals. Instead of materialising every combination,
-    each optional side is first reduced to one row per join key carrying its
-    row count (and, for accumulators, the weight sum and maximum), and each
-    event row contributes its values times those multiplicities. Plain sums
-    are summed as integers and divided by ``10^decimals`` once per group.
-    """
-    pe = position_events(events, cfg).where(valid_liquidation(F.col("is_liquidate"), F.col("collateral_is_negative")))
-    tx = sender_transactions(transactions, cfg)
-    named_pools = broadcast_if_small(
-        pools.where(F.col("name").isNotNull()).groupBy(F.col("contract_address").alias("p_addr")).agg(
-            F.count(F.lit(1)).alias("pool_rows")
-        )
+    """The daily balances of a decoded lending slice and transaction senders (see ``daily_user_balances``)."""
+    is_liq = (F.col("kind") == "liquidation").cast("int")
+    pe = slice_.where(F.col("kind").isin("position", "liquidation") & on_or_after("block_time", cfg.start_date))
+    pe = pe.withColumn("is_liquidate", is_liq).where(
+        valid_liquidation(F.col("is_liquidate"), F.col("collateral_is_negative"))
     )
     liq = (
-        transaction_liquidators(events, cfg)
+        slice_.where(F.col("kind") == "liquidation")
+        .select("transaction_hash", "liquidator")
+        .distinct()
         .groupBy(F.col("transaction_hash").alias("l_hash"))
         .agg(F.count(F.lit(1)).alias("liq_rows"))
     )
-    price_keys = broadcast_if_small(
-        prices.groupBy("day", "contract_address", "symbol", "decimals").agg(F.count(F.lit(1)).alias("rows"))
-    )
-    latest = broadcast_if_small(latest_token_prices(prices).select("contract_address", "symbol", "decimals"))
-    acc = accumulator_factors(events, cfg)
+    acc = accumulator_factors(slice_)
+    named_pools, price_keys, latest = dims.named_pools, dims.price_keys, dims.latest
 
     def same_day(prefix: str) -> DataFrame:
         return price_keys.select(
@@ -311,7 +365,7 @@ def daily_user_balances(
 
     c_day, c_last, d_day, d_last = same_day("c"), newest("c"), same_day("d"), newest("d")
     j = pe.join(named_pools, pe["pool_address"] == named_pools["p_addr"], "inner")
-    j = j.join(tx, "transaction_hash", "inner")
+    j = j.join(senders, "transaction_hash", "inner")
     j = j.join(liq, j["transaction_hash"] == liq["l_hash"], "left")
     j = j.join(c_day, (j["date"] == c_day["c_day"]) & (j["collateral_token"] == c_day["c_addr"]), "left")
     j = j.join(c_last, j["collateral_token"] == c_last["c_last_addr"], "left")
@@ -375,3 +429,25 @@ def daily_user_balances(
             "adjusted_amount_borrowed"
         ),
     )
+
+
+def daily_user_balances(
+    events: DataFrame,
+    transactions: DataFrame,
+    prices: DataFrame,
+    pools: DataFrame,
+    cfg: ProtocolConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Daily gross deposit and borrow sums per user and token pair.
+
+    Equal to grouping the row-level ``enriched_lending_log`` (restricted to
+    named pools and valid liquidations) by date, user and both tokens with
+    their symbols and decimals. Instead of materialising every combination,
+    each optional side is first reduced to one row per join key carrying its
+    row count (and, for accumulators, the weight sum and maximum), and each
+    event row contributes its values times those multiplicities. Plain sums
+    are summed as integers and divided by ``10^decimals`` once per group.
+    """
+    return daily_balances_from_slice(
+        lending_slice(events, cfg), sender_transactions(transactions, cfg), balance_dimensions(prices, pools), cfg
+    )
