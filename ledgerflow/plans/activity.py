@@ -27,7 +27,10 @@ from ledgerflow.operators.filters import filter_by_selector
 from ledgerflow.operators.joins import broadcast_if_small
 from ledgerflow.plans.lending import accumulator_events, position_events, protocol_events
 
-ZERO = F.lit(0).cast("decimal(38,0)")
+
+
+def _zero():
+    return F.lit(0).cast("decimal(38,0)")
 
 
 def lending_event_rows(events: DataFrame, cfg: ProtocolConfig, selectors=None) -> DataFrame:
@@ -90,18 +93,18 @@ def _token_flows(ev: DataFrame) -> DataFrame:
     coll = ev.select(
         "date", "user", "pool_address",
         F.col("collateral_token").alias("token"),
-        F.when(F.col("collateral_sign") == 1, ZERO).otherwise(F.col("collateral_amount")).alias("deposited"),
-        F.when(F.col("collateral_sign") == 1, F.col("collateral_amount")).otherwise(ZERO).alias("withdrawn"),
-        ZERO.alias("borrowed"),
-        ZERO.alias("repaid"),
+        F.when(F.col("collateral_sign") == 1, _zero()).otherwise(F.col("collateral_amount")).alias("deposited"),
+        F.when(F.col("collateral_sign") == 1, F.col("collateral_amount")).otherwise(_zero()).alias("withdrawn"),
+        _zero().alias("borrowed"),
+        _zero().alias("repaid"),
     )
     debt = ev.select(
         "date", "user", "pool_address",
         F.col("debt_token").alias("token"),
-        ZERO.alias("deposited"),
-        ZERO.alias("withdrawn"),
-        F.when(F.col("debt_sign") == 1, ZERO).otherwise(F.col("debt_amount")).alias("borrowed"),
-        F.when(F.col("debt_sign") == 1, F.col("debt_amount")).otherwise(ZERO).alias("repaid"),
+        _zero().alias("deposited"),
+        _zero().alias("withdrawn"),
+        F.when(F.col("debt_sign") == 1, _zero()).otherwise(F.col("debt_amount")).alias("borrowed"),
+        F.when(F.col("debt_sign") == 1, F.col("debt_amount")).otherwise(_zero()).alias("repaid"),
     )
     return coll.unionByName(debt).where(F.col("token").isNotNull())
 
@@ -110,7 +113,7 @@ def asset_daily_flows(events: DataFrame, tokens: DataFrame, cfg: ProtocolConfig
     """Signed daily collateral and debt flows per token, raw and in whole tokens."""
     flows = _token_flows(lending_event_rows(events, cfg))
     daily = flows.groupBy("date", "token").agg(
-        *[F.coalesce(F.sum(c), ZERO).cast("decimal(38,0)").alias(c) for c in ("deposited", "withdrawn", "borrowed", "repaid")]
+        *[F.coalesce(F.sum(c), _zero()).cast("decimal(38,0)").alias(c) for c in ("deposited", "withdrawn", "borrowed", "repaid")]
     )
     dec = token_decimals(tokens)
     j = daily.join(dec, daily["token"] == dec["tk_addr"], "left")
@@ -127,8 +130,8 @@ def _signed_deltas(ev: DataFrame) -> DataFrame:
     flows = _token_flows(ev)
     return flows.select(
         "date", "user", "pool_address", "token",
-        (F.coalesce("deposited", ZERO) - F.coalesce("withdrawn", ZERO)).cast("decimal(38,0)").alias("collateral_delta"),
-        (F.coalesce("borrowed", ZERO) - F.coalesce("repaid", ZERO)).cast("decimal(38,0)").alias("debt_delta"),
+        (F.coalesce("deposited", _zero()) - F.coalesce("withdrawn", _zero())).cast("decimal(38,0)").alias("collateral_delta"),
+        (F.coalesce("borrowed", _zero()) - F.coalesce("repaid", _zero())).cast("decimal(38,0)").alias("debt_delta"),
     )
 
 
@@ -237,9 +240,9 @@ def liquidation_daily_summary(events: DataFrame, cfg: ProtocolConfig = DEFAULT_C
         F.count(F.lit(1)).alias("liquidations"),
         F.countDistinct("user").alias("users"),
         F.countDistinct("liquidator").alias("liquidators"),
-        F.coalesce(F.sum("collateral_amount"), ZERO).cast("decimal(38,0)").alias("collateral_seized"),
-        F.coalesce(F.sum("debt_amount"), ZERO).cast("decimal(38,0)").alias("debt_repaid"),
-        F.coalesce(F.sum("bad_debt"), ZERO).cast("decimal(38,0)").alias("bad_debt"),
+        F.coalesce(F.sum("collateral_amount"), _zero()).cast("decimal(38,0)").alias("collateral_seized"),
+        F.coalesce(F.sum("debt_amount"), _zero()).cast("decimal(38,0)").alias("debt_repaid"),
+        F.coalesce(F.sum("bad_debt"), _zero()).cast("decimal(38,0)").alias("bad_debt"),
     )
 
 
@@ -265,7 +268,7 @@ def bad_debt_by_pool(events: DataFrame, pools: DataFrame, cfg: ProtocolConfig =
     per = liq.groupBy("pool_address", "debt_token").agg(
         F.count(F.lit(1)).alias("liquidations"),
         F.count_if(F.col("bad_debt").isNotNull() & (F.col("bad_debt") != 0)).alias("with_bad_debt"),
-        F.coalesce(F.sum("bad_debt"), ZERO).cast("decimal(38,0)").alias("bad_debt_total"),
+        F.coalesce(F.sum("bad_debt"), _zero()).cast("decimal(38,0)").alias("bad_debt_total"),
         F.count_if(F.col("bad_debt").isNull()).alias("unknown_bad_debt"),
     )
     names = pool_names(pools)

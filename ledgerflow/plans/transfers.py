@@ -12,7 +12,10 @@ from ledgerflow.operators.filters import filter_by_selector
 from ledgerflow.operators.graph import connected_components
 from ledgerflow.plans.activity import token_decimals
 
-ZERO = F.lit(0).cast("decimal(38,0)")
+
+
+def _zero():
+    return F.lit(0).cast("decimal(38,0)")
 
 
 def wide_amount(low, high):
@@ -70,7 +73,7 @@ def transfer_daily_volume(events: DataFrame, tokens: DataFrame, cfg: ProtocolCon
     daily = t.groupBy(event_date("block_time").alias("date"), F.col("from_address").alias("token")).agg(
         F.count(F.lit(1)).alias("transfers"),
         F.count("raw_amount").alias("amount_known"),
-        F.coalesce(F.sum("raw_amount"), ZERO).cast("decimal(38,0)").alias("raw_volume"),
+        F.coalesce(F.sum("raw_amount"), _zero()).cast("decimal(38,0)").alias("raw_volume"),
         F.countDistinct("from").alias("senders"),
     )
     dec = token_decimals(tokens)
@@ -93,11 +96,11 @@ def address_net_token_flows(events: DataFrame, cfg: ProtocolConfig = DEFAULT_CON
     sender_side = t.select(
         F.col("from").alias("address"),
         F.col("from_address").alias("token"),
-        F.when(self_transfer, F.col("raw_amount")).otherwise(ZERO).alias("received"),
+        F.when(self_transfer, F.col("raw_amount")).otherwise(_zero()).alias("received"),
         F.col("raw_amount").alias("sent"),
     )
     receiver_side = t.where(~self_transfer).select(
-        F.col("to").alias("address"), F.col("from_address").alias("token"), F.col("raw_amount").alias("received"), ZERO.alias("sent")
+        F.col("to").alias("address"), F.col("from_address").alias("token"), F.col("raw_amount").alias("received"), _zero().alias("sent")
     )
     both = sender_side.unionByName(receiver_side)
     agg = both.groupBy("address", "token").agg(

@@ -15,7 +15,11 @@ def _norm(v, digits: int):
             return "nan"
         return float(f"{v:.{digits}g}")
     if isinstance(v, decimal.Decimal):
-        return v.normalize() if v.is_finite() else str(v)
+        if not v.is_finite():
+            return str(v)
+        if v.as_tuple().exponent >= 0:
+            return v
+        return float(f"{float(v):.{digits}g}")
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
