@@ -57,3 +57,68 @@ def flag_membership(df: DataFrame, members: DataFrame, key: str, flag: str) -> D
         .withColumn(flag, F.coalesce(F.col("_member"), F.lit(0)).cast("int"))
         .drop("_member_key", "_member")
     )
+
+
+# Lending enrichment joins. Every join is an equi-join in which NULL keys never match.
+
+def join_sender(df: DataFrame, senders: DataFrame) -> DataFrame:
+    """Inner join adding ``sender_address``; rows without a transaction row are dropped.
+
+    Every transaction row of the hash pairs with the row, so repeated
+    transaction rows repeat it.
+    """
+    return df.join(senders.select("transaction_hash", "sender_address"), "transaction_hash", "inner")
+
+
+def semi_join_transactions(transactions: DataFrame, events: DataFrame) -> DataFrame:
+    """Transaction rows whose hash occurs among ``events`` (each row at most once)."""
+    return transactions.join(events.select("transaction_hash"), "transaction_hash", "left_semi")
+
+
+def join_liquidator(df: DataFrame, liquidators: DataFrame) -> DataFrame:
+    """Left join to the distinct (transaction, liquidator) pairs; M liquidators repeat a row M times."""
+    liq = liquidators.select(F.col("transaction_hash").alias("_l_hash"), "liquidator")
+    return df.join(liq, df["transaction_hash"] == liq["_l_hash"], "left").drop("_l_hash")
+
+
+def join_daily_price(df: DataFrame, prices: DataFrame, token: str, prefix: str, date: str = "date") -> DataFrame:
+    """Left join to the same-day price rows of ``token``, adding ``<prefix>_symbol``, ``_price`` and ``_decimals``."""
+    p = prices.select(
+        F.col("day").alias(f"_{prefix}_day"),
+        F.col("contract_address").alias(f"_{prefix}_addr"),
+        F.col("symbol").alias(f"{prefix}_symbol"),
+        F.col("price").alias(f"{prefix}_price"),
+        F.col("decimals").alias(f"{prefix}_decimals"),
+    )
+    cond = (df[date] == p[f"_{prefix}_day"]) & (df[token] == p[f"_{prefix}_addr"])
+    return df.join(p, cond, "left").drop(f"_{prefix}_day", f"_{prefix}_addr")
+
+
+def join_price_fallback(df: DataFrame, latest: DataFrame, token: str, prefix: str) -> DataFrame:
+    """Fill ``<prefix>_symbol``, ``_price`` and ``_decimals``, field by field, from the token's newest price row."""
+    p = latest.select(
+        F.col("contract_address").alias(f"_{prefix}_last_addr"),
+        F.col("symbol").alias(f"_{prefix}_last_symbol"),
+        F.col("price").alias(f"_{prefix}_last_price"),
+        F.col("decimals").alias(f"_{prefix}_last_decimals"),
+    )
+    j = df.join(p, df[token] == p[f"_{prefix}_last_addr"], "left")
+    for field in ("symbol", "price", "decimals"):
+        j = j.withColumn(f"{prefix}_{field}", F.coalesce(f"{prefix}_{field}", f"_{prefix}_last_{field}"))
+    return j.drop(f"_{prefix}_last_addr", f"_{prefix}_last_symbol", f"_{prefix}_last_price", f"_{prefix}_last_decimals")
+
+
+def join_pool(df: DataFrame, pools: DataFrame, pool: str = "pool_address") -> DataFrame:
+    """Left join adding the pool's ``pool`` (name) and ``pool_owner``; every listing row pairs."""
+    p = pools.select(F.col("contract_address").alias("_p_addr"), F.col("name").alias("pool"), F.col("owner").alias("pool_owner"))
+    return df.join(p, df[pool] == p["_p_addr"], "left").drop("_p_addr")
+
+
+def join_accumulator(df: DataFrame, accumulators: DataFrame) -> DataFrame:
+    """Left join on (date, pool, collateral token = asset): each update of the day pairs with the row."""
+    a = accumulators.select(
+        F.col("date").alias("_a_date"), F.col("pool_address").alias("_a_pool"), F.col("asset").alias("_a_asset"),
+        "last_rate_accumulator",
+    )
+    cond = (df["date"] == a["_a_date"]) & (df["pool_address"] == a["_a_pool"]) & (df["collateral_token"] == a["_a_asset"])
+    return df.join(a, cond, "left").drop("_a_date", "_a_pool", "_a_asset")

@@ -30,6 +30,7 @@ from ledgerflow.functions.words import (
     decode_uint256,
     event_date,
     on_or_after,
+    scale_by_decimals,
     selector,
     uint256_to_double,
 )
@@ -42,7 +43,18 @@ from ledgerflow.operators.filters import (
     flag_liquidation,
     valid_liquidation,
 )
-from ledgerflow.operators.joins import broadcast_if_small, flag_membership, latest_per_key
+from ledgerflow.operators.joins import (
+    broadcast_if_small,
+    flag_membership,
+    join_accumulator,
+    join_daily_price,
+    join_liquidator,
+    join_pool,
+    join_price_fallback,
+    join_sender,
+    latest_per_key,
+    semi_join_transactions,
+)
 
 POSITION_EVENT_COLUMNS = [
     "date", "block_time", "transaction_hash", "pool_address", "collateral_token", "debt_token",
@@ -145,25 +157,7 @@ def lending_transactions(events: DataFrame, transactions: DataFrame, cfg: Protoc
 
     A semi join: each transaction row appears once however many events it has.
     """
-    hashes = position_events(events, cfg).select("transaction_hash")
-    return sender_transactions(transactions, cfg).join(hashes, "transaction_hash", "left_semi")
-
-
-def _price_side(prices: DataFrame, latest: DataFrame, prefix: str) -> tuple[DataFrame, DataFrame]:
-    same_day = prices.select(
-        F.col("day").alias(f"{prefix}_day"),
-        F.col("contract_address").alias(f"{prefix}_addr"),
-        F.col("symbol").alias(f"{prefix}_symbol"),
-        F.col("price").alias(f"{prefix}_price"),
-        F.col("decimals").alias(f"{prefix}_decimals"),
-    )
-    newest = latest.select(
-        F.col("contract_address").alias(f"{prefix}_last_addr"),
-        F.col("symbol").alias(f"{prefix}_last_symbol"),
-        F.col("price").alias(f"{prefix}_last_price"),
-        F.col("decimals").alias(f"{prefix}_last_decimals"),
-    )
-    return same_day, newest
+    return semi_join_transactions(sender_transactions(transactions, cfg), position_events(events, cfg))
 
 
 def enriched_lending_log(
@@ -181,54 +175,31 @@ def enriched_lending_log(
     update of its day, pool and collateral token (all optional). Symbol, price
     and decimals fall back, field by field, to the token's newest price row.
     """
-    pe = position_events(events, cfg)
-    tx = sender_transactions(transactions, cfg)
     latest = broadcast_if_small(latest_token_prices(prices))
     priced = broadcast_if_small(prices)
-    pool_rows = broadcast_if_small(
-        pools.select(F.col("contract_address").alias("p_addr"), F.col("name").alias("pool"), F.col("owner").alias("pool_owner"))
-    )
-    liq = transaction_liquidators(events, cfg).withColumnRenamed("transaction_hash", "l_hash")
-    acc = accumulator_events(events, cfg).select(
-        F.col("date").alias("a_date"),
-        F.col("pool_address").alias("a_pool"),
-        F.col("asset").alias("a_asset"),
-        "last_rate_accumulator",
-    )
-    c_day, c_last = _price_side(priced, latest, "c")
-    d_day, d_last = _price_side(priced, latest, "d")
-
-    j = pe.join(tx, "transaction_hash", "inner")
-    j = j.join(liq, j["transaction_hash"] == liq["l_hash"], "left")
-    j = j.join(c_day, (j["date"] == c_day["c_day"]) & (j["collateral_token"] == c_day["c_addr"]), "left")
-    j = j.join(c_last, j["collateral_token"] == c_last["c_last_addr"], "left")
-    j = j.join(d_day, (j["date"] == d_day["d_day"]) & (j["debt_token"] == d_day["d_addr"]), "left")
-    j = j.join(d_last, j["debt_token"] == d_last["d_last_addr"], "left")
-    j = j.join(pool_rows, j["pool_address"] == pool_rows["p_addr"], "left")
-    j = j.join(
-        acc,
-        (j["date"] == acc["a_date"]) & (j["pool_address"] == acc["a_pool"]) & (j["collateral_token"] == acc["a_asset"]),
-        "left",
-    )
-    c_dec = F.coalesce("c_decimals", "c_last_decimals")
-    d_dec = F.coalesce("d_decimals", "d_last_decimals")
+    j = join_sender(position_events(events, cfg), sender_transactions(transactions, cfg))
+    j = join_liquidator(j, transaction_liquidators(events, cfg))
+    j = join_price_fallback(join_daily_price(j, priced, "collateral_token", "c"), latest, "collateral_token", "c")
+    j = join_price_fallback(join_daily_price(j, priced, "debt_token", "d"), latest, "debt_token", "d")
+    j = join_pool(j, broadcast_if_small(pools))
+    j = join_accumulator(j, accumulator_events(events, cfg))
     return j.select(
         "date",
         "block_time",
         "transaction_hash",
         "collateral_token",
-        F.coalesce("c_symbol", "c_last_symbol").alias("collateral_token_symbol"),
-        F.coalesce("c_price", "c_last_price").alias("collateral_token_price"),
-        c_dec.alias("collateral_token_decimals"),
+        F.col("c_symbol").alias("collateral_token_symbol"),
+        F.col("c_price").alias("collateral_token_price"),
+        F.col("c_decimals").alias("collateral_token_decimals"),
         "debt_token",
-        F.coalesce("d_symbol", "d_last_symbol").alias("debt_token_symbol"),
-        F.coalesce("d_price", "d_last_price").alias("debt_token_price"),
-        d_dec.alias("debt_token_decimals"),
+        F.col("d_symbol").alias("debt_token_symbol"),
+        F.col("d_price").alias("debt_token_price"),
+        F.col("d_decimals").alias("debt_token_decimals"),
         "amount_deposited",
-        (F.col("amount_deposited").cast("double") / F.pow(F.lit(10.0), c_dec)).alias("amount_deposited_adjusted"),
+        scale_by_decimals("amount_deposited", "c_decimals").alias("amount_deposited_adjusted"),
         "collateral_shares_delta",
         "amount_borrowed",
-        (F.col("amount_borrowed").cast("double") / F.pow(F.lit(10.0), d_dec)).alias("amount_borrowed_adjusted"),
+        scale_by_decimals("amount_borrowed", "d_decimals").alias("amount_borrowed_adjusted"),
         "nominal_debt_delta",
         "bad_debt",
         attribute_user(F.col("is_liquidate"), F.col("sender_address"), F.col("user_if_liquidate")).alias("user"),
@@ -270,6 +241,7 @@ def lending_slice(events: DataFrame, cfg: ProtocolConfig = DEFAULT_CONFIG) -> Da
         .otherwise(F.lit("position"))
         .alias("kind"),
         "transaction_hash",
+        "from_address",
         "ingested_at",
         "block_time",
         event_date("block_time").alias("date"),
@@ -333,18 +305,20 @@ def daily_balances_from_slice(
 ) -> DataFrame:
     """The daily balances of a decoded lending slice and transaction senders (see ``daily_user_balances``)."""
     is_liq = (F.col("kind") == "liquidation").cast("int")
-    pe = slice_.where(F.col("kind").isin("position", "liquidation") & on_or_after("block_time", cfg.start_date))
+    # Restating the contract filter on each lending branch lets it reach the Parquet scan.
+    lending = slice_.where(F.col("from_address").isin([F.lit(a) for a in cfg.lending_contracts]))
+    pe = lending.where(F.col("kind").isin("position", "liquidation") & on_or_after("block_time", cfg.start_date))
     pe = pe.withColumn("is_liquidate", is_liq).where(
         valid_liquidation(F.col("is_liquidate"), F.col("collateral_is_negative"))
     )
     liq = (
-        slice_.where(F.col("kind") == "liquidation")
+        lending.where(F.col("kind") == "liquidation")
         .select("transaction_hash", "liquidator")
         .distinct()
         .groupBy(F.col("transaction_hash").alias("l_hash"))
         .agg(F.count(F.lit(1)).alias("liq_rows"))
     )
-    acc = accumulator_factors(slice_)
+    acc = accumulator_factors(lending)
     named_pools, price_keys, latest = dims.named_pools, dims.price_keys, dims.latest
 
     def same_day(prefix: str) -> DataFrame:

@@ -1,4 +1,9 @@
-"""Row-set comparison of a Spark result with rows from DuckDB or Python."""
+"""Row-set comparison of a Spark result with rows from DuckDB or Python.
+
+Rows are matched after sorting on a coarse form of each value; floats (and
+decimals with a fractional scale, which are derived from doubles) are then
+compared with a relative tolerance, everything else exactly.
+"""
 
 from __future__ import annotations
 
@@ -6,40 +11,59 @@ import datetime as dt
 import decimal
 import math
 
+REL_TOL = 1e-8
+
+
+def _is_scaled(v) -> bool:
+    return isinstance(v, decimal.Decimal) and v.is_finite() and v.as_tuple().exponent < 0
 
-def _norm(v, digits: int):
+
+def _exact(v):
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v).hex()
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.{digits}g}")
-    if isinstance(v, decimal.Decimal):
-        if not v.is_finite():
-            return str(v)
-        if v.as_tuple().exponent >= 0:
-            return v
-        return float(f"{float(v):.{digits}g}")
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_exact(x) for x in v)
+    if _is_scaled(v):
+        return float(v)
+    return v
+
+
+def _coarse(v):
+    v = _exact(v)
+    if isinstance(v, float):
+        return "nan" if math.isnan(v) else f"{v:.5g}"
     return v
 
 
 def _sort_key(row):
-    return tuple((x is None, str(x)) for x in row)
+    return tuple((x is None, str(_coarse(x))) for x in row)
+
+
+def _close(a, b) -> bool:
+    a, b = _exact(a), _exact(b)
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=REL_TOL, abs_tol=1e-12)
+    if isinstance(a, decimal.Decimal) and isinstance(b, (int, decimal.Decimal)):
+        return a == b
+    return a == b
 
 
-def normalized(rows, digits: int = 9):
-    return sorted((tuple(_norm(x, digits) for x in r) for r in rows), key=_sort_key)
+def normalized(rows):
+    return sorted((tuple(r) for r in rows), key=_sort_key)
 
 
-def assert_same_rows(got, expected, columns=None, digits: int = 9):
-    g, e = normalized(got, digits), normalized(expected, digits)
+def assert_same_rows(got, expected, columns=None):
+    g, e = normalized(got), normalized(expected)
     assert len(g) == len(e), f"row counts differ: {len(g)} vs {len(e)}"
-    diffs = [(a, b) for a, b in zip(g, e) if a != b]
+    diffs = [(a, b) for a, b in zip(g, e) if not all(_close(x, y) for x, y in zip(a, b))]
     if diffs:
         a, b = diffs[0]
-        detail = [(c, x, y) for c, x, y in zip(columns or range(len(a)), a, b) if x != y]
+        names = columns or range(len(a))
+        detail = [(c, _exact(x), _exact(y)) for c, x, y in zip(names, a, b) if not _close(x, y)]
         raise AssertionError(f"{len(diffs)} rows differ; first: {detail}")

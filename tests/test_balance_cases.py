@@ -142,3 +142,19 @@ def test_no_output_row(spark, ev, txs):
 def test_repeated_transaction_row_doubles_event(spark):
     r = only(run(spark, [event(1)], [transaction(1), transaction(1)]))
     assert r.total_supplied_adjusted == 200.0 and int(r.raw_amount_deposit) == 4_000_000
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_reduced_sides_equal_row_level_join(spark, scale):
+    """The balance job equals grouping the row-level log restricted to named pools and valid liquidations."""
+    from ledgerflow.jobs import _balance_inputs
+    from ledgerflow.operators.aggregates import aggregate_lending_log
+    from ledgerflow.operators.filters import filter_known_pool, filter_valid_liquidation
+    from tests.compare import assert_same_rows
+    from tests.conftest import data_folder
+
+    inputs = _balance_inputs(spark, data_folder(scale))
+    log = filter_valid_liquidation(filter_known_pool(enriched_lending_log(*inputs, CFG)))
+    brute = aggregate_lending_log(log).collect()
+    fast = daily_user_balances(*inputs, CFG)
+    assert_same_rows([tuple(r) for r in fast.collect()], [tuple(r) for r in brute], fast.columns)
