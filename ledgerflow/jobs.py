@@ -347,3 +347,11 @@ def describe_numeric_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_columns(spark: SparkSession, folder: str) -> DataFrame:
     return profile.profile_columns(daily_user_balances(spark, folder))
+
+
+# Risk --------------------------------------------------------------------------
+
+def liquidation_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    from ledgerflow.plans import risk
+
+    return risk.liquidation_risk_model(_events(spark, folder), _txs(spark, folder), _t(spark, folder, "token_prices"), DEFAULT_CONFIG)
