@@ -18,7 +18,7 @@ from ledgerflow.operators.quality import column_tests
 from ledgerflow.plans import activity, approx, chain, eventlog, extracts, incremental, lending, mart, transfers
 from ledgerflow.plans.mart import build_balances_mart
 from ledgerflow.schemas import BALANCES_MART, CHAIN_EVENTS, CHAIN_TRANSACTIONS, DAILY_USER_BALANCES_KEY
-from ledgerflow.session import work_dir
+from ledgerflow.session import checkpoint_root, work_dir
 from ledgerflow.sources.sinks import materialize_result, read_partitioned
 from ledgerflow.sources.tables import read_table
 
@@ -67,7 +67,9 @@ def enriched_lending_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_user_balances(spark: SparkSession, folder: str) -> DataFrame:
-    return lending.daily_user_balances(*_balance_inputs(spark, folder), DEFAULT_CONFIG)
+    """Daily balances, scanning the event log once (the lending slice is stored in the checkpoint folder)."""
+    checkpoint_root(spark)
+    return lending.daily_user_balances(*_balance_inputs(spark, folder), DEFAULT_CONFIG, store_slice=True)
 
 
 def balances_mart(spark: SparkSession, folder: str) -> DataFrame:

@@ -83,9 +83,11 @@ def refresh_daily_balances(
 ) -> dt.date | None:
     """Process the increments after the last committed one, up to ``until``.
 
-    The lending slice of the log and the transaction senders are decoded once
-    and stored in the shared checkpoint folder; each increment then filters
-    them by ingestion time. Returns the last committed increment.
+    The lending slice of the log is decoded once into a table partitioned by
+    event date (next to the output), and the transaction senders are stored
+    in the shared checkpoint folder; each increment filters them by ingestion
+    time, and its recompute reads only the partitions of the dates it
+    touches. Returns the last committed increment.
     """
     last = last_committed(spark, output)
     days = [d for d in ingestion_days(events, transactions) if last is None or d > last]
@@ -93,7 +95,9 @@ def refresh_daily_balances(
         days = [d for d in days if d <= until]
     if not days:
         return last
-    slice_all = lending_slice(events, cfg).checkpoint(eager=True)
+    slice_path = f"{output.rstrip('/')}/_state/lending_slice"
+    lending_slice(events, cfg).write.mode("overwrite").partitionBy("date").parquet(slice_path)
+    slice_all = spark.read.parquet(slice_path)
     senders_all = sender_rows(transactions, cfg).checkpoint(eager=True)
     touched = touched_dates_by_increment(slice_all, senders_all, cfg)
     dims = balance_dimensions(prices, pools)

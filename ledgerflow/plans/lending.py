@@ -411,6 +411,7 @@ def daily_user_balances(
     prices: DataFrame,
     pools: DataFrame,
     cfg: ProtocolConfig = DEFAULT_CONFIG,
+    store_slice: bool = False,
 ) -> DataFrame:
     """Daily gross deposit and borrow sums per user and token pair.
 
@@ -421,7 +422,13 @@ def daily_user_balances(
     row count (and, for accumulators, the weight sum and maximum), and each
     event row contributes its values times those multiplicities. Plain sums
     are summed as integers and divided by ``10^decimals`` once per group.
+
+    The position, liquidator and accumulator branches each filter the log.
+    With ``store_slice`` the lending slice is decoded once and kept in the
+    shared checkpoint folder, so the log is scanned once instead of three
+    times (worth it when the log is much larger than the slice).
     """
-    return daily_balances_from_slice(
-        lending_slice(events, cfg), sender_transactions(transactions, cfg), balance_dimensions(prices, pools), cfg
-    )
+    slice_ = lending_slice(events, cfg)
+    if store_slice:
+        slice_ = slice_.checkpoint(eager=True)
+    return daily_balances_from_slice(slice_, sender_transactions(transactions, cfg), balance_dimensions(prices, pools), cfg)

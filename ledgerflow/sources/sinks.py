@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerflow.operators.joins import broadcast_if_small
+
 
 class DuplicateKeyError(ValueError):
     """A merge source holds the same key more than once."""
@@ -132,7 +134,7 @@ def merge_upsert(
         return
     target = read_partitioned(spark, path, schema)
     touched = source.select(partition_col).distinct()
-    target = target.join(F.broadcast(touched), partition_col, "left_semi")
+    target = target.join(broadcast_if_small(touched), partition_col, "left_semi")
     kept = target.join(source, [target[k].eqNullSafe(source[k]) for k in keys], "left_anti")
     merged = kept.unionByName(source).checkpoint(eager=True)
     write_partitioned(merged, path, partition_col, replace="partitions")
