@@ -12,18 +12,18 @@ was active, never a user x calendar grid):
 The label is whether the user is liquidated within the next ``horizon`` days.
 A logistic regression (Spark MLlib, trained in a distributed pass) learns
 from the days whose label window lies inside the log, and the latest active
-day of each user active in the final ``horizon`` days is scored.
+day of each user active in the final ``horizon`` days is scored. The fitted
+coefficients are applied as a Column expression, so scoring is an ordinary
+projection inside whole-stage codegen.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -104,10 +104,23 @@ def user_day_panel(events: DataFrame, transactions: DataFrame, prices: DataFrame
     ).withColumn("leverage", F.least(F.col("leverage_raw"), F.lit(100.0))).drop("leverage_raw")
 
 
-@dataclass
+@dataclass(frozen=True)
 class RiskModel:
-    model: PipelineModel
-    held_out_auc: float | None
+    """A fitted logistic regression, kept as plain numbers: per-feature mean, scale and weight."""
+
+    means: tuple[float, ...]
+    scales: tuple[float, ...]
+    weights: tuple[float, ...]
+    intercept: float
+    held_out_auc: float | None = None
+
+    def score(self):
+        """The liquidation probability as a Column expression over the feature columns."""
+        z = F.lit(self.intercept)
+        for name, m, sd, wgt in zip(FEATURES, self.means, self.scales, self.weights):
+            if sd > 0:
+                z = z + F.lit(wgt) * (F.col(name) - F.lit(m)) / F.lit(sd)
+        return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
 
 
 def _pipeline() -> Pipeline:
@@ -118,16 +131,49 @@ def _pipeline() -> Pipeline:
     ])
 
 
+def fit_risk_model(train: DataFrame) -> RiskModel:
+    """Fit the scaler and the logistic regression (distributed) and keep their coefficients."""
+    fitted = _pipeline().fit(train)
+    scaler, lr = fitted.stages[1], fitted.stages[2]
+    return RiskModel(
+        means=tuple(float(v) for v in scaler.mean.toArray()),
+        scales=tuple(float(v) for v in scaler.std.toArray()),
+        weights=tuple(float(v) for v in lr.coefficients.toArray()),
+        intercept=float(lr.intercept),
+    )
+
+
+def binned_auc(scored: DataFrame, score: str = "score", label: str = "label", bins: int = 10_000) -> float | None:
+    """Area under the ROC curve from a score histogram (one small row per occupied bin).
+
+    Scores in the same bin count as ties, so the result is exact up to the
+    bin width.
+    """
+    hist = (
+        scored.groupBy(F.least(F.floor(F.col(score) * bins), F.lit(bins - 1)).alias("bin"))
+        .agg(F.sum(F.col(label)).alias("pos"), F.sum(F.lit(1.0) - F.col(label)).alias("neg"))
+        .collect()
+    )
+    total_pos = sum(r.pos for r in hist)
+    total_neg = sum(r.neg for r in hist)
+    if total_pos == 0 or total_neg == 0:
+        return None
+    area, neg_below = 0.0, 0.0
+    for r in sorted(hist, key=lambda r: r.bin):
+        area += r.pos * (neg_below + r.neg / 2.0)
+        neg_below += r.neg
+    return area / (total_pos * total_neg)
+
+
 def train_risk_model(panel: DataFrame, horizon: int = 7, holdout_days: int = 14) -> RiskModel:
     """Fit on days with a complete label window; report AUC on the last ``holdout_days`` of them."""
     labelled = panel.where(F.date_diff("_last_day", "date") >= horizon)
     cut = F.date_sub("_last_day", horizon + holdout_days)
     train, test = labelled.where(F.col("date") <= cut), labelled.where(F.col("date") > cut)
-    model = _pipeline().fit(train)
-    auc = None
-    if test.select("label").distinct().count() == 2:
-        auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
-    return RiskModel(_pipeline().fit(labelled), auc)
+    first = fit_risk_model(train)
+    auc = binned_auc(test.select(first.score().alias("score"), "label"))
+    final = fit_risk_model(labelled)
+    return RiskModel(final.means, final.scales, final.weights, final.intercept, auc)
 
 
 def score_active_users(panel: DataFrame, model: RiskModel, horizon: int = 7) -> DataFrame:
@@ -135,14 +181,13 @@ def score_active_users(panel: DataFrame, model: RiskModel, horizon: int = 7) ->
     recent = panel.where(F.date_diff("_last_day", "date") < horizon)
     latest = recent.withColumn("_rn", F.row_number().over(Window.partitionBy("user").orderBy(F.col("date").desc())))
     latest = latest.where(F.col("_rn") == 1).drop("_rn")
-    scored = model.model.transform(latest)
-    return scored.select(
+    return latest.select(
         "user",
         F.col("date").alias("as_of"),
         "collateral_value",
         "debt_value",
         "leverage",
-        vector_to_array("probability")[1].alias("risk_score"),
+        model.score().alias("risk_score"),
     )
 
 

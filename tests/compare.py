@@ -30,15 +30,16 @@ def _exact(v):
     return v
 
 
-def _coarse(v):
-    v = _exact(v)
-    if isinstance(v, float):
-        return "nan" if math.isnan(v) else f"{v:.5g}"
-    return v
+def _is_float(v) -> bool:
+    return isinstance(_exact(v), float)
+
 
+def _group_key(row):
+    return tuple((x is None, "" if _is_float(x) else str(_exact(x))) for x in row)
 
-def _sort_key(row):
-    return tuple((x is None, str(_coarse(x))) for x in row)
+
+def _float_key(row):
+    return tuple((x is None, _exact(x) if _is_float(x) and not math.isnan(_exact(x)) else 0.0) for x in row)
 
 
 def _close(a, b) -> bool:
@@ -49,21 +50,34 @@ def _close(a, b) -> bool:
         if math.isnan(a) or math.isnan(b):
             return math.isnan(a) and math.isnan(b)
         return math.isclose(a, b, rel_tol=REL_TOL, abs_tol=1e-12)
-    if isinstance(a, decimal.Decimal) and isinstance(b, (int, decimal.Decimal)):
-        return a == b
     return a == b
 
 
-def normalized(rows):
-    return sorted((tuple(r) for r in rows), key=_sort_key)
+def _grouped(rows):
+    groups: dict = {}
+    for r in rows:
+        groups.setdefault(_group_key(r), []).append(tuple(r))
+    return {k: sorted(v, key=_float_key) for k, v in groups.items()}
 
 
 def assert_same_rows(got, expected, columns=None):
-    g, e = normalized(got), normalized(expected)
-    assert len(g) == len(e), f"row counts differ: {len(g)} vs {len(e)}"
-    diffs = [(a, b) for a, b in zip(g, e) if not all(_close(x, y) for x, y in zip(a, b))]
+    """Equal as multisets: exact on all non-float values, floats within a relative tolerance."""
+    got, expected = list(got), list(expected)
+    assert len(got) == len(expected), f"row counts differ: {len(got)} vs {len(expected)}"
+    g, e = _grouped(got), _grouped(expected)
+    diffs = []
+    for key in set(g) | set(e):
+        a_rows, b_rows = g.get(key, []), e.get(key, [])
+        if len(a_rows) != len(b_rows):
+            diffs.append((a_rows[:1] or [None], b_rows[:1] or [None]))
+            continue
+        for a, b in zip(a_rows, b_rows):
+            if not all(_close(x, y) for x, y in zip(a, b)):
+                diffs.append(([a], [b]))
     if diffs:
-        a, b = diffs[0]
+        a, b = diffs[0][0][0], diffs[0][1][0]
+        if a is None or b is None:
+            raise AssertionError(f"{len(diffs)} groups differ; first: got {a} expected {b}")
         names = columns or range(len(a))
         detail = [(c, _exact(x), _exact(y)) for c, x, y in zip(names, a, b) if not _close(x, y)]
         raise AssertionError(f"{len(diffs)} rows differ; first: {detail}")
