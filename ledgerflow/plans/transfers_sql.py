@@ -103,3 +103,19 @@ SELECT CAST(date_trunc('hour', block_time) AS TIMESTAMP) AS window_start, from_a
        CAST(coalesce(SUM(raw_amount), 0) AS DECIMAL(38,0)) AS raw_volume, COUNT(DISTINCT "from") AS senders
 FROM t GROUP BY 1, 2
 """
+
+
+def transfer_graph_components_sql(cfg) -> str:
+    """Reachability by recursive union; the component is the smallest reachable address."""
+    return f"""
+WITH RECURSIVE t AS (SELECT "from" AS a, "to" AS b FROM ({_decoded(cfg)}) WHERE "from" IS NOT NULL AND "to" IS NOT NULL),
+links AS (SELECT a, b FROM t WHERE a <> b UNION SELECT b, a FROM t WHERE a <> b),
+nodes AS (SELECT a AS node FROM t UNION SELECT b FROM t),
+walk(node, reach) AS (
+  SELECT node, node FROM nodes
+  UNION
+  SELECT w.node, l.b FROM walk w JOIN links l ON l.a = w.reach
+),
+comp AS (SELECT node, MIN(reach) AS component FROM walk GROUP BY node)
+SELECT node AS address, component, COUNT(*) OVER (PARTITION BY component) AS component_size FROM comp
+"""
