@@ -72,7 +72,7 @@ def exact_quantiles(values: DataFrame, qs: Sequence[float]) -> DataFrame:
 def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max of every numeric column, as doubles."""
     cols = list(cols or numeric_columns(df))
-    values = _long_values(df, cols)
+    values = _long_values(df, cols).checkpoint(eager=True)
     stats = values.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("count"),
         F.avg("value").alias("mean"),

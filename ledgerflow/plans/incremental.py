@@ -19,7 +19,7 @@ from ledgerflow.config import DEFAULT_CONFIG, ProtocolConfig
 from ledgerflow.operators.filters import filter_from_date
 from ledgerflow.plans.lending import balance_dimensions, daily_balances_from_slice, lending_slice
 from ledgerflow.schemas import DAILY_USER_BALANCES
-from ledgerflow.sources.sinks import read_partitioned, read_text, write_partitioned, write_text
+from ledgerflow.sources.sinks import clustered_by, read_partitioned, read_text, write_partitioned, write_text
 
 
 def _state_path(output: str) -> str:
@@ -96,7 +96,7 @@ def refresh_daily_balances(
     if not days:
         return last
     slice_path = f"{output.rstrip('/')}/_state/lending_slice"
-    lending_slice(events, cfg).write.mode("overwrite").partitionBy("date").parquet(slice_path)
+    clustered_by(lending_slice(events, cfg), "date").write.mode("overwrite").partitionBy("date").parquet(slice_path)
     slice_all = spark.read.parquet(slice_path)
     senders_all = sender_rows(transactions, cfg).checkpoint(eager=True)
     touched = touched_dates_by_increment(slice_all, senders_all, cfg)

@@ -70,6 +70,17 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def clustered_by(df: DataFrame, col: str) -> DataFrame:
+    """Group rows by ``col`` ahead of a partitioned write.
+
+    The rebalance hint lets adaptive execution place each value's rows in as
+    few tasks as possible while splitting oversized values and merging small
+    ones, so the table gets a few files per partition instead of one per
+    task and partition.
+    """
+    return df.hint("rebalance", col)
+
+
 def write_partitioned(df: DataFrame, path: str, partition_col: str = "date", replace: str = "partitions") -> None:
     """Write ``df`` partitioned by ``partition_col``.
 
@@ -78,7 +89,7 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str = "date", rep
     """
     mode = "dynamic" if replace == "partitions" else "static"
     (
-        df.write.mode("overwrite")
+        clustered_by(df, partition_col).write.mode("overwrite")
         .option("partitionOverwriteMode", mode)
         .partitionBy(partition_col)
         .parquet(path)
@@ -92,6 +103,8 @@ def materialize_result(df: DataFrame, path: str, partition_col: str | None = Non
     """
     obs = Observation("materialize")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    if partition_col:
+        observed = clustered_by(observed, partition_col)
     writer = observed.write.mode("overwrite")
     if partition_col:
         writer = writer.partitionBy(partition_col)
