@@ -71,3 +71,10 @@ def flag_liquidation(selector_col: Column, liquidation_selector: bytes) -> Colum
 def attribute_user(is_liquidate: Column, sender: Column, user_if_liquidate: Column) -> Column:
     """The transaction sender, or the liquidated user (``keys[5]``) for a liquidation."""
     return F.when(is_liquidate == 0, sender).otherwise(user_if_liquidate)
+
+
+def project_columns(df: DataFrame, mapping: dict[str, str] | Sequence[str]) -> DataFrame:
+    """Select columns, renaming ``source -> target`` when given a mapping (order kept)."""
+    if isinstance(mapping, dict):
+        return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
+    return df.select(*mapping)

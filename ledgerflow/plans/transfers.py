@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.config import DEFAULT_CONFIG, ProtocolConfig
 from ledgerflow.functions.words import array_field, decode_uint256, event_date, length_or_zero, scale_by_decimals
-from ledgerflow.operators.events import EVENT_ID, first_arrivals
+from ledgerflow.operators.events import first_arrivals
 from ledgerflow.operators.filters import filter_by_selector
 from ledgerflow.operators.graph import connected_components
 from ledgerflow.plans.activity import token_decimals
