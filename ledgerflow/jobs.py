@@ -300,7 +300,7 @@ def _recent(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 def _stored_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
     df = _recent(spark, folder)[name]
-    return extracts.write_extract(df, work_dir(spark, f"extract_{name}"))
+    return extracts.write_extract(df, work_dir(spark, f"extract_{name}"), relation=name)
 
 
 def recent_blocks(spark: SparkSession, folder: str) -> DataFrame:

@@ -82,7 +82,15 @@ def extract_column_tests(spark: SparkSession, extracts: dict[str, DataFrame]) ->
     return out
 
 
-def write_extract(df: DataFrame, path: str) -> DataFrame:
-    """Store an extract as a table (replacing an earlier one) and return the stored rows."""
+def write_extract(df: DataFrame, path: str, relation: str | None = None) -> DataFrame:
+    """Store an extract as a table (replacing an earlier one) and return the stored rows.
+
+    With ``relation`` the extract's declared column tests run on the stored
+    rows and their results are stored beside it, in ``<path>_tests``.
+    """
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    stored = df.sparkSession.read.parquet(path)
+    if relation is not None:
+        not_null, unique = EXTRACT_TESTS[relation]
+        column_tests(df.sparkSession, relation, stored, not_null, unique).write.mode("overwrite").parquet(f"{path}_tests")
+    return stored
