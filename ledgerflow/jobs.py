@@ -357,3 +357,7 @@ def liquidation_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     from ledgerflow.plans import risk
 
     return risk.liquidation_risk_model(_events(spark, folder), _txs(spark, folder), _t(spark, folder, "token_prices"), DEFAULT_CONFIG)
+
+
+def pool_utilisation_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.pool_utilisation_daily(_events(spark, folder), DEFAULT_CONFIG)

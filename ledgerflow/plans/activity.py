@@ -434,3 +434,27 @@ def unpriced_token_report(events: DataFrame, prices: DataFrame, cfg: ProtocolCon
     any_price = broadcast_if_small(prices.select(F.col("contract_address").alias("ap_token")).distinct().withColumn("_p", F.lit(True)))
     j = per.join(any_price, per["token"] == any_price["ap_token"], "left")
     return j.select("date", "token", "events", F.coalesce("_p", F.lit(False)).alias("has_any_price"))
+
+
+def pool_utilisation_daily(events: DataFrame, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per pool and token: running collateral and debt at each active day's end, and their ratio.
+
+    Deltas as in ``user_running_positions`` summed over all users of the pool
+    (NULL pools and tokens dropped). ``utilisation`` is debt over collateral,
+    NULL unless the collateral balance is positive. The window per (pool,
+    token) holds one row per active day.
+    """
+    ev = lending_event_rows(events, cfg).where(F.col("pool_address").isNotNull())
+    daily = _signed_deltas(ev).groupBy("pool_address", "token", "date").agg(
+        F.sum("collateral_delta").alias("c"), F.sum("debt_delta").alias("d")
+    )
+    w = Window.partitionBy("pool_address", "token").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    running = daily.select(
+        "pool_address", "token", "date",
+        F.sum("c").over(w).cast("decimal(38,0)").alias("collateral_balance"),
+        F.sum("d").over(w).cast("decimal(38,0)").alias("debt_balance"),
+    )
+    return running.withColumn(
+        "utilisation",
+        F.when(F.col("collateral_balance") > 0, F.col("debt_balance").cast("double") / F.col("collateral_balance").cast("double")),
+    )

@@ -272,3 +272,19 @@ SELECT l.transaction_hash, l.event_index, l.block_time, l.pool_address, l.pool_n
        l."user", l.liquidator, l.collateral_amount, l.debt_amount, l.bad_debt, l.valid, s.sender_address
 FROM liq l LEFT JOIN s ON s.transaction_hash = l.transaction_hash
 """
+
+
+def pool_utilisation_daily_sql(cfg) -> str:
+    return f"""
+WITH f AS (SELECT * FROM ({_flows(cfg)}) WHERE pool_address IS NOT NULL),
+d AS (SELECT pool_address, token, date,
+             SUM(coalesce(deposited, 0) - coalesce(withdrawn, 0)) AS c,
+             SUM(coalesce(borrowed, 0) - coalesce(repaid, 0)) AS dd
+      FROM f GROUP BY 1, 2, 3),
+r AS (SELECT pool_address, token, date,
+             CAST(SUM(c) OVER (PARTITION BY pool_address, token ORDER BY date) AS DECIMAL(38,0)) AS collateral_balance,
+             CAST(SUM(dd) OVER (PARTITION BY pool_address, token ORDER BY date) AS DECIMAL(38,0)) AS debt_balance
+      FROM d)
+SELECT *, CASE WHEN collateral_balance > 0 THEN CAST(debt_balance AS DOUBLE) / CAST(collateral_balance AS DOUBLE) END AS utilisation
+FROM r
+"""
