@@ -19,11 +19,11 @@ from ledgerflow.config import DEFAULT_CONFIG, ProtocolConfig
 from ledgerflow.operators.filters import filter_from_date
 from ledgerflow.plans.lending import balance_dimensions, daily_balances_from_slice, lending_slice
 from ledgerflow.schemas import DAILY_USER_BALANCES
-from ledgerflow.sources.sinks import clustered_by, read_partitioned, read_text, write_partitioned, write_text
+from ledgerflow.sources.sinks import clustered_by, list_names, path_exists, read_partitioned, write_partitioned, write_text
 
 
-def _state_path(output: str) -> str:
-    return f"{output.rstrip('/')}/_state/last_increment"
+def _state_dir(output: str) -> str:
+    return f"{output.rstrip('/')}/_state/committed"
 
 
 def _ts(day: dt.date):
@@ -42,8 +42,15 @@ def ingestion_days(events: DataFrame, transactions: DataFrame) -> list[dt.date]:
 
 
 def last_committed(spark: SparkSession, output: str) -> dt.date | None:
-    text = read_text(spark, _state_path(output))
-    return dt.date.fromisoformat(text.strip()) if text else None
+    """The latest increment with a commit marker (one small file per committed increment)."""
+    days = [dt.date.fromisoformat(n) for n in list_names(spark, _state_dir(output)) if len(n) == 10]
+    return max(days) if days else None
+
+
+def _commit(spark: SparkSession, output: str, day: dt.date) -> None:
+    path = f"{_state_dir(output)}/{day.isoformat()}"
+    if not path_exists(spark, path):
+        write_text(spark, path, day.isoformat())
 
 
 def touched_dates_by_increment(slice_: DataFrame, senders: DataFrame, cfg: ProtocolConfig) -> dict[dt.date, list[dt.date]]:
@@ -109,7 +116,7 @@ def refresh_daily_balances(
             senders_so_far = senders_all.where(F.col("ingested_at") < bound).select("transaction_hash", "sender_address")
             fresh = daily_balances_from_slice(slice_so_far, senders_so_far, dims, cfg).where(F.col("date").isin(dates))
             write_partitioned(fresh, output, "date", replace="partitions")
-        write_text(spark, _state_path(output), day.isoformat())
+        _commit(spark, output, day)
         last = day
     return last
 

@@ -34,18 +34,29 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Replace a small text file, writing a sibling first and renaming it into place."""
+    """Create a new small text file, writing a sibling first and renaming it into place.
+
+    The file must not exist yet; nothing is overwritten or removed.
+    """
     fs, hpath = _fs_path(spark, path)
+    if fs.exists(hpath):
+        raise FileExistsError(path)
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(path + ".writing")
-    out = fs.create(tmp, True)
+    out = fs.create(tmp, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
     fs.rename(tmp, hpath)
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries directly in ``folder`` (empty when it does not exist)."""
+    fs, hpath = _fs_path(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath)]
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     fs, hpath = _fs_path(spark, path)
     if not fs.exists(hpath):
