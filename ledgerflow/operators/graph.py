@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Label each node with the smallest node of its component.
 
     ``edges`` has columns ``src`` and ``dst`` (any orderable type; binary
     compares byte by byte, unsigned). Self-loops add the node only. Returns
-    ``address, component``.
+    ``address, component``. Rounds run until no label changes (labels only
+    decrease, so this always ends); ``max_rounds`` optionally bounds them and
+    raises if the bound is reached first.
     """
     pairs = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull())
     links = (
@@ -34,7 +36,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         both.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("m")), "node", "left"
     ).select("node", F.least("node", F.coalesce("m", "node")).alias("label")).checkpoint(eager=True)
 
-    for _ in range(max_rounds):
+    rounds = 0
+    while True:
+        if max_rounds is not None and rounds >= max_rounds:
+            raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        rounds += 1
         neighbour_min = (
             both.join(labels.select(F.col("node").alias("v"), F.col("label").alias("vl")), "v")
             .groupBy(F.col("u").alias("node"))
@@ -51,6 +57,4 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         labels = jumped
         if changed.limit(1).count() == 0:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     return labels.select(F.col("node").alias("address"), F.col("label").alias("component"))
