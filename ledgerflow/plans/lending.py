@@ -2,13 +2,16 @@
 
 Data flow of ``daily_user_balances``::
 
-    chain_events --+-- lever transactions ------------+
-                   +-- position and liquidation events +-- join on hash --+
-                   +-- liquidators per transaction ----+                  |
-                   +-- accumulators per day/pool/asset -------------------+-- group by day, user, tokens
-    chain_transactions -- sender per hash (inner) ------------------------+
-    token_prices -- same-day rows and newest row per token (broadcast) ---+
-    pools -- named listing rows (broadcast, inner) -----------------------+
+    chain_events -- lending slice (one filter, decoded once) --+
+        +-- position and liquidation events ---+-- join on transaction hash --+
+        +-- liquidators per transaction (count)+                              |
+        +-- accumulators per day/pool/asset (count, weight, max) -------------+-- group by day, user, tokens
+    chain_transactions -- sender per hash (inner) ----------------------------+
+    token_prices -- same-day keys with row counts, newest row per token ------+  (broadcast after a size check)
+    pools -- named listing rows per address (inner) --------------------------+  (broadcast after a size check)
+
+Lever transactions only flag events (``is_multiply``) in the row-level
+outputs; the balances do not depend on them.
 
 The job reproduces a gross-flow definition: sign flags are decoded but not
 applied, nothing accumulates across days, and every matching row of a joined
