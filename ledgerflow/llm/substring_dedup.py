@@ -1,7 +1,7 @@
 """Removal of passages that an earlier document already has.
 
 Every window of 50 consecutive words gets a Rabin-Karp hash. The hashes are
-counted in Spark, in parts by hash value: a window counts as repeated in a
+counted in Spark, in parts by content: a window counts as repeated in a
 document when some document with a smaller id has it too. Overlapping repeated
 windows merge into maximal intervals of words, which are then cut out.
 
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.tables import read_corpus, stored, text_parts
-from ledgerflow.llm.words import word_blocks
+from ledgerflow.llm.words import WordBlock, mixed, word_blocks
 
 #: Text whose windows are compared in one task, in bytes.
 PART_BYTES = 24_000_000
@@ -28,13 +28,31 @@ _WINDOWS = "part int, doc_id long, first_id long, id_bytes int, hashes binary, i
 _REPEATS = "doc_id long, hashes binary"
 
 
-def _repeated(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted hashes with their ids, and which of them a smaller id has too."""
+def _repeated(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order by hash and id, and in that order which windows a smaller id has too."""
     order = np.lexsort((ids, hashes))
     hashes, ids = hashes[order], ids[order]
     starts = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]]) if len(hashes) else np.zeros(0, np.int64)
     smallest = np.repeat(ids[starts], np.diff(np.r_[starts, len(hashes)]))
-    return hashes, ids, ids > smallest
+    return order, ids > smallest
+
+
+def _parts_of(block: WordBlock, at: np.ndarray, width: int, parts: int) -> np.ndarray:
+    """The part of the windows that start at the words ``at``.
+
+    It follows from the smallest hash of a short run of words inside the window.
+    Equal windows thus meet in one part, and so do most neighbouring windows.
+    """
+    short = min(8, width)
+    starts, hashes = block.windows(short)
+    least = np.full(len(block.hashes), np.iinfo(np.uint64).max, dtype=np.uint64)
+    least[starts] = hashes
+    size, wanted = 1, width - short + 1
+    while 2 * size <= wanted:
+        least = np.minimum(least[:-size], least[size:])
+        size *= 2
+    value = np.minimum(least[at], least[at + wanted - size])
+    return (((mixed(value) >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.int64)
 
 
 def _by_document(hashes: np.ndarray, ids: np.ndarray) -> Iterator[tuple[int, bytes]]:
@@ -46,7 +64,7 @@ def _by_document(hashes: np.ndarray, ids: np.ndarray) -> Iterator[tuple[int, byt
 
 
 def _hash_windows(width: int, parts: int):
-    """Window hashes of each block of texts, dealt to parts by hash value."""
+    """Window hashes of each block of texts, dealt to parts by content."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -54,13 +72,16 @@ def _hash_windows(width: int, parts: int):
             for block in word_blocks(batch.column("text")):
                 at, hashes = block.windows(width)
                 owner = np.searchsorted(block.bounds, at, "right") - 1
-                hashes, ids, again = _repeated(hashes, all_ids[block.first + owner])
-                rows = [(doc % parts, doc, None, None, found, None) for doc, found in _by_document(hashes[again], ids[again])]
+                ids = all_ids[block.first + owner]
+                order, again = _repeated(hashes, ids)
+                rows = [(doc % parts, doc, None, None, found, None) for doc, found in _by_document(hashes[order[again]], ids[order[again]])]
                 first = ~again
-                first[1:] &= (hashes[1:] != hashes[:-1])
-                hashes, ids = hashes[first], ids[first]
-                part = ((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-                cuts = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
+                first[1:] &= np.diff(hashes[order]) != 0
+                chosen = np.sort(order[first])
+                part = _parts_of(block, at[chosen], width, parts)
+                chosen = chosen[np.argsort(part, kind="stable")]
+                hashes, ids = hashes[chosen], ids[chosen]
+                cuts = np.r_[0, np.cumsum(np.bincount(part, minlength=parts))]
                 for p in np.flatnonzero(np.diff(cuts)):
                     own, mine = ids[cuts[p] : cuts[p + 1]], hashes[cuts[p] : cuts[p + 1]]
                     base = own.min()
@@ -90,8 +111,9 @@ def _find_repeats(table: pa.Table) -> pa.Table:
             hashes.append(np.frombuffer(row["hashes"], np.uint64))
             ids.append(np.frombuffer(row["ids"], f"u{row['id_bytes']}").astype(np.int64) + row["first_id"])
     if hashes:
-        values, owners, again = _repeated(np.concatenate(hashes), np.concatenate(ids))
-        for doc, blob in _by_document(values[again], owners[again]):
+        values, owners = np.concatenate(hashes), np.concatenate(ids)
+        order, again = _repeated(values, owners)
+        for doc, blob in _by_document(values[order[again]], owners[order[again]]):
             docs.append(doc)
             found.append(blob)
     return pa.table({"doc_id": pa.array(docs, pa.int64()), "hashes": pa.array(found, pa.binary())})
