@@ -23,6 +23,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +36,8 @@ from ledgerflow.operators.graph import connected_components
 
 #: Text whose tile names are compared in one task, in bytes.
 PART_BYTES = 48_000_000
-#: Most sets on one side of a comparison of one tile.
-CELL_ROWS = 2048
+#: N-grams on one side of a comparison in a tile, about.
+CELL_NGRAMS = 1_000_000
 
 
 def ngram_sets(block: WordBlock, width: int) -> Iterator[np.ndarray]:
@@ -189,8 +190,8 @@ def _shared_tiles(table: pa.Table) -> pa.Table:
 
 
 def _bitmap(ngrams: np.ndarray) -> bytes:
-    """A bit for each n-gram's hash, in 256 to 8192 bits by the size of the set."""
-    bits = min(8192, max(256, 1 << (2 * len(ngrams) - 1).bit_length()))
+    """A bit for each n-gram's hash, in 256 to 65536 bits by the size of the set."""
+    bits = min(65536, max(256, 1 << (4 * len(ngrams) - 1).bit_length()))
     marks = np.zeros(bits, dtype=bool)
     marks[ngrams & np.uint64(bits - 1)] = True
     return np.packbits(marks).tobytes()
@@ -207,8 +208,9 @@ def overlap_bounds(sizes: np.ndarray, maps: np.ndarray, size: int, one: np.ndarr
     return np.minimum(size - here, sizes - there)
 
 
-def similar(overlap: np.ndarray | int, sizes: np.ndarray | int, size: int, percent: int) -> np.ndarray | bool:
-    return 100 * overlap >= percent * (sizes + size - overlap)
+def similar(shared: np.ndarray | int, sizes: np.ndarray | int, size: int, percent: int) -> np.ndarray | bool:
+    """Whether sets with ``shared`` common n-grams are similar enough."""
+    return 100 * shared >= percent * (sizes + size - shared)
 
 
 def _contents(width: int) -> Callable:
@@ -238,9 +240,7 @@ def _check(percent: int) -> Callable:
             good = []
             for x, y in zip(left, right, strict=True):
                 a, b = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                short, long = (a, b) if len(a) <= len(b) else (b, a)
-                at = np.minimum(np.searchsorted(long, short), len(long) - 1)
-                good.append(bool(similar(int((long[at] == short).sum()), len(a), len(b), percent)))
+                good.append(bool(similar(overlap(a, b), len(a), len(b), percent)))
             yield batch.select(["src", "dst"]).filter(pa.array(good, pa.bool_()))
 
     return run
@@ -268,51 +268,63 @@ def _with_sides(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
     return pairs
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int, bounded: bool = False) -> DataFrame:
+def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``src``, ``dst`` of sets that are similar enough."""
-    if not bounded:
-        pairs = _with_sides(pairs, sets, "size", "bitmap").mapInArrow(_bound(percent), "src long, dst long")
     return _with_sides(pairs, sets, "ngrams").mapInArrow(_check(percent), "src long, dst long")
 
 
-def _compare_cells(percent: int) -> Callable:
-    """Pairs of each cell that are not connected yet and that their bitmaps allow.
+def overlap(a: np.ndarray, b: np.ndarray) -> int:
+    """How many values two sorted arrays share."""
+    short, long = (a, b) if len(a) <= len(b) else (b, a)
+    at = np.minimum(np.searchsorted(long, short), len(long) - 1)
+    return int((long[at] == short).sum())
 
-    Rows arrive sorted by cell; a cell has a bounded number of rows, and one
-    that continues in the next batch is held until it is complete.
-    """
 
-    def compare(cell: list[tuple]) -> Iterator[tuple[int, int]]:
-        left = [r for r in cell if r[1] == 0]
-        if not left:
+class Cell:
+    """One block of comparisons in a tile: ``side`` 1 meets ``side`` 0 where the two are not connected."""
+
+    def __init__(self, rows: list[tuple]) -> None:
+        self.left = [r for r in rows if r[1] == 0]
+        self.right = [r for r in rows if r[1] == 1]
+        self.parent = {r[3]: r[3] for r in rows}
+
+    def root(self, group: int) -> int:
+        while self.parent[group] != group:
+            self.parent[group] = group = self.parent[self.parent[group]]
+        return group
+
+    def pairs(self, percent: int, every: bool) -> Iterator[tuple[int, int]]:
+        """Pairs of different groups that their bitmaps allow: all with ``every``, else the best that would join up the groups."""
+        if not self.left or not self.right:
             return
-        length = min(len(r[5]) for r in cell)
-        maps = np.stack([_folded(np.frombuffer(r[5], np.uint8), length) for r in left])
-        members, groups, sizes = (np.array([r[i] for r in left]) for i in (2, 3, 4))
-        for _, _, member, group, size, bitmap in (r for r in cell if r[1] == 1):
-            open_ones = np.flatnonzero(groups != group)
-            most = overlap_bounds(sizes[open_ones], maps[open_ones], size, _folded(np.frombuffer(bitmap, np.uint8), length))
-            for i in open_ones[similar(most, sizes[open_ones], size, percent)]:
-                yield min(member, int(members[i])), max(member, int(members[i]))
+        length = min(len(r[5]) for r in self.left + self.right)
+        maps = np.stack([_folded(np.frombuffer(r[5], np.uint8), length) for r in self.left])
+        sizes = np.array([r[4] for r in self.left])
+        groups = np.array([r[3] for r in self.left])
+        for _, _, member, group, size, bitmap in self.right:
+            most = overlap_bounds(sizes, maps, size, _folded(np.frombuffer(bitmap, np.uint8), length))
+            possible = np.flatnonzero(similar(most, sizes, size, percent) & (groups != group))
+            for i in possible[np.argsort(-most[possible], kind="stable")]:
+                a, b = self.root(group), self.root(int(groups[i]))
+                if every or a != b:
+                    self.parent[a] = b
+                    yield min(member, self.left[i][2]), max(member, self.left[i][2])
+
+
+def _compare_cells(percent: int, every: bool) -> Callable:
+    """Candidate pairs inside cells. Rows arrive sorted by cell, and a cell is held until its last row has come."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple]:
             for batch in batches:
-                cells = zip(*(batch.column(c).to_pylist() for c in ("tile", "left", "right")), strict=True)
-                yield from zip(cells, *(batch.column(c).to_pylist() for c in ("side", "member", "component", "size", "bitmap")), strict=True)
-
-        found: set[tuple[int, int]] = set()
-        cell: list[tuple] = []
-        for row in rows():
-            if cell and row[0] != cell[0][0]:
-                found.update(compare(cell))
-                cell = []
-                if len(found) > 50_000:
-                    yield _pairs(found)
-                    found = set()
-            cell.append(row)
-        found.update(compare(cell))
-        yield _pairs(found)
+                for i in range(0, len(batch), 256):
+                    part = batch.slice(i, 256)
+                    cells = zip(*(part.column(c).to_pylist() for c in ("tile", "left", "right")), strict=True)
+                    yield from zip(cells, *(part.column(c).to_pylist() for c in ("side", "member", "component", "size", "bitmap")), strict=True)
+
+        for _, cell in groupby(rows(), key=lambda r: r[0]):
+            if found := set(Cell(list(cell)).pairs(percent, every)):
+                yield _pairs(found)
 
     return run
 
@@ -322,27 +334,29 @@ def _pairs(found: set[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], names=["src", "dst"])
 
 
-def _open_pairs(tiles: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs inside tiles whose members are not all connected.
+def _open_pairs(tiles: DataFrame, leaders: DataFrame, labels: DataFrame, sets: DataFrame, percent: int, every: bool) -> DataFrame:
+    """Candidate pairs inside tiles whose members are not all connected, apart from the leaders, which have met all others.
 
     Members outside a tile's largest component meet all members of the tile.
     Both sides are dealt into blocks by hash, so every cell stays small.
     """
+    others = tiles.join(leaders, "tile").where("src < member").select("tile", "member")
     marked = stored(
-        tiles.join(labels.select(F.col("address").alias("member"), "component"), "member", "left")
+        others.join(labels.select(F.col("address").alias("member"), "component"), "member", "left")
         .withColumn("component", F.coalesce("component", "member")),
         "tile-components",
     )
-    counts = marked.groupBy("tile", "component").count()
+    sized = marked.join(sets.select("member", "size"), "member")
+    counts = sized.groupBy("tile", "component").agg(F.count(F.lit(1)).alias("count"), F.sum("size").alias("ngrams"))
     split = (
         counts.groupBy("tile")
-        .agg(F.count(F.lit(1)).alias("parts"), F.sum("count").alias("all"), F.max(F.struct("count", "component")).alias("main"))
+        .agg(F.count(F.lit(1)).alias("parts"), F.sum("ngrams").alias("all"), F.max(F.struct("count", "component", "ngrams")).alias("main"))
         .where("parts > 1")
         .select(
             "tile",
             F.col("main.component").alias("main"),
-            F.ceil(F.col("all") / CELL_ROWS).cast("int").alias("lefts"),
-            F.ceil((F.col("all") - F.col("main.count")) / CELL_ROWS).cast("int").alias("rights"),
+            F.ceil(F.col("all") / CELL_NGRAMS).cast("int").alias("lefts"),
+            F.ceil((F.col("all") - F.col("main.ngrams")) / CELL_NGRAMS).cast("int").alias("rights"),
         )
     )
     rows = marked.join(split, "tile").join(sets.select("member", "size", "bitmap"), "member")
@@ -357,7 +371,7 @@ def _open_pairs(tiles: DataFrame, labels: DataFrame, sets: DataFrame, percent: i
     cells = left.select(*columns).unionByName(right.select(*columns))
     return (
         cells.repartition("tile", "left", "right").sortWithinPartitions("tile", "left", "right")
-        .mapInArrow(_compare_cells(percent), "src long, dst long").distinct()
+        .mapInArrow(_compare_cells(percent, every), "src long, dst long").distinct()
     )
 
 
@@ -396,11 +410,14 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     )
     leaders = tiles.groupBy("tile").agg(F.min("member").alias("src"))
     stars = tiles.join(leaders, "tile").where("src < member").select("src", F.col("member").alias("dst")).distinct()
-    links = stored(_links(stars, sets, percent), "ngram-links")
+    bounded = _with_sides(stars, sets, "size", "bitmap").mapInArrow(_bound(percent), "src long, dst long")
+    links = stored(_links(bounded, sets, percent), "ngram-links")
     labels = connected_components(links)
-    more = stored(_links(_open_pairs(tiles, labels, sets, percent), sets, percent, bounded=True), "ngram-links")
-    if not more.isEmpty():
-        labels = connected_components(links.unionByName(more))
+    for every in (False, False, True):
+        more = stored(_links(_open_pairs(tiles, leaders, labels, sets, percent, every), sets, percent), "ngram-links")
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            labels = connected_components(links)
     joined = stored(
         classes.join(labels.withColumnRenamed("address", "member"), "member", "left")
         .withColumn("component", F.coalesce("component", "member")),
