@@ -28,8 +28,10 @@ LEAST_OVERLAP = 0.7
 #: Items in one index; more are searched index by index.
 INDEX_ITEMS = 20_000
 _POSTINGS = 64
-#: Equal stretches of the item numbers with maxima of their own, to rule out most passages at once.
-_STRETCHES = 16
+#: Equal stretches of the item numbers with maxima of their own, to rule out most passages at once: few first, then more.
+_STRETCHES = (16, 256)
+#: Most maxima in one table; a large index has fewer and longer stretches.
+_MAXIMA = 4_000_000
 _K1, _B = 1.2, 0.75
 _LEAK = "item_id long, score double, question_overlap double, answer_overlap double"
 
@@ -69,9 +71,12 @@ class ItemIndex:
         self.lists = [(items_of[a:b].tolist(), weights[a:b].tolist()) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
         self.blocks = [[max(w[i : i + _POSTINGS]) for i in range(0, len(w), _POSTINGS)] for _, w in self.lists]
         self.most = np.array([max(b) for b in self.blocks])
-        stretch = items_of * _STRETCHES // max(len(sizes), 1)
-        self.most_by_stretch = np.zeros((len(self.terms), _STRETCHES), dtype=np.float32)
-        np.maximum.at(self.most_by_stretch, (term, stretch), weights)
+        self.most_by_stretch = []
+        for wanted in _STRETCHES:
+            n = max(1, min(wanted, _MAXIMA // max(len(self.terms), 1)))
+            table = np.zeros((len(self.terms), n), dtype=np.float32)
+            np.maximum.at(table, (term, items_of * n // max(len(sizes), 1)), weights)
+            self.most_by_stretch.append(table)
 
     def search(self, terms: list[int], least: float) -> Iterator[tuple[int, float]]:
         """All items whose terms among ``terms`` weigh ``least`` or more, with that weight (block-max WAND)."""
@@ -115,14 +120,15 @@ class ItemIndex:
 
     def _possible(self, place: np.ndarray, term: np.ndarray, least: float) -> np.ndarray:
         """Passages in which the maxima of some stretch of items reach ``least``; ``place`` is sorted."""
-        open_ones = np.bincount(place, weights=self.most[term]) >= least
-        chosen = open_ones[place]
-        place, term = place[chosen], term[chosen]
-        if not len(place):
-            return place
-        starts = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
-        bounds = np.add.reduceat(self.most_by_stretch[term], starts, axis=0)
-        return place[starts[bounds.max(axis=1) >= least - 1e-4]]
+        chosen = np.bincount(place, weights=self.most[term])[place] >= least
+        for table in self.most_by_stretch:
+            place, term = place[chosen], term[chosen]
+            if not len(place):
+                break
+            starts = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
+            bounds = np.add.reduceat(table[term], starts, axis=0).max(axis=1)
+            chosen = np.repeat(bounds >= least - 1e-4, np.diff(np.r_[starts, len(place)]))
+        return np.unique(place[chosen]) if len(place) else place
 
     def leaks(self, block: WordBlock, least_score: float, least_overlap: float) -> dict[int, dict[int, tuple[float, float, float]]]:
         """Per text of a block the leaked items with their score and overlaps.
