@@ -17,6 +17,7 @@ from __future__ import annotations
 import base64
 import codecs
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -30,8 +31,8 @@ from ledgerflow.llm.tables import read_corpus
 
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Remembered transitions and words; both start afresh when full.
-MEMORY = 400_000
+#: Remembered states and words; both start afresh when full.
+MEMORY = 300_000
 #: Texts encoded at once.
 SLICE = 500
 
@@ -41,6 +42,16 @@ State = tuple[Reading, ...]
 START: State = ((-1, b"", ()),)
 
 
+class Node(dict):
+    """A state with its known transitions: byte -> (next node, tokens settled)."""
+
+    __slots__ = ("state",)
+
+    def __init__(self, state: State) -> None:
+        super().__init__()
+        self.state = state
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """The merge ranks of a ``.tiktoken`` file: a base64 token and its rank per line."""
     with open(path, "rb") as lines:
@@ -56,8 +67,8 @@ class Transducer:
         self.prefixes = {token[:i] for token in ranks for i in range(1, len(token))}
         self.halves: dict[bytes, tuple[bytes, bytes] | None] = {}
         self.fits: dict[tuple[int, int], bool] = {}
-        self.steps: dict[State, dict[int, tuple[State, tuple[int, ...]]]] = {}
-        self.made = 0
+        self.start = Node(START)
+        self.nodes: dict[State, Node] = {}
         self.words: dict[str, bytes] = {}
         self.split = regex.compile(PATTERN).findall
 
@@ -121,28 +132,27 @@ class Transducer:
         n = len(settled)
         return tuple((last, since, waiting[n:]) for last, since, waiting in readings), tuple(settled)
 
+    def _link(self, node: Node, byte: int) -> tuple[Node, tuple[int, ...]]:
+        """Build the transition of ``node`` for ``byte``."""
+        if len(self.nodes) > MEMORY:
+            self.nodes, self.fits, self.start = {}, {}, Node(START)
+        state, settled = self._step(node.state, byte)
+        found = node[byte] = (self.nodes.setdefault(state, Node(state)), settled)
+        return found
+
     def word(self, word: str) -> bytes:
         """The ids of one match of the split pattern."""
         data = word.encode()
         whole = self.ranks.get(data)
         if whole is not None:
             return whole.to_bytes(4, "little")
-        state, ids = START, []
+        node, ids = self.start, []
         for byte in data:
-            steps = self.steps.get(state)
-            if steps is None:
-                if self.made > MEMORY:
-                    self.steps, self.fits, self.made = {}, {}, 0
-                steps = self.steps[state] = {}
-            found = steps.get(byte)
-            if found is None:
-                self.made += 1
-                found = steps[byte] = self._step(state, byte)
-            state, settled = found
+            node, settled = node.get(byte) or self._link(node, byte)
             if settled:
                 ids += settled
-        ids += next(waiting for _, since, waiting in state if not since)
-        return b"".join([i.to_bytes(4, "little") for i in ids])
+        ids += next(waiting for _, since, waiting in node.state if not since)
+        return array("I", ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian 32-bit integers."""

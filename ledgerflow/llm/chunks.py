@@ -16,7 +16,7 @@ import numpy as np
 
 _BOUNDARY = re.compile(r" (?=\S)")
 #: Chunks remembered at once; memory is started afresh when it is full.
-MEMORY = 500_000
+MEMORY = 400_000
 
 
 class ChunkEncoder(dict):
