@@ -13,17 +13,18 @@ finds a document through the index columns without unpacking other chunks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.bpe import tokenizer_file
-from ledgerflow.llm.chunks import ChunkEncoder, as_ids
+from ledgerflow.llm.bpe import PATTERN, tokenizer_file
+from ledgerflow.llm.chunks import MEMORY, ChunkEncoder, as_ids
 from ledgerflow.llm.tables import read_corpus
 from ledgerflow.session import work_dir
 
@@ -55,8 +56,8 @@ def from_planes(planes: list[bytes], n_ids: int) -> np.ndarray:
 
 
 @lru_cache(maxsize=2)
-def _coder(tokenizer_json: str) -> tuple[ChunkEncoder, list[str]]:
-    """The encoder of a Python worker, kept between tasks, and the strings that stand for special tokens."""
+def _coder(tokenizer_json: str) -> tuple[ChunkEncoder, Callable[[str], bytes], list[str]]:
+    """The encoder of a Python worker by words, the one for whole texts, and the strings that stand for special tokens."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_json)
@@ -64,14 +65,17 @@ def _coder(tokenizer_json: str) -> tuple[ChunkEncoder, list[str]]:
     def encode(text: str) -> bytes:
         return np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
-    return ChunkEncoder(encode), [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+    words = lru_cache(maxsize=MEMORY)(encode)
+    split = regex.compile(PATTERN).findall
+    coder = ChunkEncoder(lambda chunk: b"".join(map(words, split(chunk))))
+    return coder, encode, [t.content for t in tokenizer.get_added_tokens_decoder().values()]
 
 
 def _pack(tokenizer_json: str):
     """Encode the ordered documents of a partition into chunks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, special = _coder(tokenizer_json)
+        coder, encode, special = _coder(tokenizer_json)
         end = np.array([END_ID], dtype="<u4").tobytes()
         file = chunk = 0
         ids: list[bytes] = []
@@ -93,7 +97,7 @@ def _pack(tokenizer_json: str):
                 file, text = number.as_py(), value.as_py() or ""
                 # A special token ends the text before it, so such texts are encoded in one go.
                 whole = any(s in text for s in special)
-                ids.append((coder.encode(text) if whole else coder.ids(text)) + end)
+                ids.append((encode(text) if whole else coder.ids(text)) + end)
                 docs.append(doc.as_py())
                 held += len(ids[-1]) // 4
                 if held >= CHUNK_IDS:
