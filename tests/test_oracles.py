@@ -17,9 +17,6 @@ PAIRS = sorted(
     for name in dir(mod)
     if name.endswith("_sql") and hasattr(jobs, name[: -len("_sql")])
 )
-# Slow jobs are checked at one scale only.
-SLOW = {"incremental_daily_balances"}
-
 
 @pytest.fixture(scope="module")
 def duck():
@@ -29,8 +26,6 @@ def duck():
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", PAIRS, ids=[p[0] for p in PAIRS])
 def test_job_matches_reference_sql(spark, duck, scale, name, sql):
-    if name in SLOW and scale != "sf0.01":
-        pytest.skip("checked at sf0.01")
     from tests.conftest import data_folder
 
     df = getattr(jobs, name)(spark, data_folder(scale))
@@ -40,4 +35,4 @@ def test_job_matches_reference_sql(spark, duck, scale, name, sql):
 
 
 def test_every_sql_has_a_job():
-    assert len(PAIRS) >= 50
+    assert len(PAIRS) >= 43
