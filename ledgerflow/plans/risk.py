@@ -32,7 +32,7 @@ from ledgerflow.functions.words import scale_by_decimals
 from ledgerflow.plans.activity import _fill_forward, _signed_deltas, lending_event_rows
 
 FEATURES = [
-    "log_collateral_value", "log_debt_value", "leverage", "events", "withdrawals", "borrows",
+    "log_collateral_value", "log_debt_value", "debt_share", "events", "withdrawals", "borrows",
     "sent_transactions", "days_active", "past_liquidations",
 ]
 
@@ -88,20 +88,25 @@ def user_day_panel(events: DataFrame, transactions: DataFrame, prices: DataFrame
         (F.sum("liquidations_today").over(w_user.rowsBetween(Window.unboundedPreceding, -1))).alias("past_liquidations"),
     )
     label = (F.col("next_liquidation").isNotNull() & (F.date_diff("next_liquidation", "date") <= horizon)).cast("double")
+    collateral = F.greatest(F.coalesce("collateral_value", F.lit(0.0)), F.lit(0.0))
+    debt = F.greatest(F.coalesce("debt_value", F.lit(0.0)), F.lit(0.0))
+    # Debt over collateral; infinite for debt without any collateral. The model reads the bounded share instead.
+    leverage = F.when(debt == 0, 0.0).otherwise(F.coalesce(F.try_divide(debt, collateral), F.lit(float("inf"))))
     return panel.select(
         "user", "date",
         F.coalesce("collateral_value", F.lit(0.0)).alias("collateral_value"),
         F.coalesce("debt_value", F.lit(0.0)).alias("debt_value"),
         F.log1p(F.coalesce("collateral_value", F.lit(0.0))).alias("log_collateral_value"),
         F.log1p(F.coalesce("debt_value", F.lit(0.0))).alias("log_debt_value"),
-        F.coalesce(F.try_divide("debt_value", "collateral_value"), F.lit(0.0)).alias("leverage_raw"),
+        leverage.alias("leverage"),
+        F.coalesce(F.try_divide(debt, debt + collateral), F.lit(0.0)).alias("debt_share"),
         F.col("events").cast("double"), F.col("withdrawals").cast("double"), F.col("borrows").cast("double"),
         F.coalesce("sent_transactions", F.lit(0)).cast("double").alias("sent_transactions"),
         F.col("days_active").cast("double"),
         F.coalesce("past_liquidations", F.lit(0)).cast("double").alias("past_liquidations"),
         label.alias("label"),
         F.lit(str(bounds.hi)).cast("date").alias("_last_day"),
-    ).withColumn("leverage", F.least(F.col("leverage_raw"), F.lit(100.0))).drop("leverage_raw")
+    )
 
 
 @dataclass(frozen=True)
