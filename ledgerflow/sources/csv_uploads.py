@@ -8,11 +8,13 @@ ingested table replaces an earlier one of the same name.
 
 from __future__ import annotations
 
+import csv
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.session import work_dir
 from ledgerflow.sources.sinks import _fs_path
 
 
@@ -39,6 +41,21 @@ class IngestedTable:
     path: str
 
 
+def _staged(spark: SparkSession, path: str) -> str:
+    """A copy under a plain name: Spark skips names that begin with ``_`` or ``.`` and takes brackets for patterns."""
+    staged = f"{work_dir(spark, 'upload')}/upload.csv"
+    fs, source = _fs_path(spark, path)
+    target_fs, target = _fs_path(spark, staged)
+    spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil.copy(fs, source, target_fs, target, False, spark.sparkContext._jsc.hadoopConfiguration())
+    return staged
+
+
+def _header(spark: SparkSession, path: str) -> list[str]:
+    """The fields of the first line, as written."""
+    line = spark.read.text(path).first()
+    return next(csv.reader([line[0].removeprefix("\ufeff")]), []) if line else []
+
+
 def ingest_csv(spark: SparkSession, folder: str, out_root: str, infer_types: bool = True) -> list[IngestedTable]:
     """Ingest every CSV file of ``folder`` into ``out_root/<table name>``; returns what was written."""
     done = []
@@ -46,11 +63,12 @@ def ingest_csv(spark: SparkSession, folder: str, out_root: str, infer_types: boo
         if not name.endswith(".csv"):
             continue
         table = table_name_for(name)
-        df = spark.read.option("header", True).option("inferSchema", infer_types).option("multiLine", True).csv(path)
+        staged = _staged(spark, path)
+        df = spark.read.options(header=True, inferSchema=infer_types, escape='"').csv(staged)
         obs = Observation(table)
         target = f"{out_root.rstrip('/')}/{table}"
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(target)
-        done.append(IngestedTable(table, name, int(obs.get.get("rows", 0)), list(df.columns), target))
+        done.append(IngestedTable(table, name, int(obs.get.get("rows", 0)), _header(spark, staged), target))
     return done
 
 

@@ -34,3 +34,16 @@ def test_ingest_folder(spark):
     assert stored[0].note == "a, b" and stored[1].rate is None and stored[1].note == "ünï"
     assert done["dataset_only_header"].row_count == 0 and done["dataset_only_header"].column_names == ["x", "y"]
     assert ingest_csv(spark, tempfile.mkdtemp(), out) == []
+
+
+def test_quotes_odd_names_and_repeated_headers(spark):
+    folder = tempfile.mkdtemp(prefix="ledgerflow-uploads-")
+    # Made-up upload contents for the test.
+    files = {"quotes.csv": 'note,n\n"say ""hi"", ok",2\n', "_hidden.csv": "a\n1\n", "r[1].csv": "a\n1\n", "twice.csv": "day,day,\n1,2,3\n"}
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    done = {t.file_name: t for t in ingest_csv(spark, folder, tempfile.mkdtemp(prefix="ledgerflow-tables-"))}
+    assert {n: t.row_count for n, t in done.items()} == dict.fromkeys(files, 1)
+    assert tuple(spark.read.parquet(done["quotes.csv"].path).first()) == ('say "hi", ok', 2)
+    assert done["twice.csv"].column_names == ["day", "day", ""]
