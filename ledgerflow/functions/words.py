@@ -115,7 +115,16 @@ def to_fixed18(x: ColumnLike) -> Column:
 
     Values of magnitude 10^20 or more do not fit and become NULL.
     """
-    return _col(x).cast("string").try_cast("decimal(38,18)")
+    value = _col(x)
+    rounded = [F.format_string(f"%.{digits - 1}e", value) for digits in (15, 16, 17)]
+    # The formatter rounds digits that are rounded already, so the cut-off digits are tried as well.
+    cut = [F.regexp_replace(rounded[2], digits + "e", "e") for digits in (r"\d\d", r"\d")]
+    forms = [rounded[0], cut[0], rounded[1], cut[1], rounded[2]]
+    # Large values are whole numbers, which a bigint holds exactly: drop as many digits as the double allows.
+    whole = F.when(F.abs(value).between(2.0**53, 9.2e18), value.try_cast("bigint").cast("decimal(38,0)"))
+    forms = [F.round(whole, -k).cast("string") for k in range(5, -1, -1)] + forms
+    shortest = F.coalesce(*[F.when(form.try_cast("double") == value, form) for form in forms], value.cast("string"))
+    return shortest.try_cast("decimal(38,18)")
 
 
 def _unscaled18(x: Column) -> Column:
@@ -149,10 +158,11 @@ def net_position(supplied: ColumnLike, borrowed: ColumnLike) -> Column:
 
 
 def stamp_extracted_at(at: dt.datetime | None = None) -> Column:
-    """The load time: a fixed timestamp when given, else the query start time."""
+    """The load time: a fixed time when given (UTC unless it names a zone), else the query start time."""
     if at is None:
         return F.current_timestamp()
-    return F.lit(at.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
+    utc = at.replace(tzinfo=dt.timezone.utc) if at.tzinfo is None else at
+    return F.timestamp_micros(F.lit((utc - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)))
 
 
 def length_or_zero(arr: ColumnLike) -> Column:

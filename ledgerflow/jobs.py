@@ -75,7 +75,8 @@ def daily_user_balances(spark: SparkSession, folder: str) -> DataFrame:
 def balances_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Build the mart into a new table and return the stored rows."""
     table = work_dir(spark, "balances_mart")
-    build_balances_mart(spark, daily_user_balances(spark, folder), table)
+    started = dt.datetime.now(dt.timezone.utc)
+    build_balances_mart(spark, daily_user_balances(spark, folder), table, started)
     return read_partitioned(spark, table, BALANCES_MART)
 
 

@@ -71,3 +71,32 @@ def test_fixed18_and_net_position(spark):
     assert out[2].n == Decimal("-2.5")
     assert out[3].a == Decimal("1.000000000000000200") and out[3].n == out[3].a
     assert out[4].n == Decimal("-99999999999999.980000350")
+
+
+def test_doubles_become_their_shortest_decimal(spark):
+    import random
+    from decimal import ROUND_HALF_UP, Context, Decimal
+
+    from pyspark.sql import functions as F
+
+    from ledgerflow.functions.words import to_fixed18
+
+    draw = random.Random(5)
+    values = [1.3471638525722869e17, 2e-3, 0.1 + 0.2] + [draw.random() * 10 ** draw.randint(-6, 19) for _ in range(3000)]
+    rows = spark.createDataFrame([(v,) for v in values], "x double").select("x", to_fixed18(F.col("x")).alias("d")).collect()
+    assert [r.x for r in rows if r.d != Decimal(repr(r.x)).quantize(Decimal(1).scaleb(-18), ROUND_HALF_UP, Context(60))] == []
+
+
+def test_load_time_does_not_follow_the_session_zone(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from ledgerflow.functions.words import stamp_extracted_at
+
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        at = spark.range(1).select(F.unix_seconds(stamp_extracted_at(dt.datetime(2024, 8, 1)))).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert at == 1722470400
