@@ -110,10 +110,14 @@ def _token_flows(ev: DataFrame) -> DataFrame:
 
 
 def asset_daily_flows(events: DataFrame, tokens: DataFrame, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Signed daily collateral and debt flows per token, raw and in whole tokens."""
-    flows = _token_flows(lending_event_rows(events, cfg))
+    """Signed daily collateral and debt flows per token, raw and in whole tokens.
+
+    Amounts that are NULL are no flows, so a token with nothing else has no row that day.
+    """
+    amounts = ("deposited", "withdrawn", "borrowed", "repaid")
+    flows = _token_flows(lending_event_rows(events, cfg)).dropna(subset=list(amounts))
     daily = flows.groupBy("date", "token").agg(
-        *[F.coalesce(F.sum(c), _zero()).cast("decimal(38,0)").alias(c) for c in ("deposited", "withdrawn", "borrowed", "repaid")]
+        *[F.coalesce(F.sum(c), _zero()).cast("decimal(38,0)").alias(c) for c in amounts]
     )
     dec = token_decimals(tokens)
     j = daily.join(dec, daily["token"] == dec["tk_addr"], "left")

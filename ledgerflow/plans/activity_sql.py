@@ -54,7 +54,8 @@ GROUP BY 1, 2
 
 def asset_daily_flows_sql(cfg) -> str:
     return f"""
-WITH f AS ({_flows(cfg)}),
+WITH f AS (SELECT * FROM ({_flows(cfg)})
+           WHERE deposited IS NOT NULL AND withdrawn IS NOT NULL AND borrowed IS NOT NULL AND repaid IS NOT NULL),
 d AS (SELECT date, token,
              CAST(coalesce(SUM(deposited), 0) AS DECIMAL(38,0)) AS deposited,
              CAST(coalesce(SUM(withdrawn), 0) AS DECIMAL(38,0)) AS withdrawn,

@@ -68,12 +68,12 @@ def with_token_amount(transfers: DataFrame, tokens: DataFrame) -> DataFrame:
 
 
 def transfer_daily_volume(events: DataFrame, tokens: DataFrame, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Daily transfer counts, volume and distinct senders per token contract."""
+    """Daily transfer counts, volume and distinct senders per token contract; a volume beyond 38 digits is NULL."""
     t = unique_transfers(events, cfg)
     daily = t.groupBy(event_date("block_time").alias("date"), F.col("from_address").alias("token")).agg(
         F.count(F.lit(1)).alias("transfers"),
         F.count("raw_amount").alias("amount_known"),
-        F.coalesce(F.sum("raw_amount"), _zero()).cast("decimal(38,0)").alias("raw_volume"),
+        F.when(F.count("raw_amount") == 0, _zero()).otherwise(F.try_sum("raw_amount")).try_cast("decimal(38,0)").alias("raw_volume"),
         F.countDistinct("from").alias("senders"),
     )
     dec = token_decimals(tokens)
@@ -87,7 +87,8 @@ def transfer_daily_volume(events: DataFrame, tokens: DataFrame, cfg: ProtocolCon
 def address_net_token_flows(events: DataFrame, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per address and token: received, sent, net flow and transfers involved.
 
-    A self-transfer appears once, as both sent and received.
+    A self-transfer appears once, as both sent and received. Totals beyond 38
+    digits are NULL.
     """
     t = unique_transfers(events, cfg).where(
         F.col("from").isNotNull() & F.col("to").isNotNull() & F.col("raw_amount").isNotNull()
@@ -104,13 +105,13 @@ def address_net_token_flows(events: DataFrame, cfg: ProtocolConfig = DEFAULT_CON
     )
     both = sender_side.unionByName(receiver_side)
     agg = both.groupBy("address", "token").agg(
-        F.sum("received").cast("decimal(38,0)").alias("received"),
-        F.sum("sent").cast("decimal(38,0)").alias("sent"),
+        F.try_sum("received").try_cast("decimal(38,0)").alias("received"),
+        F.try_sum("sent").try_cast("decimal(38,0)").alias("sent"),
         F.count(F.lit(1)).alias("transfers"),
     )
     return agg.select(
         "address", "token", "received", "sent",
-        (F.col("received") - F.col("sent")).cast("decimal(38,0)").alias("net"),
+        F.try_subtract("received", "sent").try_cast("decimal(38,0)").alias("net"),
         "transfers",
     )
 
