@@ -13,9 +13,10 @@ The join is exact and finds the groups of documents connected by links.
 3. *Exact check.* Pairs that pass are checked by intersecting their sorted
    n-gram arrays.
 
-In every tile all sets first meet only the tile's smallest one. That connects
-groups of copies in linear time; afterwards only sets of one tile that are not
-yet connected are compared with each other, in blocks of bounded size.
+In every tile all sets first meet only the tile's smallest one, its leader. That
+connects groups of copies in linear time. Tiles with one leader then form a
+neighbourhood, and only its sets that are not yet connected are compared with
+each other, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -189,12 +190,16 @@ def _shared_tiles(table: pa.Table) -> pa.Table:
     return pa.table({"tile": np.repeat(names, sizes)[chosen], "member": members[chosen]})
 
 
-def _bitmap(ngrams: np.ndarray) -> bytes:
-    """A bit for each n-gram's hash, in 256 to 65536 bits by the size of the set."""
-    bits = min(65536, max(256, 1 << (4 * len(ngrams) - 1).bit_length()))
+def _marks(ngrams: np.ndarray, bits: int) -> np.ndarray:
+    """A bitmap with the bit of each n-gram's hash set."""
     marks = np.zeros(bits, dtype=bool)
     marks[ngrams & np.uint64(bits - 1)] = True
-    return np.packbits(marks).tobytes()
+    return np.packbits(marks).view(np.uint64)
+
+
+def _bitmap(ngrams: np.ndarray) -> bytes:
+    """The bitmap of a set, of 256 to 65536 bits by its size."""
+    return _marks(ngrams, min(65536, max(256, 1 << (4 * len(ngrams) - 1).bit_length()))).tobytes()
 
 
 def _folded(bitmap: np.ndarray, length: int) -> np.ndarray:
@@ -240,7 +245,7 @@ def _check(percent: int) -> Callable:
             good = []
             for x, y in zip(left, right, strict=True):
                 a, b = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                good.append(bool(similar(overlap(a, b), len(a), len(b), percent)))
+                good.append(bool(similar(overlaps([a], b)[0], len(a), len(b), percent)))
             yield batch.select(["src", "dst"]).filter(pa.array(good, pa.bool_()))
 
     return run
@@ -273,105 +278,122 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return _with_sides(pairs, sets, "ngrams").mapInArrow(_check(percent), "src long, dst long")
 
 
-def overlap(a: np.ndarray, b: np.ndarray) -> int:
-    """How many values two sorted arrays share."""
-    short, long = (a, b) if len(a) <= len(b) else (b, a)
-    at = np.minimum(np.searchsorted(long, short), len(long) - 1)
-    return int((long[at] == short).sum())
-
-
+@dataclass(frozen=True)
 class Cell:
-    """One block of comparisons in a tile: ``side`` 1 meets ``side`` 0 where the two are not connected."""
+    """Sets of a neighbourhood that meet in one task: those on the ``right`` meet those on the ``left``.
 
-    def __init__(self, rows: list[tuple]) -> None:
-        self.left = [r for r in rows if r[1] == 0]
-        self.right = [r for r in rows if r[1] == 1]
-        self.parent = {r[3]: r[3] for r in rows}
-
-    def root(self, group: int) -> int:
-        while self.parent[group] != group:
-            self.parent[group] = group = self.parent[self.parent[group]]
-        return group
+    ``groups`` tells which sets are known to be connected. Sets outside the
+    neighbourhood's largest group are ``loose``; only they are on the right.
+    """
 
-    def pairs(self, percent: int, every: bool) -> Iterator[tuple[int, int]]:
-        """Pairs of different groups that their bitmaps allow: all with ``every``, else the best that would join up the groups."""
-        if not self.left or not self.right:
+    left: np.ndarray
+    right: np.ndarray
+    loose: np.ndarray
+    members: np.ndarray
+    groups: np.ndarray
+    ngrams: list[np.ndarray]
+
+    def links(self, percent: int) -> Iterator[tuple[int, int]]:
+        """Similar pairs that connect groups; no pair is checked once its groups are connected."""
+        left = np.flatnonzero(self.left)
+        if not len(left):
             return
-        length = min(len(r[5]) for r in self.left + self.right)
-        maps = np.stack([_folded(np.frombuffer(r[5], np.uint8), length) for r in self.left])
-        sizes = np.array([r[4] for r in self.left])
-        groups = np.array([r[3] for r in self.left])
-        for _, _, member, group, size, bitmap in self.right:
-            most = overlap_bounds(sizes, maps, size, _folded(np.frombuffer(bitmap, np.uint8), length))
-            possible = np.flatnonzero(similar(most, sizes, size, percent) & (groups != group))
-            for i in possible[np.argsort(-most[possible], kind="stable")]:
-                a, b = self.root(group), self.root(int(groups[i]))
-                if every or a != b:
-                    self.parent[a] = b
-                    yield min(member, self.left[i][2]), max(member, self.left[i][2])
-
-
-def _compare_cells(percent: int, every: bool) -> Callable:
-    """Candidate pairs inside cells. Rows arrive sorted by cell, and a cell is held until its last row has come."""
+        _, group = np.unique(self.groups, return_inverse=True)
+        sizes = np.array([len(s) for s in self.ngrams])
+        bits = 1 << max(8, int(8 * sizes.max() - 1).bit_length())
+        maps = np.stack([_marks(self.ngrams[i], bits) for i in left])
+        for i in np.flatnonzero(self.right):
+            one = self.ngrams[i]
+            # Two loose sets meet on both sides; the smaller one's turn settles it.
+            open_ = (group[left] != group[i]) & ~(self.loose[left] & (self.members[left] < self.members[i]))
+            near = np.flatnonzero(open_)
+            near = near[similar(overlap_bounds(sizes[left[near]], maps[near], len(one), _marks(one, bits)), sizes[left[near]], len(one), percent)]
+            if not len(near):
+                continue
+            others = left[near]
+            shared = overlaps([self.ngrams[j] for j in others], one)
+            for j in others[similar(shared, sizes[others], len(one), percent)]:
+                if group[i] != group[j]:
+                    group[group == group[j]] = group[i]
+                    yield min(self.members[i], self.members[j]), max(self.members[i], self.members[j])
+
+
+def overlaps(sets: list[np.ndarray], one: np.ndarray) -> np.ndarray:
+    """How many values each of some sorted arrays shares with the sorted array ``one``."""
+    values = np.concatenate(sets)
+    found = one[np.minimum(np.searchsorted(one, values), len(one) - 1)] == values
+    starts = np.cumsum([0, *(len(s) for s in sets[:-1])])
+    return np.add.reduceat(found, starts, dtype=np.int64)
+
+
+_CELL = ("leader", "left_block", "right_block")
+
+
+def _compare_cells(percent: int) -> Callable:
+    """Links inside cells. Rows arrive sorted by cell, and a cell is held until its last row has come."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple]:
             for batch in batches:
                 for i in range(0, len(batch), 256):
                     part = batch.slice(i, 256)
-                    cells = zip(*(part.column(c).to_pylist() for c in ("tile", "left", "right")), strict=True)
-                    yield from zip(cells, *(part.column(c).to_pylist() for c in ("side", "member", "component", "size", "bitmap")), strict=True)
+                    cells = zip(*(part.column(c).to_pylist() for c in _CELL), strict=True)
+                    yield from zip(cells, *(part.column(c).to_pylist() for c in ("left", "right", "loose", "member", "component", "ngrams")), strict=True)
 
         for _, cell in groupby(rows(), key=lambda r: r[0]):
-            if found := set(Cell(list(cell)).pairs(percent, every)):
-                yield _pairs(found)
+            _, left, right, loose, members, groups, ngrams = zip(*cell, strict=True)
+            sets = [np.frombuffer(x, np.uint64) for x in ngrams]
+            found = list(Cell(*map(np.array, (left, right, loose, members, groups)), sets).links(percent))
+            if found:
+                both = np.array(found, dtype=np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], names=["src", "dst"])
 
     return run
 
 
-def _pairs(found: set[tuple[int, int]]) -> pa.RecordBatch:
-    both = np.array(sorted(found), dtype=np.int64).reshape(-1, 2)
-    return pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], names=["src", "dst"])
-
-
-def _open_pairs(tiles: DataFrame, leaders: DataFrame, labels: DataFrame, sets: DataFrame, percent: int, every: bool) -> DataFrame:
-    """Candidate pairs inside tiles whose members are not all connected, apart from the leaders, which have met all others.
+def _loose_links(stars: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links inside neighbourhoods whose members are not all connected yet.
 
-    Members outside a tile's largest component meet all members of the tile.
-    Both sides are dealt into blocks by hash, so every cell stays small.
+    A neighbourhood are the sets that share a tile with its leader, the smallest
+    set there; so two sets of a tile always are in one. Members outside its
+    largest component meet all members. Both sides are dealt into blocks by
+    hash, so every cell stays small.
     """
-    others = tiles.join(leaders, "tile").where("src < member").select("tile", "member")
     marked = stored(
-        others.join(labels.select(F.col("address").alias("member"), "component"), "member", "left")
-        .withColumn("component", F.coalesce("component", "member")),
-        "tile-components",
+        stars.select(F.col("src").alias("leader"), F.col("dst").alias("member"))
+        .join(labels.select(F.col("address").alias("member"), "component"), "member", "left")
+        .withColumn("component", F.coalesce("component", "member"))
+        .join(sets.select("member", "size"), "member"),
+        "ngram-neighbourhoods",
     )
-    sized = marked.join(sets.select("member", "size"), "member")
-    counts = sized.groupBy("tile", "component").agg(F.count(F.lit(1)).alias("count"), F.sum("size").alias("ngrams"))
+    counts = marked.groupBy("leader", "component").agg(F.count(F.lit(1)).alias("count"), F.sum("size").alias("ngrams"))
+    blocks = lambda ngrams: F.ceil(ngrams / CELL_NGRAMS).cast("int")
     split = (
-        counts.groupBy("tile")
+        counts.groupBy("leader")
         .agg(F.count(F.lit(1)).alias("parts"), F.sum("ngrams").alias("all"), F.max(F.struct("count", "component", "ngrams")).alias("main"))
         .where("parts > 1")
         .select(
-            "tile",
-            F.col("main.component").alias("main"),
-            F.ceil(F.col("all") / CELL_NGRAMS).cast("int").alias("lefts"),
-            F.ceil((F.col("all") - F.col("main.ngrams")) / CELL_NGRAMS).cast("int").alias("rights"),
+            "leader", F.col("main.component").alias("main"),
+            blocks(F.col("all")).alias("lefts"), blocks(F.col("all") - F.col("main.ngrams")).alias("rights"),
         )
     )
-    rows = marked.join(split, "tile").join(sets.select("member", "size", "bitmap"), "member")
     spread = F.xxhash64("member")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    columns = ["tile", "left", "right", "side", "member", "component", "size", "bitmap"]
-    left = rows.withColumn("left", F.pmod(spread, "lefts").cast("int")).withColumn("right", every("rights")).withColumn("side", F.lit(0))
-    right = (
-        rows.where(F.col("component") != F.col("main"))
-        .withColumn("right", F.pmod(spread, "rights").cast("int")).withColumn("left", every("lefts")).withColumn("side", F.lit(1))
+    rows = marked.join(split, "leader").select(
+        "leader", "member", "component", "lefts", "rights", (F.col("component") != F.col("main")).alias("loose"),
+        F.pmod(spread, "lefts").cast("int").alias("l"), F.pmod(spread, "rights").cast("int").alias("r"),
+    )
+    place = lambda left, right: F.struct(
+        left.alias("left_block"), right.alias("right_block"),
+        (left == F.col("l")).alias("left"), (F.col("loose") & (right == F.col("r"))).alias("right"),
     )
-    cells = left.select(*columns).unionByName(right.select(*columns))
+    on_left = F.transform(F.sequence(F.lit(0), F.col("rights") - 1), lambda right: place(F.col("l"), right))
+    on_right = F.transform(F.sequence(F.lit(0), F.col("lefts") - 1), lambda left: place(left, F.col("r")))
+    places = F.when(F.col("loose"), F.array_union(on_left, on_right)).otherwise(on_left)
     return (
-        cells.repartition("tile", "left", "right").sortWithinPartitions("tile", "left", "right")
-        .mapInArrow(_compare_cells(percent, every), "src long, dst long").distinct()
+        rows.select("leader", "member", "component", "loose", F.inline(places))
+        .join(sets.select("member", "ngrams"), "member")
+        .repartition(*_CELL).sortWithinPartitions(*_CELL)
+        .mapInArrow(_compare_cells(percent), "src long, dst long").distinct()
     )
 
 
@@ -409,15 +431,15 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         "ngram-sets",
     )
     leaders = tiles.groupBy("tile").agg(F.min("member").alias("src"))
-    stars = tiles.join(leaders, "tile").where("src < member").select("src", F.col("member").alias("dst")).distinct()
+    stars = stored(
+        tiles.join(leaders, "tile").where("src < member").select("src", F.col("member").alias("dst")).distinct(), "ngram-stars"
+    )
     bounded = _with_sides(stars, sets, "size", "bitmap").mapInArrow(_bound(percent), "src long, dst long")
     links = stored(_links(bounded, sets, percent), "ngram-links")
     labels = connected_components(links)
-    for every in (False, False, True):
-        more = stored(_links(_open_pairs(tiles, leaders, labels, sets, percent, every), sets, percent), "ngram-links")
-        if not more.isEmpty():
-            links = links.unionByName(more)
-            labels = connected_components(links)
+    more = stored(_loose_links(stars, labels, sets, percent), "ngram-links")
+    if not more.isEmpty():
+        labels = connected_components(links.unionByName(more))
     joined = stored(
         classes.join(labels.withColumnRenamed("address", "member"), "member", "left")
         .withColumn("component", F.coalesce("component", "member")),
