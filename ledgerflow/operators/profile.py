@@ -1,9 +1,10 @@
 """Result previews and profiles as distributed aggregates.
 
 ``describe_numeric`` computes exact quantiles without gathering a column in
-one task: values are sorted across the cluster, each row learns its global
-rank from per-partition counts (one small row per partition reaches the
-driver), and only the rows at the wanted ranks are kept.
+one task: equal values are counted first, so a frequent value is one row. The
+distinct values are sorted across the cluster, each learns its range of ranks
+from per-partition counts (one small row per partition and column reaches the
+driver), and only the values at the wanted ranks are kept.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,37 +37,28 @@ def _long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def exact_quantiles(values: DataFrame, qs: Sequence[float]) -> DataFrame:
     """Quantiles of ``value`` per ``column_name``, interpolated at position q * (count - 1)."""
-    ordered = (
-        values.orderBy("column_name", "value")
-        .select("column_name", "value", F.spark_partition_id().alias("pid"), F.monotonically_increasing_id().alias("mid"))
-        .checkpoint(eager=True)
-    )
-    parts = ordered.groupBy("pid").agg(F.count(F.lit(1)).alias("n"), F.min("mid").alias("base")).collect()
-    offsets, running = [], 0
-    for r in sorted(parts, key=lambda r: r.pid):
-        offsets.append((r.pid, r.base, running))
-        running += r.n
+    counted = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    ordered = counted.orderBy("column_name", "value").withColumn("pid", F.spark_partition_id()).checkpoint(eager=True)
+    parts = ordered.groupBy("column_name", "pid").agg(F.sum("n").alias("n")).collect()
+    offsets, totals = [], {}
+    for r in sorted(parts, key=lambda r: (r.column_name, r.pid)):
+        offsets.append((r.column_name, r.pid, totals.get(r.column_name, 0)))
+        totals[r.column_name] = totals.get(r.column_name, 0) + r.n
     spark = values.sparkSession
-    off = spark.createDataFrame(offsets, "pid int, base long, offset long")
-    ranked = ordered.join(F.broadcast(off), "pid").select(
-        "column_name", "value", (F.col("offset") + F.col("mid") - F.col("base")).alias("rank")
+    off = spark.createDataFrame(offsets, "column_name string, pid int, offset long")
+    until = F.sum("n").over(Window.partitionBy("column_name", "pid").orderBy("value"))
+    ranked = ordered.withColumn("until", until).join(F.broadcast(off), ["column_name", "pid"]).select(
+        "column_name", "value", (F.col("offset") + F.col("until") - F.col("n")).alias("first"), (F.col("offset") + F.col("until")).alias("end")
     )
-    starts = ranked.groupBy("column_name").agg(F.min("rank").alias("start"), F.count(F.lit(1)).alias("n")).collect()
     wanted = []
-    for r in starts:
+    for name, n in totals.items():
         for q in qs:
-            pos = q * (r.n - 1)
-            lo, hi = math.floor(pos), math.ceil(pos)
-            wanted.append((r.column_name, float(q), r.start + lo, r.start + hi, pos - lo))
-    targets = spark.createDataFrame(wanted, "column_name string, q double, lo long, hi long, frac double")
-    lo_v = ranked.join(F.broadcast(targets), (ranked["column_name"] == targets["column_name"]) & (ranked["rank"] == targets["lo"])).select(
-        targets["column_name"], "q", F.col("value").alias("lo_value"), "frac"
-    )
-    hi_v = ranked.join(F.broadcast(targets), (ranked["column_name"] == targets["column_name"]) & (ranked["rank"] == targets["hi"])).select(
-        targets["column_name"].alias("h_col"), F.col("q").alias("h_q"), F.col("value").alias("hi_value")
-    )
-    j = lo_v.join(hi_v, (lo_v["column_name"] == hi_v["h_col"]) & (lo_v["q"] == hi_v["h_q"]))
-    return j.select("column_name", "q", (F.col("lo_value") + (F.col("hi_value") - F.col("lo_value")) * F.col("frac")).alias("value"))
+            pos = q * (n - 1)
+            wanted += [(name, float(q), rank, pos - math.floor(pos)) for rank in (math.floor(pos), math.ceil(pos))]
+    targets = F.broadcast(spark.createDataFrame(wanted, "column_name string, q double, rank long, frac double"))
+    hits = ranked.join(targets, "column_name").where((F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("end")))
+    low, high = F.min("value"), F.max("value")
+    return hits.groupBy("column_name", "q").agg((low + (high - low) * F.max("frac")).alias("value"))
 
 
 def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:

@@ -58,12 +58,12 @@ def touched_dates_by_increment(slice_: DataFrame, senders: DataFrame, cfg: Proto
 
     An increment touches the dates of its own lending events and accumulator
     updates, and the dates of position events ingested up to then that share
-    a transaction with any of its event or transaction rows (a late sender,
-    liquidation or lever event). All increments are resolved in one job; the
+    a transaction with any of its event or transaction rows (a late sender or
+    liquidation). All increments are resolved in one job; the
     result has one row per (increment, date) pair.
     """
     inc = F.to_date("ingested_at").alias("increment")
-    direct = slice_.where(F.col("kind") != "lever").select(inc, "date")
+    direct = slice_.select(inc, "date")
     arrivals = slice_.select("transaction_hash", inc).unionByName(senders.select("transaction_hash", inc)).distinct()
     positions = slice_.where(F.col("kind").isin("position", "liquidation")).select(
         F.col("transaction_hash").alias("p_hash"), F.col("date").alias("p_date"), F.to_date("ingested_at").alias("p_inc")

@@ -58,6 +58,7 @@ from ledgerflow.operators.joins import (
     latest_per_key,
     semi_join_transactions,
 )
+from ledgerflow.session import work_dir
 
 POSITION_EVENT_COLUMNS = [
     "date", "block_time", "transaction_hash", "pool_address", "collateral_token", "debt_token",
@@ -221,25 +222,19 @@ def lending_slice(events: DataFrame, cfg: ProtocolConfig = DEFAULT_CONFIG) -> Da
     """The rows of the log the balance job reads, decoded into narrow columns.
 
     Position changes, liquidations and accumulator updates of the lending
-    contracts, and lever events of any contract, from any date, repeats kept.
+    contracts, from any date, repeats kept.
     One filter over the log feeds every branch of the job, and the slice is
     small enough to store once when it is read repeatedly.
     """
     L = cfg.layout
     sel = selector("keys")
-    lending_contract = F.col("from_address").isin([F.lit(a) for a in cfg.lending_contracts])
-    rows = events.where(
-        (lending_contract & sel.isin([F.lit(v) for v in cfg.protocol_selectors]))
-        | sel.isin([F.lit(v) for v in cfg.lever_selectors])
-    )
+    rows = protocol_events(events, cfg, cfg.protocol_selectors)
 
     def amount(pos: int):
         return decode_uint256(array_field("data", pos))
 
-    is_lever = sel.isin([F.lit(v) for v in cfg.lever_selectors])
     return rows.select(
-        F.when(is_lever, F.lit("lever"))
-        .when(sel == F.lit(cfg.accumulator_selector), F.lit("accumulator"))
+        F.when(sel == F.lit(cfg.accumulator_selector), F.lit("accumulator"))
         .when(sel == F.lit(cfg.liquidation_selector), F.lit("liquidation"))
         .otherwise(F.lit("position"))
         .alias("kind"),
@@ -308,20 +303,18 @@ def daily_balances_from_slice(
 ) -> DataFrame:
     """The daily balances of a decoded lending slice and transaction senders (see ``daily_user_balances``)."""
     is_liq = (F.col("kind") == "liquidation").cast("int")
-    # Restating the contract filter on each lending branch lets it reach the Parquet scan.
-    lending = slice_.where(F.col("from_address").isin([F.lit(a) for a in cfg.lending_contracts]))
-    pe = lending.where(F.col("kind").isin("position", "liquidation") & on_or_after("block_time", cfg.start_date))
+    pe = slice_.where(F.col("kind").isin("position", "liquidation") & on_or_after("block_time", cfg.start_date))
     pe = pe.withColumn("is_liquidate", is_liq).where(
         valid_liquidation(F.col("is_liquidate"), F.col("collateral_is_negative"))
     )
     liq = (
-        lending.where(F.col("kind") == "liquidation")
+        slice_.where(F.col("kind") == "liquidation")
         .select("transaction_hash", "liquidator")
         .distinct()
         .groupBy(F.col("transaction_hash").alias("l_hash"))
         .agg(F.count(F.lit(1)).alias("liq_rows"))
     )
-    acc = accumulator_factors(lending)
+    acc = accumulator_factors(slice_)
     named_pools, price_keys, latest = dims.named_pools, dims.price_keys, dims.latest
 
     def same_day(prefix: str) -> DataFrame:
@@ -427,11 +420,13 @@ def daily_user_balances(
     are summed as integers and divided by ``10^decimals`` once per group.
 
     The position, liquidator and accumulator branches each filter the log.
-    With ``store_slice`` the lending slice is decoded once and kept in the
-    shared checkpoint folder, so the log is scanned once instead of three
-    times (worth it when the log is much larger than the slice).
+    With ``store_slice`` the lending slice is decoded once and kept as Parquet
+    in the shared checkpoint folder, so the log is scanned once instead of
+    three times (worth it when the log is much larger than the slice).
     """
     slice_ = lending_slice(events, cfg)
     if store_slice:
-        slice_ = slice_.checkpoint(eager=True)
+        path = work_dir(events.sparkSession, "lending-slice")
+        slice_.write.parquet(path)
+        slice_ = events.sparkSession.read.schema(slice_.schema).parquet(path)
     return daily_balances_from_slice(slice_, sender_transactions(transactions, cfg), balance_dimensions(prices, pools), cfg)

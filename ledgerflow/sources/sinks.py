@@ -14,8 +14,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.operators.joins import broadcast_if_small
-
 
 class DuplicateKeyError(ValueError):
     """A merge source holds the same key more than once."""
@@ -57,23 +55,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(hpath)]
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    fs, hpath = _fs_path(spark, path)
-    if not fs.exists(hpath):
-        return None
-    stream = fs.open(hpath)
-    reader = spark.sparkContext._jvm.java.io.BufferedReader(
-        spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-    )
-    lines = []
-    line = reader.readLine()
-    while line is not None:
-        lines.append(line)
-        line = reader.readLine()
-    reader.close()
-    return "\n".join(lines)
-
-
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a stored table with its declared schema (empty when nothing is stored yet)."""
     if not path_exists(spark, path):
@@ -156,9 +137,11 @@ def merge_upsert(
     if replace_dates or not path_exists(spark, path):
         write_partitioned(source, path, partition_col, replace="partitions")
         return
-    target = read_partitioned(spark, path, schema)
-    touched = source.select(partition_col).distinct()
-    target = target.join(broadcast_if_small(touched), partition_col, "left_semi")
+    # The source's dates are few; naming them lets the scan skip all other partitions.
+    dates = [r[0] for r in source.select(partition_col).distinct().collect()]
+    date = F.col(partition_col)
+    touched = date.isin([d for d in dates if d is not None])
+    target = read_partitioned(spark, path, schema).where(touched | date.isNull() if None in dates else touched)
     kept = target.join(source, [target[k].eqNullSafe(source[k]) for k in keys], "left_anti")
     merged = kept.unionByName(source).checkpoint(eager=True)
     write_partitioned(merged, path, partition_col, replace="partitions")
