@@ -35,8 +35,9 @@ from ledgerflow.llm.tables import numbered, read_corpus, stored, text_parts, wit
 from ledgerflow.llm.words import WordBlock, mixed, word_blocks
 from ledgerflow.operators.graph import connected_components
 
-#: Text whose tile names are compared in one task, in bytes.
-PART_BYTES = 48_000_000
+#: Text whose tile names are compared in one task, in bytes. Its names take about two to four times that
+#: in a part, and sorting them five times as much again.
+PART_BYTES = 8_000_000
 #: N-grams on one side of a comparison in a tile, about.
 CELL_NGRAMS = 1_000_000
 

@@ -150,3 +150,22 @@ def test_language_quality_and_url_models_learn(spark, empty):
     verdicts = {r.page_id: r for r in url_filter.judged(pages, url_filter.fit(url_filter.labelled_by_words(pages)), url_filter.RULES).collect()}
     assert all((verdicts[i].verdict == "block") == (i % 3 == 0) for i in range(300))
     assert (verdicts[301].host, verdicts[301].path, verdicts[301].rule, verdicts[300].host) == ("a.example.net", "/en/x", "example.net/en/", "")
+
+
+def test_loose_sets_of_a_neighbourhood_are_joined_up():
+    """Groups found by comparing only unconnected sets equal those of all pairs; the sets are random numbers."""
+    draw = np.random.default_rng(4)
+    base = draw.integers(0, 2**63, 60, dtype=np.uint64)
+    sets = [np.unique(np.r_[draw.choice(base, draw.integers(48, 60), replace=False), draw.integers(0, 2**63, 2, dtype=np.uint64)]) for _ in range(80)]
+    close = [[100 * len(np.intersect1d(a, b)) >= 85 * len(np.union1d(a, b)) for b in sets] for a in sets]
+    yes = np.ones(len(sets), dtype=bool)
+    found = list(ngram_join.Cell(yes, yes, yes, np.arange(len(sets)), np.arange(len(sets)), sets).links(85))
+
+    def groups(pairs):
+        root = list(range(len(sets)))
+        for a, b in pairs:
+            root = [root[a] if r == root[b] else r for r in root]
+        return {frozenset(i for i, r in enumerate(root) if r == one) for one in root}
+
+    assert all(close[a][b] for a, b in found) and 1 < len(groups(found)) < len(sets)
+    assert groups(found) == groups((a, b) for a in range(len(sets)) for b in range(a) if close[a][b])
