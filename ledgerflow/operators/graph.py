@@ -13,6 +13,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def jump_labels(labels: DataFrame) -> DataFrame:
+    """Replace every node's label by its label's label (``node, label``), which is never larger.
+
+    A giant component's label sits on a large part of the rows. The second,
+    derived join key makes Spark shuffle both sides for this join, which lets
+    adaptive execution split such a label over many tasks.
+    """
+    parent = labels.select(F.col("node").alias("p"), F.col("label").alias("pl")).where(F.col("p") != F.col("pl"))
+    same = (labels["label"] == parent["p"]) & (F.xxhash64(labels["label"]) == F.xxhash64(parent["p"]))
+    return labels.join(parent, same, "left").select("node", F.coalesce("pl", "label").alias("label"))
+
+
 def connected_components(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Label each node with the smallest node of its component.
 
@@ -49,10 +61,7 @@ def connected_components(edges: DataFrame, max_rounds: int | None = None) -> Dat
         step = labels.join(neighbour_min, "node", "left").select(
             "node", F.least("label", F.coalesce("nl", "label")).alias("label")
         )
-        parent = step.select(F.col("node").alias("p"), F.col("label").alias("pl"))
-        jumped = step.join(parent, step["label"] == parent["p"], "left").select(
-            "node", F.least("label", F.coalesce("pl", "label")).alias("label")
-        ).checkpoint(eager=True)
+        jumped = jump_labels(step).checkpoint(eager=True)
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
         labels = jumped
         if changed.limit(1).count() == 0:

@@ -117,9 +117,18 @@ def address_net_token_flows(events: DataFrame, cfg: ProtocolConfig = DEFAULT_CON
 
 
 def transfer_graph_components(events: DataFrame, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Clusters of addresses connected by transfers: smallest member and size per address."""
+    """Clusters of addresses connected by transfers: smallest member and size per address.
+
+    Clusters above a thousandth of all addresses, fewer than 1000, get their
+    size by broadcast, so a giant cluster is not shuffled into one task.
+    """
     t = decode_transfers(events, cfg).where(F.col("from").isNotNull() & F.col("to").isNotNull())
     edges = t.select(F.col("from").alias("src"), F.col("to").alias("dst"))
     labels = connected_components(edges)
-    sizes = labels.groupBy(F.col("component").alias("c")).agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, labels["component"] == sizes["c"]).select("address", "component", "component_size")
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    large = F.col("component_size") * 1000 > labels.count()
+    giants = F.broadcast(sizes.where(large))
+    sized = labels.join(giants, "component").unionByName(
+        labels.join(giants, "component", "left_anti").join(sizes.where(~large), "component")
+    )
+    return sized.select("address", "component", "component_size")

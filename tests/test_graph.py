@@ -5,7 +5,7 @@ from __future__ import annotations
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ledgerflow.operators.graph import connected_components
+from ledgerflow.operators.graph import connected_components, jump_labels
 
 
 def union_find(edges):
@@ -38,3 +38,25 @@ def test_long_chain_converges(spark):
     edges = [(i.to_bytes(2, "big"), (i + 1).to_bytes(2, "big")) for i in range(200)]
     got = connected_components(spark.createDataFrame(edges, "src binary, dst binary")).collect()
     assert {bytes(r.component) for r in got} == {(0).to_bytes(2, "big")} and len(got) == 201
+
+
+def test_label_of_a_giant_component_is_split(spark):
+    settings_ = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings_}
+    try:
+        for k, v in settings_.items():
+            spark.conf.set(k, v)
+        nodes = spark.range(1, 100_000, 1, 8).selectExpr("id as node", "if(id % 10 = 0, id, 7) as label")
+        # As in the rounds of the loop, the labels come out of a grouping by node.
+        jumped = jump_labels(nodes.groupBy("node").agg({"label": "min"}).toDF("node", "label"))
+        assert jumped.where("label = 7").count() == 90_000
+        jumped.collect()
+        assert "skew=true" in jumped._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
