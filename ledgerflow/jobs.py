@@ -2,8 +2,10 @@
 
 Every function here takes a Spark session and the folder holding the input
 tables (``<folder>/<table>.parquet``) and returns the job's result as a
-DataFrame; jobs with storage side effects write under the session's shared
-checkpoint folder.
+DataFrame. Jobs that decode protocol events take the deployment's config as
+``cfg``. Jobs that keep a table take its location as ``table`` and go on with
+what is stored there; without one they start a new table in the session's
+shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.config import DEFAULT_CONFIG
+from ledgerflow.config import DEFAULT_CONFIG, ProtocolConfig
 from ledgerflow.operators import profile
 from ledgerflow.operators.quality import column_tests
 from ledgerflow.plans import activity, approx, chain, eventlog, extracts, incremental, lending, mart, transfers
@@ -27,29 +29,29 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
 
-def position_events(spark: SparkSession, folder: str) -> DataFrame:
-    return lending.position_events(_t(spark, folder, "chain_events"), DEFAULT_CONFIG)
+def position_events(spark: SparkSession, folder: str, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
+    return lending.position_events(_t(spark, folder, "chain_events"), cfg)
 
 
-def accumulator_events(spark: SparkSession, folder: str) -> DataFrame:
-    return lending.accumulator_events(_t(spark, folder, "chain_events"), DEFAULT_CONFIG)
+def accumulator_events(spark: SparkSession, folder: str, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
+    return lending.accumulator_events(_t(spark, folder, "chain_events"), cfg)
 
 
-def leverage_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    return lending.leverage_transactions(_t(spark, folder, "chain_events"), DEFAULT_CONFIG)
+def leverage_transactions(spark: SparkSession, folder: str, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
+    return lending.leverage_transactions(_t(spark, folder, "chain_events"), cfg)
 
 
-def transaction_liquidators(spark: SparkSession, folder: str) -> DataFrame:
-    return lending.transaction_liquidators(_t(spark, folder, "chain_events"), DEFAULT_CONFIG)
+def transaction_liquidators(spark: SparkSession, folder: str, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
+    return lending.transaction_liquidators(_t(spark, folder, "chain_events"), cfg)
 
 
 def latest_token_prices(spark: SparkSession, folder: str) -> DataFrame:
     return lending.latest_token_prices(_t(spark, folder, "token_prices"))
 
 
-def lending_transactions(spark: SparkSession, folder: str) -> DataFrame:
+def lending_transactions(spark: SparkSession, folder: str, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
     return lending.lending_transactions(
-        _t(spark, folder, "chain_events"), _t(spark, folder, "chain_transactions"), DEFAULT_CONFIG
+        _t(spark, folder, "chain_events"), _t(spark, folder, "chain_transactions"), cfg
     )
 
 
@@ -62,47 +64,58 @@ def _balance_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
     )
 
 
-def enriched_lending_log(spark: SparkSession, folder: str) -> DataFrame:
-    return lending.enriched_lending_log(*_balance_inputs(spark, folder), DEFAULT_CONFIG)
+def enriched_lending_log(spark: SparkSession, folder: str, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
+    return lending.enriched_lending_log(*_balance_inputs(spark, folder), cfg)
 
 
-def daily_user_balances(spark: SparkSession, folder: str) -> DataFrame:
+def daily_user_balances(spark: SparkSession, folder: str, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
     """Daily balances, scanning the event log once (the lending slice is stored in the checkpoint folder)."""
     checkpoint_root(spark)
-    return lending.daily_user_balances(*_balance_inputs(spark, folder), DEFAULT_CONFIG, store_slice=True)
+    return lending.daily_user_balances(*_balance_inputs(spark, folder), cfg, store_slice=True)
 
 
-def balances_mart(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the mart into a new table and return the stored rows."""
-    table = work_dir(spark, "balances_mart")
+def balances_mart(
+    spark: SparkSession, folder: str, cfg: ProtocolConfig = DEFAULT_CONFIG, table: str | None = None
+) -> DataFrame:
+    """Build the mart, merge it into ``table`` and return the stored rows."""
+    table = table or work_dir(spark, "balances_mart")
     started = dt.datetime.now(dt.timezone.utc)
-    build_balances_mart(spark, daily_user_balances(spark, folder), table, started)
+    build_balances_mart(spark, daily_user_balances(spark, folder, cfg), table, started)
     return read_partitioned(spark, table, BALANCES_MART)
 
 
-def materialize_daily_balances(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the daily balances in a new folder and return the written row count."""
-    out = work_dir(spark, "daily_user_balances")
-    rows = materialize_result(daily_user_balances(spark, folder), out, partition_col="date")
+def materialize_daily_balances(
+    spark: SparkSession, folder: str, cfg: ProtocolConfig = DEFAULT_CONFIG, table: str | None = None
+) -> DataFrame:
+    """Store the daily balances as ``table``, replacing its rows, and return the written row count."""
+    table = table or work_dir(spark, "daily_user_balances")
+    rows = materialize_result(daily_user_balances(spark, folder, cfg), table, partition_col="date")
     return spark.createDataFrame([(rows,)], "row_count bigint")
 
 
-def mart_column_tests(spark: SparkSession, folder: str) -> DataFrame:
+def mart_column_tests(spark: SparkSession, folder: str, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
     """Declared not-null tests of the staging result and of the mart."""
-    daily = daily_user_balances(spark, folder)
+    daily = daily_user_balances(spark, folder, cfg)
     mart_rows = mart.balances_mart(daily, dt.datetime(1970, 1, 1))
     return column_tests(spark, "staging", daily, ["date", "user", "asset"]).unionByName(
         column_tests(spark, "mart", mart_rows, list(mart.MART_NOT_NULL))
     )
 
 
-def incremental_daily_balances(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep daily balances by ingestion-day increments, stopping once part-way and resuming."""
-    out = work_dir(spark, "incremental_daily_balances")
-    events, transactions, prices, pools = _balance_inputs(spark, folder)
-    incremental.refresh_daily_balances(spark, events, transactions, prices, pools, out, DEFAULT_CONFIG, until=dt.date(2024, 7, 25))
-    incremental.refresh_daily_balances(spark, events, transactions, prices, pools, out, DEFAULT_CONFIG)
-    return incremental.read_daily_balances(spark, out)
+def incremental_daily_balances(
+    spark: SparkSession,
+    folder: str,
+    cfg: ProtocolConfig = DEFAULT_CONFIG,
+    table: str | None = None,
+    until: dt.date | None = None,
+) -> DataFrame:
+    """Bring the daily balances in ``table`` up to date, one ingestion day at a time, and return them.
+
+    Days that an earlier run has committed are not repeated; ``until`` is the last day to process.
+    """
+    table = table or work_dir(spark, "incremental_daily_balances")
+    incremental.refresh_daily_balances(spark, *_balance_inputs(spark, folder), table, cfg, until=until)
+    return incremental.read_daily_balances(spark, table)
 
 
 # Event-log quality -------------------------------------------------------------
@@ -148,20 +161,20 @@ def payload_overflow_report(spark: SparkSession, folder: str) -> DataFrame:
     return eventlog.payload_overflow_report(_events(spark, folder))
 
 
-def short_payload_report(spark: SparkSession, folder: str) -> DataFrame:
-    return eventlog.short_payload_report(_events(spark, folder), DEFAULT_CONFIG)
+def short_payload_report(spark: SparkSession, folder: str, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
+    return eventlog.short_payload_report(_events(spark, folder), cfg)
 
 
-def foreign_selector_events(spark: SparkSession, folder: str) -> DataFrame:
-    return eventlog.foreign_selector_events(_events(spark, folder), _t(spark, folder, "protocol_contracts"), DEFAULT_CONFIG)
+def foreign_selector_events(spark: SparkSession, folder: str, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
+    return eventlog.foreign_selector_events(_events(spark, folder), _t(spark, folder, "protocol_contracts"), cfg)
 
 
-def pool_reference_check(spark: SparkSession, folder: str) -> DataFrame:
-    return eventlog.pool_reference_check(_events(spark, folder), _t(spark, folder, "pools"), DEFAULT_CONFIG)
+def pool_reference_check(spark: SparkSession, folder: str, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
+    return eventlog.pool_reference_check(_events(spark, folder), _t(spark, folder, "pools"), cfg)
 
 
-def missing_transaction_report(spark: SparkSession, folder: str) -> DataFrame:
-    return eventlog.missing_transaction_report(_events(spark, folder), _txs(spark, folder), DEFAULT_CONFIG)
+def missing_transaction_report(spark: SparkSession, folder: str, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
+    return eventlog.missing_transaction_report(_events(spark, folder), _txs(spark, folder), cfg)
 
 
 def input_uniqueness_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,90 +216,90 @@ def transaction_event_consistency(spark: SparkSession, folder: str) -> DataFrame
     return chain.transaction_event_consistency(_events(spark, folder), _txs(spark, folder))
 
 
-def sender_activity(spark: SparkSession, folder: str) -> DataFrame:
-    return chain.sender_activity(_txs(spark, folder), _events(spark, folder), DEFAULT_CONFIG)
+def sender_activity(spark: SparkSession, folder: str, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
+    return chain.sender_activity(_txs(spark, folder), _events(spark, folder), cfg)
 
 
 # Lending activity --------------------------------------------------------------
 
-def pool_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.pool_daily_activity(_events(spark, folder), _t(spark, folder, "pools"), DEFAULT_CONFIG)
+def pool_daily_activity(spark: SparkSession, folder: str, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
+    return activity.pool_daily_activity(_events(spark, folder), _t(spark, folder, "pools"), cfg)
 
 
-def asset_daily_flows(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.asset_daily_flows(_events(spark, folder), _t(spark, folder, "tokens"), DEFAULT_CONFIG)
+def asset_daily_flows(spark: SparkSession, folder: str, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
+    return activity.asset_daily_flows(_events(spark, folder), _t(spark, folder, "tokens"), cfg)
 
 
-def user_running_positions(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.user_running_positions(_events(spark, folder), DEFAULT_CONFIG)
+def user_running_positions(spark: SparkSession, folder: str, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
+    return activity.user_running_positions(_events(spark, folder), cfg)
 
 
-def protocol_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
+def protocol_daily_totals(spark: SparkSession, folder: str, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
     return activity.protocol_daily_totals(
-        _events(spark, folder), _t(spark, folder, "tokens"), _t(spark, folder, "token_prices"), DEFAULT_CONFIG
+        _events(spark, folder), _t(spark, folder, "tokens"), _t(spark, folder, "token_prices"), cfg
     )
 
 
-def liquidation_events(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.liquidation_events(_events(spark, folder), _t(spark, folder, "pools"), DEFAULT_CONFIG)
+def liquidation_events(spark: SparkSession, folder: str, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
+    return activity.liquidation_events(_events(spark, folder), _t(spark, folder, "pools"), cfg)
 
 
-def liquidation_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.liquidation_daily_summary(_events(spark, folder), DEFAULT_CONFIG)
+def liquidation_daily_summary(spark: SparkSession, folder: str, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
+    return activity.liquidation_daily_summary(_events(spark, folder), cfg)
 
 
-def top_liquidators(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.top_liquidators(_events(spark, folder), DEFAULT_CONFIG)
+def top_liquidators(spark: SparkSession, folder: str, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
+    return activity.top_liquidators(_events(spark, folder), cfg)
 
 
-def bad_debt_by_pool(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.bad_debt_by_pool(_events(spark, folder), _t(spark, folder, "pools"), DEFAULT_CONFIG)
+def bad_debt_by_pool(spark: SparkSession, folder: str, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
+    return activity.bad_debt_by_pool(_events(spark, folder), _t(spark, folder, "pools"), cfg)
 
 
-def leverage_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.leverage_daily_activity(_events(spark, folder), DEFAULT_CONFIG)
+def leverage_daily_activity(spark: SparkSession, folder: str, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
+    return activity.leverage_daily_activity(_events(spark, folder), cfg)
 
 
-def accumulator_daily_close(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.accumulator_daily_close(_events(spark, folder), DEFAULT_CONFIG)
+def accumulator_daily_close(spark: SparkSession, folder: str, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
+    return activity.accumulator_daily_close(_events(spark, folder), cfg)
 
 
-def implied_interest_rates(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.implied_interest_rates(_events(spark, folder), DEFAULT_CONFIG)
+def implied_interest_rates(spark: SparkSession, folder: str, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
+    return activity.implied_interest_rates(_events(spark, folder), cfg)
 
 
-def accumulator_match_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.accumulator_match_counts(_events(spark, folder), DEFAULT_CONFIG)
+def accumulator_match_counts(spark: SparkSession, folder: str, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
+    return activity.accumulator_match_counts(_events(spark, folder), cfg)
 
 
-def daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.daily_active_users(_events(spark, folder), DEFAULT_CONFIG)
+def daily_active_users(spark: SparkSession, folder: str, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
+    return activity.daily_active_users(_events(spark, folder), cfg)
 
 
-def new_users_daily(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.new_users_daily(_events(spark, folder), DEFAULT_CONFIG)
+def new_users_daily(spark: SparkSession, folder: str, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
+    return activity.new_users_daily(_events(spark, folder), cfg)
 
 
-def user_retention_weekly(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.user_retention_weekly(_events(spark, folder), DEFAULT_CONFIG)
+def user_retention_weekly(spark: SparkSession, folder: str, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
+    return activity.user_retention_weekly(_events(spark, folder), cfg)
 
 
-def unpriced_token_report(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.unpriced_token_report(_events(spark, folder), _t(spark, folder, "token_prices"), DEFAULT_CONFIG)
+def unpriced_token_report(spark: SparkSession, folder: str, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
+    return activity.unpriced_token_report(_events(spark, folder), _t(spark, folder, "token_prices"), cfg)
 
 
 # Transfers ---------------------------------------------------------------------
 
-def transfer_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
-    return transfers.transfer_daily_volume(_events(spark, folder), _t(spark, folder, "tokens"), DEFAULT_CONFIG)
+def transfer_daily_volume(spark: SparkSession, folder: str, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
+    return transfers.transfer_daily_volume(_events(spark, folder), _t(spark, folder, "tokens"), cfg)
 
 
-def address_net_token_flows(spark: SparkSession, folder: str) -> DataFrame:
-    return transfers.address_net_token_flows(_events(spark, folder), DEFAULT_CONFIG)
+def address_net_token_flows(spark: SparkSession, folder: str, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
+    return transfers.address_net_token_flows(_events(spark, folder), cfg)
 
 
-def transfer_graph_components(spark: SparkSession, folder: str) -> DataFrame:
-    return transfers.transfer_graph_components(_events(spark, folder), DEFAULT_CONFIG)
+def transfer_graph_components(spark: SparkSession, folder: str, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
+    return transfers.transfer_graph_components(_events(spark, folder), cfg)
 
 
 # Extracts ----------------------------------------------------------------------
@@ -322,12 +335,12 @@ def extract_column_tests(spark: SparkSession, folder: str) -> DataFrame:
 
 # Approximate aggregates ---------------------------------------------------------
 
-def approx_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_daily_active_users(_events(spark, folder), DEFAULT_CONFIG)
+def approx_daily_active_users(spark: SparkSession, folder: str, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
+    return approx.approx_daily_active_users(_events(spark, folder), cfg)
 
 
-def approx_deposit_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_deposit_quantiles(_events(spark, folder), _t(spark, folder, "tokens"), DEFAULT_CONFIG)
+def approx_deposit_quantiles(spark: SparkSession, folder: str, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
+    return approx.approx_deposit_quantiles(_events(spark, folder), _t(spark, folder, "tokens"), cfg)
 
 
 def approx_top_contracts(spark: SparkSession, folder: str) -> DataFrame:
@@ -340,25 +353,25 @@ def approx_distinct_senders(spark: SparkSession, folder: str) -> DataFrame:
 
 # Previews and profiles ----------------------------------------------------------
 
-def query_preview(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.preview(daily_user_balances(spark, folder), 20, DAILY_USER_BALANCES_KEY)
+def query_preview(spark: SparkSession, folder: str, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
+    return profile.preview(daily_user_balances(spark, folder, cfg), 20, DAILY_USER_BALANCES_KEY)
 
 
-def describe_numeric_columns(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.describe_numeric(daily_user_balances(spark, folder))
+def describe_numeric_columns(spark: SparkSession, folder: str, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
+    return profile.describe_numeric(daily_user_balances(spark, folder, cfg))
 
 
-def profile_columns(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.profile_columns(daily_user_balances(spark, folder))
+def profile_columns(spark: SparkSession, folder: str, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
+    return profile.profile_columns(daily_user_balances(spark, folder, cfg))
 
 
 # Risk --------------------------------------------------------------------------
 
-def liquidation_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+def liquidation_risk_model(spark: SparkSession, folder: str, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
     from ledgerflow.plans import risk
 
-    return risk.liquidation_risk_model(_events(spark, folder), _txs(spark, folder), _t(spark, folder, "token_prices"), DEFAULT_CONFIG)
+    return risk.liquidation_risk_model(_events(spark, folder), _txs(spark, folder), _t(spark, folder, "token_prices"), cfg)
 
 
-def pool_utilisation_daily(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.pool_utilisation_daily(_events(spark, folder), DEFAULT_CONFIG)
+def pool_utilisation_daily(spark: SparkSession, folder: str, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
+    return activity.pool_utilisation_daily(_events(spark, folder), cfg)
