@@ -55,17 +55,39 @@ def from_planes(planes: list[bytes], n_ids: int) -> np.ndarray:
     return np.ascontiguousarray(data).view("<u4").ravel()[:n_ids]
 
 
+def byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in a byte-level vocabulary.
+
+    Visible Latin-1 characters stand for themselves; the other bytes take the
+    letters from U+0100 on, in order.
+    """
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = (b for b in range(256) if b not in visible)
+    return {b: chr(b) for b in visible} | {b: chr(0x100 + n) for n, b in enumerate(others)}
+
+
 @lru_cache(maxsize=2)
 def _coder(tokenizer_json: str) -> tuple[ChunkEncoder, Callable[[str], bytes], list[str]]:
-    """The encoder of a Python worker by words, the one for whole texts, and the strings that stand for special tokens."""
-    from tokenizers import Tokenizer
+    """The encoder of a Python worker by words, the one for whole texts, and the strings that stand for special tokens.
+
+    Words go straight to the tokenizer's model, which takes half the time of a
+    full call, so the file must describe plain byte-level BPE.
+    """
+    from tokenizers import Tokenizer, pre_tokenizers
 
     tokenizer = Tokenizer.from_file(tokenizer_json)
+    steps = tokenizer.pre_tokenizer
+    if tokenizer.normalizer or not isinstance(steps, pre_tokenizers.ByteLevel) or steps.add_prefix_space or not steps.use_regex:
+        raise ValueError(f"{tokenizer_json} is not a plain byte-level tokenizer")
+    letters, tokens = byte_letters(), tokenizer.model.tokenize
 
     def encode(text: str) -> bytes:
         return np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
-    words = lru_cache(maxsize=MEMORY)(encode)
+    @lru_cache(maxsize=MEMORY)
+    def words(word: str) -> bytes:
+        return np.array([t.id for t in tokens(word.encode().decode("latin-1").translate(letters))], dtype="<u4").tobytes()
+
     split = regex.compile(PATTERN).findall
     coder = ChunkEncoder(lambda chunk: b"".join(map(words, split(chunk))))
     return coder, encode, [t.content for t in tokenizer.get_added_tokens_decoder().values()]
