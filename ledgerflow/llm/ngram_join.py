@@ -1,22 +1,20 @@
 """Similarity join of documents on the Jaccard index of their word n-grams.
 
-The join is exact and finds the groups of documents connected by links.
+The join is exact: it counts the links of every document and finds the groups
+of documents connected by links.
 
 1. *Tiles.* Set sizes are split into bands. Two sets of a band that are similar
    enough differ in at most ``k`` n-grams, so if the hash range is cut into
    more than ``k`` slices, some slice holds the same n-grams in both. Each set
    enters one tile per slice, named after the slice's content, and similar sets
    always meet in a tile.
-2. *Bounds.* Sets that share a tile are compared by hashed bitmaps: each bit
-   set on one side only stands for an n-gram that the other side lacks, which
-   bounds the overlap from above.
-3. *Exact check.* Pairs that pass are checked by intersecting their sorted
-   n-gram arrays.
-
-In every tile all sets first meet only the tile's smallest one, its leader. That
-connects groups of copies in linear time. Tiles with one leader then form a
-neighbourhood, and only its sets that are not yet connected are compared with
-each other, in blocks of bounded size.
+2. *Neighbourhoods.* The sets that share a tile with its smallest set, its
+   leader, form a neighbourhood, so two sets of a tile always are in one.
+3. *Exact check.* All pairs of a neighbourhood are compared by their n-grams, in
+   blocks of bounded size. A pair that is in several neighbourhoods is compared
+   in the one with the smallest leader.
+
+Equal sets are compared once and count as often as they occur.
 """
 
 from __future__ import annotations
@@ -38,8 +36,9 @@ from ledgerflow.operators.graph import connected_components
 #: Text whose tile names are compared in one task, in bytes. Its names take about two to four times that
 #: in a part, and sorting them five times as much again.
 PART_BYTES = 8_000_000
-#: N-grams on one side of a comparison in a tile, about.
+#: N-grams, and sets, on one side of a comparison in a neighbourhood, about.
 CELL_NGRAMS = 1_000_000
+CELL_SETS = 2_000
 
 
 def ngram_sets(block: WordBlock, width: int) -> Iterator[np.ndarray]:
@@ -191,29 +190,6 @@ def _shared_tiles(table: pa.Table) -> pa.Table:
     return pa.table({"tile": np.repeat(names, sizes)[chosen], "member": members[chosen]})
 
 
-def _marks(ngrams: np.ndarray, bits: int) -> np.ndarray:
-    """A bitmap with the bit of each n-gram's hash set."""
-    marks = np.zeros(bits, dtype=bool)
-    marks[ngrams & np.uint64(bits - 1)] = True
-    return np.packbits(marks).view(np.uint64)
-
-
-def _bitmap(ngrams: np.ndarray) -> bytes:
-    """The bitmap of a set, of 256 to 65536 bits by its size."""
-    return _marks(ngrams, min(65536, max(256, 1 << (4 * len(ngrams) - 1).bit_length()))).tobytes()
-
-
-def _folded(bitmap: np.ndarray, length: int) -> np.ndarray:
-    return np.bitwise_or.reduce(bitmap.reshape(-1, length), axis=0)
-
-
-def overlap_bounds(sizes: np.ndarray, maps: np.ndarray, size: int, one: np.ndarray) -> np.ndarray:
-    """Most n-grams that a set can share with each of some others, from their bitmaps."""
-    here = np.bitwise_count(one & ~maps).sum(axis=1, dtype=np.int64)
-    there = np.bitwise_count(maps & ~one).sum(axis=1, dtype=np.int64)
-    return np.minimum(size - here, sizes - there)
-
-
 def similar(shared: np.ndarray | int, sizes: np.ndarray | int, size: int, percent: int) -> np.ndarray | bool:
     """Whether sets with ``shared`` common n-grams are similar enough."""
     return 100 * shared >= percent * (sizes + size - shared)
@@ -228,103 +204,66 @@ def _contents(width: int) -> Callable:
                     [
                         pa.array([set_digest(s) for s in sets], pa.int64()),
                         pa.array([len(s) for s in sets], pa.int64()),
-                        pa.array([_bitmap(s) for s in sets], pa.binary()),
                         pa.array([s.tobytes() for s in sets], pa.binary()),
                     ],
-                    names=["member", "size", "bitmap", "ngrams"],
+                    names=["member", "size", "ngrams"],
                 )
 
     return run
 
 
-def _check(percent: int) -> Callable:
-    """Keep the pairs whose sorted n-gram arrays overlap enough."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            left, right = batch.column("a_ngrams"), batch.column("b_ngrams")
-            good = []
-            for x, y in zip(left, right, strict=True):
-                a, b = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                good.append(bool(similar(overlaps([a], b)[0], len(a), len(b), percent)))
-            yield batch.select(["src", "dst"]).filter(pa.array(good, pa.bool_()))
-
-    return run
+class Overlaps:
+    """Counts the values that sets share. Values of one set only are left out at the start."""
 
+    def __init__(self, sets: list[np.ndarray]) -> None:
+        _, ids, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        common = counts[ids] > 1
+        ends = np.cumsum([len(s) for s in sets])
+        self.sets = [x[c] for x, c in zip(np.split(ids, ends[:-1]), np.split(common, ends[:-1]), strict=True)]
+        self.sizes = np.array([len(s) for s in self.sets])
+        self.marked = np.zeros(len(counts), dtype=bool)
 
-def _bound(percent: int) -> Callable:
-    """Drop the pairs that their bitmaps rule out."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            good = []
-            for m, x, n, y in zip(*(batch.column(c).to_pylist() for c in ("a_size", "a_bitmap", "b_size", "b_bitmap")), strict=True):
-                a, b = np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)
-                length = min(len(a), len(b))
-                most = overlap_bounds(np.array([m]), _folded(a, length)[None], n, _folded(b, length))
-                good.append(bool(similar(most, m, n, percent)[0]))
-            yield batch.select(["src", "dst"]).filter(pa.array(good, pa.bool_()))
-
-    return run
-
-
-def _with_sides(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
-    for side, key in (("a", "src"), ("b", "dst")):
-        pairs = pairs.join(sets.select(F.col("member").alias(key), *[F.col(c).alias(f"{side}_{c}") for c in columns]), key)
-    return pairs
-
-
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``src``, ``dst`` of sets that are similar enough."""
-    return _with_sides(pairs, sets, "ngrams").mapInArrow(_check(percent), "src long, dst long")
+    def shared(self, others: np.ndarray, one: int) -> np.ndarray:
+        """How many values each of the sets ``others`` shares with the set ``one``."""
+        if not len(others) or not self.sizes[one]:
+            return np.zeros(len(others), dtype=np.int64)
+        self.marked[self.sets[one]] = True
+        found = np.cumsum(self.marked[np.concatenate([self.sets[j] for j in others])])
+        self.marked[self.sets[one]] = False
+        return np.diff(np.r_[0, found][np.r_[0, np.cumsum(self.sizes[others])]])
 
 
 @dataclass(frozen=True)
 class Cell:
-    """Sets of a neighbourhood that meet in one task: those on the ``right`` meet those on the ``left``.
+    """Sets of a neighbourhood that meet in one task: those of two blocks meet across, those of a single block each other.
 
-    ``groups`` tells which sets are known to be connected. Sets outside the
-    neighbourhood's largest group are ``loose``; only they are on the right.
+    ``copies`` tells how many documents have a set, ``earlier`` the smaller
+    leaders in whose neighbourhoods it is too.
     """
 
-    left: np.ndarray
-    right: np.ndarray
-    loose: np.ndarray
-    members: np.ndarray
-    groups: np.ndarray
+    blocks: np.ndarray
+    copies: np.ndarray
+    earlier: list[np.ndarray]
     ngrams: list[np.ndarray]
 
-    def links(self, percent: int) -> Iterator[tuple[int, int]]:
-        """Similar pairs that connect groups; no pair is checked once its groups are connected."""
-        left = np.flatnonzero(self.left)
-        if not len(left):
-            return
-        _, group = np.unique(self.groups, return_inverse=True)
+    def links(self, percent: int) -> tuple[np.ndarray, np.ndarray]:
+        """Per set the number of similar documents met here, and a set that these links connect it with, the same for a whole group."""
         sizes = np.array([len(s) for s in self.ngrams])
-        bits = 1 << max(8, int(8 * sizes.max() - 1).bit_length())
-        maps = np.stack([_marks(self.ngrams[i], bits) for i in left])
-        for i in np.flatnonzero(self.right):
-            one = self.ngrams[i]
-            # Two loose sets meet on both sides; the smaller one's turn settles it.
-            open_ = (group[left] != group[i]) & ~(self.loose[left] & (self.members[left] < self.members[i]))
-            near = np.flatnonzero(open_)
-            near = near[similar(overlap_bounds(sizes[left[near]], maps[near], len(one), _marks(one, bits)), sizes[left[near]], len(one), percent)]
-            if not len(near):
-                continue
-            others = left[near]
-            shared = overlaps([self.ngrams[j] for j in others], one)
-            for j in others[similar(shared, sizes[others], len(one), percent)]:
-                if group[i] != group[j]:
-                    group[group == group[j]] = group[i]
-                    yield min(self.members[i], self.members[j]), max(self.members[i], self.members[j])
-
-
-def overlaps(sets: list[np.ndarray], one: np.ndarray) -> np.ndarray:
-    """How many values each of some sorted arrays shares with the sorted array ``one``."""
-    values = np.concatenate(sets)
-    found = one[np.minimum(np.searchsorted(one, values), len(one) - 1)] == values
-    starts = np.cumsum([0, *(len(s) for s in sets[:-1])])
-    return np.add.reduceat(found, starts, dtype=np.int64)
+        ngrams, leaders = Overlaps(self.ngrams), Overlaps(self.earlier)
+        across = self.blocks.min() != self.blocks.max()
+        counts, group = np.zeros(len(sizes), dtype=np.int64), np.arange(len(sizes))
+        for i in range(1, len(sizes)):
+            near = np.flatnonzero(self.blocks[:i] != self.blocks[i]) if across else np.arange(i)
+            near = near[similar(np.minimum(sizes[near], sizes[i]), sizes[near], sizes[i], percent)]
+            near = near[leaders.shared(near, i) == 0]
+            near = near[similar(ngrams.shared(near, i), sizes[near], sizes[i], percent)]
+            if len(near):
+                counts[i] += self.copies[near].sum()
+                counts[near] += self.copies[i]
+                joined = np.unique(group[np.r_[near, i]])
+                if len(joined) > 1:
+                    group[np.isin(group, joined)] = joined[0]
+        return counts, group
 
 
 _CELL = ("leader", "left_block", "right_block")
@@ -339,72 +278,63 @@ def _compare_cells(percent: int) -> Callable:
                 for i in range(0, len(batch), 256):
                     part = batch.slice(i, 256)
                     cells = zip(*(part.column(c).to_pylist() for c in _CELL), strict=True)
-                    yield from zip(cells, *(part.column(c).to_pylist() for c in ("left", "right", "loose", "member", "component", "ngrams")), strict=True)
+                    yield from zip(cells, *(part.column(c).to_pylist() for c in ("block", "member", "copies", "earlier", "ngrams")), strict=True)
 
         for _, cell in groupby(rows(), key=lambda r: r[0]):
-            _, left, right, loose, members, groups, ngrams = zip(*cell, strict=True)
+            _, blocks, members, copies, earlier, ngrams = zip(*cell, strict=True)
             sets = [np.frombuffer(x, np.uint64) for x in ngrams]
-            found = list(Cell(*map(np.array, (left, right, loose, members, groups)), sets).links(percent))
-            if found:
-                both = np.array(found, dtype=np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], names=["src", "dst"])
+            counts, group = Cell(np.array(blocks), np.array(copies), [np.array(x, np.int64) for x in earlier], sets).links(percent)
+            linked, names = np.flatnonzero(counts), np.array(members, dtype=np.int64)
+            if len(linked):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(names[linked]), pa.array(names[group[linked]]), pa.array(counts[linked])], names=["src", "dst", "links"]
+                )
 
     return run
 
 
-def _loose_links(stars: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links inside neighbourhoods whose members are not all connected yet.
+def _links(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The links of the sets that share tiles.
 
-    A neighbourhood are the sets that share a tile with its leader, the smallest
-    set there; so two sets of a tile always are in one. Members outside its
-    largest component meet all members. Both sides are dealt into blocks by
-    hash, so every cell stays small.
+    Returns rows ``src``, ``dst``, ``links``: ``links`` documents are similar to
+    the set ``src``, which they connect with the set ``dst``. A set can have
+    several rows, whose links add up. Both sides of a neighbourhood are dealt
+    into blocks by hash, so every cell stays small.
     """
-    marked = stored(
-        stars.select(F.col("src").alias("leader"), F.col("dst").alias("member"))
-        .join(labels.select(F.col("address").alias("member"), "component"), "member", "left")
-        .withColumn("component", F.coalesce("component", "member"))
-        .join(sets.select("member", "size"), "member"),
-        "ngram-neighbourhoods",
+    leaders = tiles.groupBy("tile").agg(F.min("member").alias("leader"))
+    led = (
+        tiles.join(leaders, "tile").groupBy("member").agg(F.array_sort(F.collect_set("leader")).alias("leaders"))
+        .join(sets.select("member", "size"), "member")
     )
-    counts = marked.groupBy("leader", "component").agg(F.count(F.lit(1)).alias("count"), F.sum("size").alias("ngrams"))
-    blocks = lambda ngrams: F.ceil(ngrams / CELL_NGRAMS).cast("int")
-    split = (
-        counts.groupBy("leader")
-        .agg(F.count(F.lit(1)).alias("parts"), F.sum("ngrams").alias("all"), F.max(F.struct("count", "component", "ngrams")).alias("main"))
-        .where("parts > 1")
-        .select(
-            "leader", F.col("main.component").alias("main"),
-            blocks(F.col("all")).alias("lefts"), blocks(F.col("all") - F.col("main.ngrams")).alias("rights"),
-        )
-    )
-    spread = F.xxhash64("member")
-    rows = marked.join(split, "leader").select(
-        "leader", "member", "component", "lefts", "rights", (F.col("component") != F.col("main")).alias("loose"),
-        F.pmod(spread, "lefts").cast("int").alias("l"), F.pmod(spread, "rights").cast("int").alias("r"),
+    near = stored(
+        led.select("member", "size", "leaders", F.posexplode("leaders").alias("at", "leader"))
+        .select("member", "size", "leader", F.slice("leaders", F.lit(1), F.col("at")).alias("earlier")),
+        "ngram-neighbourhoods",
     )
-    place = lambda left, right: F.struct(
-        left.alias("left_block"), right.alias("right_block"),
-        (left == F.col("l")).alias("left"), (F.col("loose") & (right == F.col("r"))).alias("right"),
+    parts = F.greatest(F.ceil(F.sum("size") / CELL_NGRAMS), F.ceil(F.count(F.lit(1)) / CELL_SETS)).cast("int")
+    split = near.groupBy("leader").agg(parts.alias("parts"))
+    block = F.pmod(F.xxhash64("member"), "parts").cast("int")
+    others = F.transform(
+        F.sequence(F.lit(0), F.col("parts") - 1),
+        lambda other: F.struct(F.least("block", other).alias("left_block"), F.greatest("block", other).alias("right_block")),
     )
-    on_left = F.transform(F.sequence(F.lit(0), F.col("rights") - 1), lambda right: place(F.col("l"), right))
-    on_right = F.transform(F.sequence(F.lit(0), F.col("lefts") - 1), lambda left: place(left, F.col("r")))
-    places = F.when(F.col("loose"), F.array_union(on_left, on_right)).otherwise(on_left)
     return (
-        rows.select("leader", "member", "component", "loose", F.inline(places))
-        .join(sets.select("member", "ngrams"), "member")
+        near.join(split, "leader").withColumn("block", block)
+        .select("leader", "member", "earlier", "block", F.inline(others))
+        .join(sets.select("member", "copies", "ngrams"), "member")
         .repartition(*_CELL).sortWithinPartitions(*_CELL)
-        .mapInArrow(_compare_cells(percent), "src long, dst long").distinct()
+        .mapInArrow(_compare_cells(percent), "src long, dst long, links long")
     )
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Groups of documents connected by links of at least ``percent`` Jaccard similarity.
+    """Links of at least ``percent`` Jaccard similarity between documents, and the groups that they connect.
 
     ``docs`` has ``doc_id``, ``text`` and ``_row``, which only equal rows may share. A document's set
     are its distinct ``width``-word n-grams with A-Z in lower case; a shorter
     text counts as one n-gram, and a null or blank text has none and no links.
-    Returns ``doc_id``, ``_row``, ``n_shingles``, ``component_id`` (the smallest
+    Returns ``doc_id``, ``_row``, ``n_shingles``, ``n_links`` (how many other
+    documents are similar to this one), ``component_id`` (the smallest
     ``doc_id`` of the group) and ``_keep_row`` (the row of that document).
     """
     texts = docs.select("doc_id", "_row", "text").where(F.col("text").isNotNull())
@@ -424,34 +354,34 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     )
     filled = rows.where(F.col("member").isNotNull())
     first = F.min(F.struct(F.col("doc_id").isNull().alias("n"), "doc_id", "_row")).alias("first")
-    classes = stored(filled.groupBy("member").agg(first).select("member", "first.*"), "ngram-classes")
-    involved = classes.join(tiles.select("member").distinct(), "member", "left_semi").select("_row")
+    classes = stored(
+        filled.groupBy("member").agg(first, F.count(F.lit(1)).alias("copies")).select("member", "copies", "first.*"), "ngram-classes"
+    )
+    involved = classes.join(tiles.select("member").distinct(), "member", "left_semi")
     sets = stored(
-        texts.join(involved, "_row", "left_semi").select("text")
-        .mapInArrow(_contents(width), "member long, size long, bitmap binary, ngrams binary"),
+        texts.join(involved.select("_row"), "_row", "left_semi").select("text")
+        .mapInArrow(_contents(width), "member long, size long, ngrams binary").dropDuplicates(["member"])
+        .join(involved.select("member", "copies"), "member"),
         "ngram-sets",
     )
-    leaders = tiles.groupBy("tile").agg(F.min("member").alias("src"))
-    stars = stored(
-        tiles.join(leaders, "tile").where("src < member").select("src", F.col("member").alias("dst")).distinct(), "ngram-stars"
-    )
-    bounded = _with_sides(stars, sets, "size", "bitmap").mapInArrow(_bound(percent), "src long, dst long")
-    links = stored(_links(bounded, sets, percent), "ngram-links")
-    labels = connected_components(links)
-    more = stored(_loose_links(stars, labels, sets, percent), "ngram-links")
-    if not more.isEmpty():
-        labels = connected_components(links.unionByName(more))
+    links = stored(_links(tiles, sets, percent), "ngram-links")
     joined = stored(
-        classes.join(labels.withColumnRenamed("address", "member"), "member", "left")
-        .withColumn("component", F.coalesce("component", "member")),
+        classes.join(connected_components(links).withColumnRenamed("address", "member"), "member", "left")
+        .join(links.groupBy(F.col("src").alias("member")).agg(F.sum("links").alias("links")), "member", "left")
+        .withColumns({
+            "component": F.coalesce("component", "member"),
+            "n_links": F.coalesce("links", F.lit(0).cast("long")) + F.col("copies") - 1,
+        }),
         "ngram-components",
     )
     best = joined.groupBy("component").agg(F.min(F.struct("n", "doc_id", "_row")).alias("best"))
     ends = with_lookup(joined, best, "component").select(
-        "member", F.col("best.doc_id").alias("component_id"), F.col("best._row").alias("_keep_row")
+        "member", "n_links", F.col("best.doc_id").alias("component_id"), F.col("best._row").alias("_keep_row")
+    )
+    alone = rows.where(F.col("member").isNull()).withColumns(
+        {"n_links": F.lit(0).cast("long"), "component_id": F.col("doc_id"), "_keep_row": F.col("_row")}
     )
-    alone = rows.where(F.col("member").isNull()).withColumns({"component_id": F.col("doc_id"), "_keep_row": F.col("_row")})
-    columns = ["doc_id", "_row", "n_shingles", "component_id", "_keep_row"]
+    columns = ["doc_id", "_row", "n_shingles", "n_links", "component_id", "_keep_row"]
     return with_lookup(stored(filled, "ngram-filled"), stored(ends, "ngram-ends"), "member").select(*columns).unionByName(alone.select(*columns))
 
 
@@ -463,6 +393,6 @@ def without_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> D
 
 
 def ngram_join_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of similar documents among all ``documents``: 4-word n-grams, 85 percent."""
+    """Similar documents among all ``documents``, counted and grouped: 4-word n-grams, 85 percent."""
     docs = read_corpus(spark, folder, "documents").withColumn("_row", F.xxhash64("doc_id", "text"))
-    return similar_groups(docs, width=4, percent=85).select("doc_id", "n_shingles", "component_id")
+    return similar_groups(docs, width=4, percent=85).select("doc_id", "n_shingles", "n_links", "component_id")

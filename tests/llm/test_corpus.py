@@ -57,18 +57,21 @@ def test_ngram_join_equals_all_pairs(docs, empty):
     from pyspark.sql import functions as F
 
     keyed = lambda d: d.withColumn("_row", F.xxhash64("doc_id", "text"))
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.similar_groups(keyed(docs), 4, 85).collect()}
+    got = {r.doc_id: (r.n_shingles, r.n_links, r.component_id) for r in ngram_join.similar_groups(keyed(docs), 4, 85).collect()}
     sets = {}
     for i, text, *_ in made_texts():
         w = (text or "").split()
         sets[i] = {tuple(w[k : k + 4]) for k in range(max(len(w) - 3, 1))} if w else set()
     root = {i: i for i in sets}
+    links = dict.fromkeys(sets, 0)
     for _ in range(3):
+        links = dict.fromkeys(sets, 0)
         for a in sets:
             for b in sets:
                 if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
                     root[a] = root[b] = min((root[a], root[b]), key=lambda x: (x is None, x))
-    assert got == {i: (len(sets[i]), root[i]) for i in sets}
+                    links[a] += a != b
+    assert got == {i: (len(sets[i]), links[i], root[i]) for i in sets}
     assert ngram_join.similar_groups(keyed(empty)).count() == 0
 
 
@@ -152,20 +155,27 @@ def test_language_quality_and_url_models_learn(spark, empty):
     assert (verdicts[301].host, verdicts[301].path, verdicts[301].rule, verdicts[300].host) == ("a.example.net", "/en/x", "example.net/en/", "")
 
 
-def test_loose_sets_of_a_neighbourhood_are_joined_up():
-    """Groups found by comparing only unconnected sets equal those of all pairs; the sets are random numbers."""
-    draw = np.random.default_rng(4)
-    base = draw.integers(0, 2**63, 60, dtype=np.uint64)
-    sets = [np.unique(np.r_[draw.choice(base, draw.integers(48, 60), replace=False), draw.integers(0, 2**63, 2, dtype=np.uint64)]) for _ in range(80)]
-    close = [[100 * len(np.intersect1d(a, b)) >= 85 * len(np.union1d(a, b)) for b in sets] for a in sets]
-    yes = np.ones(len(sets), dtype=bool)
-    found = list(ngram_join.Cell(yes, yes, yes, np.arange(len(sets)), np.arange(len(sets)), sets).links(85))
-
-    def groups(pairs):
-        root = list(range(len(sets)))
-        for a, b in pairs:
-            root = [root[a] if r == root[b] else r for r in root]
-        return {frozenset(i for i, r in enumerate(root) if r == one) for one in root}
+def test_every_pair_of_a_large_group_is_counted_once(spark, monkeypatch):
+    """Links and groups equal those of all pairs, also when a group is cut into blocks; the words are made up."""
+    from pyspark.sql import functions as F
 
-    assert all(close[a][b] for a, b in found) and 1 < len(groups(found)) < len(sets)
-    assert groups(found) == groups((a, b) for a in range(len(sets)) for b in range(a) if close[a][b])
+    draw = random.Random(4)
+    base = [f"w{i}" for i in range(120)]
+    texts = []
+    for _ in range(70):
+        text = list(base)
+        for at in draw.sample(range(len(base)), draw.randint(0, 4)):
+            text[at] = f"x{draw.randrange(3)}"
+        texts.append(" ".join(text))
+    texts += texts[:5]
+    sets = [{tuple(w[k : k + 4]) for k in range(len(w) - 3)} for w in map(str.split, texts)]
+    close = np.array([[100 * len(a & b) >= 85 * len(a | b) for b in sets] for a in sets])
+    reach = close.copy()
+    for _ in range(7):
+        reach = (reach.astype(int) @ reach.astype(int)) > 0
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("_row", F.xxhash64("doc_id", "text"))
+    for most in (ngram_join.CELL_SETS, 20):
+        monkeypatch.setattr(ngram_join, "CELL_SETS", most)
+        got = {r.doc_id: (r.n_links, r.component_id) for r in ngram_join.similar_groups(docs, 4, 85).collect()}
+        assert got == {i: (close[i].sum() - 1, reach[i].argmax()) for i in range(len(texts))}
+    assert 0 < close.mean() < 1
