@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.tables import numbered, read_corpus
@@ -33,6 +33,8 @@ _STRETCHES = (16, 256)
 #: Most maxima in one table; a large index has fewer and longer stretches.
 _MAXIMA = 4_000_000
 _K1, _B = 1.2, 0.75
+#: Punctuation and symbols at the start or end of a word.
+_EDGE_MARKS = r"(?<!\S)[\p{P}\p{S}]++|(?<![\p{P}\p{S}])[\p{P}\p{S}]++(?!\S)"
 _LEAK = "item_id long, score double, question_overlap double, answer_overlap double"
 
 
@@ -180,6 +182,12 @@ def _hashes(text: str) -> np.ndarray:
     return next(word_blocks(pa.array([text], pa.string()), fold_case=True)).hashes
 
 
+def bare_words(text: Column) -> Column:
+    """A text without the marks at the edges of its words; a word of marks only goes, unless the text has no other."""
+    bare = F.regexp_replace(text, _EDGE_MARKS, "")
+    return F.when(bare.rlike(r"\S"), bare).otherwise(text)
+
+
 def leaked_items(docs: DataFrame, items: DataFrame, *keep: str, least_score: float = LEAST_SCORE, least_overlap: float = LEAST_OVERLAP) -> DataFrame:
     """The test items that occur in documents.
 
@@ -187,10 +195,11 @@ def leaked_items(docs: DataFrame, items: DataFrame, *keep: str, least_score: flo
     and optionally ``answer``. Returns the columns ``keep`` of ``docs`` with
     ``item_id``, ``score``, ``question_overlap`` and ``answer_overlap``, one row
     per document and item found in it. Null texts hold nothing. Words are
-    compared with A-Z in lower case.
+    compared with A-Z in lower case and without marks at their edges, so that
+    ``end.`` and ``(End)`` are the same word.
     """
     answer = F.col("answer") if "answer" in items.columns else F.lit(None).cast("string")
-    items = items.select(F.col("item_id").cast("long").alias("item_id"), "text", answer.alias("answer"))
+    items = items.select(F.col("item_id").cast("long").alias("item_id"), bare_words(F.col("text")).alias("text"), bare_words(answer).alias("answer"))
     groups = max(1, -(-items.count() // INDEX_ITEMS))
     schema = ", ".join([*(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep), _LEAK])
     found = None
@@ -214,7 +223,7 @@ def leaked_items(docs: DataFrame, items: DataFrame, *keep: str, least_score: flo
                     names=[*keep, "item_id", "score", "question_overlap", "answer_overlap"],
                 )
 
-        more = docs.select(*keep, "text").mapInArrow(run, schema)
+        more = docs.select(*keep, bare_words(F.col("text")).alias("text")).mapInArrow(run, schema)
         found = more if found is None else found.unionByName(more)
     return found
 

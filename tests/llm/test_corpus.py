@@ -137,6 +137,15 @@ def test_test_items_are_found_where_they_occur(spark, docs, empty):
     assert decontaminate.leaked_items(empty, items, "doc_id").count() == decontaminate.leaked_items(docs, items.limit(0), "doc_id").count() == 0
 
 
+def test_marks_at_word_edges_do_not_hide_a_test_item(spark):
+    """The item and the texts around it are made up."""
+    short = "Name the bridge that joins both old towns and say when it reached its end."
+    items = spark.createDataFrame([(1, short)], "item_id long, text string")
+    texts = [short, f"Before it {short[:-4]}end.*** after", f"Before it {short[:-4]}other after", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in decontaminate.leaked_items(docs, items, "doc_id").collect()} == {0, 1}
+
+
 def test_language_quality_and_url_models_learn(spark, empty):
     draw = random.Random(2)
     make = lambda letters: " ".join("".join(draw.choices(letters, k=5)) for _ in range(30))
