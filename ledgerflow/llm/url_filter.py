@@ -2,7 +2,7 @@
 
 The trees see lexical features only: lengths, depth, digit ratio, character
 entropy, hyphens, parameter counts, and how often URLs with the same host
-suffix were unwanted among the labelled ones. They are grown in numpy on the
+suffix are unwanted among all labelled ones. They are grown in numpy on the
 logistic loss from a bounded sample of labelled URLs.
 """
 
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.tables import read_corpus
+from ledgerflow.llm.tables import read_corpus, stored
 
 #: Labelled URLs to learn from, at most.
 SAMPLE_ROWS = 20_000
@@ -47,8 +47,8 @@ def matching_rule(host: Column, path: Column, rules: Mapping[str, str]) -> Colum
     return found
 
 
-def lexical_features(hosts: list[str], urls: list[str], suffixes: Mapping[str, float], usual: float) -> np.ndarray:
-    """Lexical features of URLs, shape (urls, features)."""
+def lexical_features(hosts: list[str], urls: list[str], rates: np.ndarray) -> np.ndarray:
+    """Lexical features of URLs with the rates of their host suffixes, shape (urls, features)."""
     rows = []
     for host, url in zip(hosts, urls, strict=True):
         data = np.frombuffer(url.encode(), np.uint8)
@@ -60,9 +60,8 @@ def lexical_features(hosts: list[str], urls: list[str], suffixes: Mapping[str, f
         rows.append((
             n, len(host), len(labels), max(map(len, labels)), host.count("-"), sum(map(str.isdigit, host)),
             path.count("/"), shares[48:58].sum(), -(present * np.log2(present)).sum(), query.count("=") if query else 0, url.count("#"),
-            suffixes.get(labels[-1], usual), suffixes.get(".".join(labels[-2:]), usual), suffixes.get(".".join(labels[-3:]), usual),
         ))
-    return np.array(rows, dtype=float).reshape(len(rows), 14)
+    return np.column_stack([np.array(rows, dtype=float).reshape(len(rows), 11), rates])
 
 
 @dataclass
@@ -106,51 +105,70 @@ def grow(x: np.ndarray, binned: np.ndarray, cuts: list[np.ndarray], slope: np.nd
 
 @dataclass
 class UrlModel:
-    """Boosted trees with the host-suffix statistics they were trained with."""
+    """Boosted trees."""
 
-    suffixes: dict[str, float] = field(default_factory=dict)
-    usual: float = 0.0
     base: float = -10.0
     trees: list[Tree] = field(default_factory=list)
 
-    def unwanted(self, hosts: list[str], urls: list[str]) -> np.ndarray:
+    def unwanted(self, hosts: list[str], urls: list[str], rates: np.ndarray) -> np.ndarray:
         """The chance that each URL is unwanted."""
-        x = lexical_features(hosts, urls, self.suffixes, self.usual)
+        x = lexical_features(hosts, urls, rates)
         total = np.full(len(x), self.base)
         for tree in self.trees:
             total += 0.3 * tree.value[tree.leaf(x)]
         return 1 / (1 + np.exp(-total))
 
 
-def suffix_rates(hosts: list[str], bad: np.ndarray) -> tuple[dict[str, float], float]:
-    """Share of unwanted URLs per host suffix of one to three labels, drawn to the overall share where few are seen."""
-    usual = float(bad.mean())
-    seen: dict[str, list[float]] = {}
-    for host, b in zip(hosts, bad, strict=True):
-        labels = host.split(".")
-        for suffix in {".".join(labels[-n:]) for n in (1, 2, 3)}:
-            count = seen.setdefault(suffix, [0.0, 0.0])
-            count[0] += b
-            count[1] += 1
-    return {s: (b + 5 * usual) / (n + 5) for s, (b, n) in seen.items()}, usual
+def _half() -> Column:
+    return F.pmod(F.xxhash64("url"), F.lit(2))
+
 
+def _suffixes() -> Column:
+    return F.array(*[F.substring_index("host", ".", -n) for n in (1, 2, 3)])
 
-def train(hosts: list[str], urls: list[str], bad: list[bool], rounds: int = 40) -> UrlModel:
-    """Boost trees on labelled URLs. One half of them gives the suffix statistics for the other half."""
+
+@dataclass
+class SuffixCounts:
+    """Labelled and unwanted URLs per host suffix of one to three labels, in each half of the URLs, and those of all hosts."""
+
+    table: DataFrame
+    total: dict[str, int]
+
+    @classmethod
+    def of(cls, labelled: DataFrame) -> SuffixCounts:
+        """Count all rows of ``labelled`` (``host``, ``url``, ``unwanted``)."""
+        counts = {f"{name}{h}": F.count_if((_half() == h) & which) for h in (0, 1) for name, which in (("n", F.lit(True)), ("bad", F.col("unwanted")))}
+        hosts = labelled.groupBy("host").agg(*[c.alias(name) for name, c in counts.items()])
+        sums = [F.sum(name).alias(name) for name in counts]
+        table = stored(hosts.select(F.explode(F.array_distinct(_suffixes())).alias("suffix"), *counts).groupBy("suffix").agg(*sums), "url-suffixes")
+        return cls(table, {name: n or 0 for name, n in hosts.agg(*sums).first().asDict().items()})
+
+    def _rate(self, halves: tuple[int, ...]) -> Column:
+        """Share of unwanted URLs, drawn to the overall share where few are seen."""
+        add = lambda name: sum((F.coalesce(F.col(f"{name}{h}"), F.lit(0)) for h in halves), F.lit(0))
+        usual = sum(self.total[f"bad{h}"] for h in halves) / max(sum(self.total[f"n{h}"] for h in halves), 1)
+        return (add("bad") + 5 * usual) / (add("n") + 5)
+
+    def rates(self, rows: DataFrame) -> DataFrame:
+        """The rates of the suffixes of each ``host`` in ``rows``: ``rates``, and ``rates0`` and ``rates1`` without the URLs of that half."""
+        rate = F.struct("at", self._rate((0, 1)).alias("rates"), self._rate((1,)).alias("rates0"), self._rate((0,)).alias("rates1"))
+        return (
+            rows.select("host").distinct().select("host", F.posexplode(_suffixes()).alias("at", "suffix"))
+            .join(self.table, "suffix", "left")
+            .groupBy("host").agg(F.sort_array(F.collect_list(rate)).alias("all"))
+            .select("host", *[F.col(f"all.{name}").alias(name) for name in ("rates", "rates0", "rates1")])
+        )
+
+
+def train(hosts: list[str], urls: list[str], bad: list[bool], rates: np.ndarray, rounds: int = 40) -> UrlModel:
+    """Boost trees on labelled URLs; ``rates`` must not count the URL's own label."""
     wrong = np.array(bad, dtype=float)
     if not len(wrong) or wrong.min() == wrong.max():
         return UrlModel(base=10.0 if len(wrong) and wrong[0] else -10.0)
-    half = np.arange(len(wrong)) % 2 == 0
-    x = np.empty((len(wrong), 14))
-    for side in (half, ~half):
-        other = np.flatnonzero(~side)
-        rates, usual = suffix_rates([hosts[i] for i in other], wrong[other]) if len(other) else ({}, wrong.mean())
-        mine = np.flatnonzero(side)
-        x[mine] = lexical_features([hosts[i] for i in mine], [urls[i] for i in mine], rates, usual)
-    suffixes, usual = suffix_rates(hosts, wrong)
+    x = lexical_features(hosts, urls, rates)
     cuts = [np.unique(np.quantile(column, np.linspace(0, 1, BINS)[1:-1], method="lower")) for column in x.T]
     binned = np.column_stack([np.searchsorted(edges, column) for edges, column in zip(cuts, x.T, strict=True)])
-    model = UrlModel(suffixes, usual, float(np.log(wrong.mean() / (1 - wrong.mean()))))
+    model = UrlModel(float(np.log(wrong.mean() / (1 - wrong.mean()))))
     total = np.full(len(x), model.base)
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-total))
@@ -160,17 +178,23 @@ def train(hosts: list[str], urls: list[str], bad: list[bool], rounds: int = 40)
     return model
 
 
-def fit(labelled: DataFrame, rows: int = SAMPLE_ROWS) -> UrlModel:
-    """Learn from at most ``rows`` URLs with a boolean ``unwanted``, drawn by hash."""
+def fit(labelled: DataFrame, rows: int = SAMPLE_ROWS) -> tuple[UrlModel, SuffixCounts]:
+    """Count the host suffixes of all URLs with a boolean ``unwanted``, and grow trees on at most ``rows`` different ones, drawn by hash.
+
+    One half of the URLs gives the suffix rates for the other half's examples.
+    """
     host, _ = url_parts(F.col("url"))
-    found = (
-        labelled.where(F.col("url").isNotNull() & F.col("unwanted").isNotNull())
-        .select(host.alias("host"), "url", "unwanted").orderBy(F.xxhash64("url"), "url").limit(rows).collect()
-    )
-    return train([r["host"] for r in found], [r["url"] for r in found], [r["unwanted"] for r in found])
+    known = labelled.where(F.col("url").isNotNull() & F.col("unwanted").isNotNull()).select(host.alias("host"), "url", "unwanted")
+    counts = SuffixCounts.of(known)
+    sample = stored(known.distinct().orderBy(F.xxhash64("url"), "url", "unwanted").limit(rows), "url-sample")
+    rates = F.when(_half() == 0, F.col("rates0")).otherwise(F.col("rates1"))
+    found = sample.join(counts.rates(sample), "host").select("host", "url", "unwanted", rates.alias("rates")).collect()
+    found.sort(key=lambda r: (r["url"], r["unwanted"]))
+    seen = np.array([r["rates"] for r in found], dtype=float).reshape(-1, 3)
+    return train([r["host"] for r in found], [r["url"] for r in found], [r["unwanted"] for r in found], seen), counts
 
 
-def judged(pages: DataFrame, model: UrlModel, rules: Mapping[str, str]) -> DataFrame:
+def judged(pages: DataFrame, fitted: tuple[UrlModel, SuffixCounts], rules: Mapping[str, str]) -> DataFrame:
     """Judge every row of ``pages`` (``page_id``, ``url``).
 
     Returns ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` (``allow`` or
@@ -179,9 +203,12 @@ def judged(pages: DataFrame, model: UrlModel, rules: Mapping[str, str]) -> DataF
     as empty hosts.
     """
 
+    model, counts = fitted
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chance = model.unwanted(batch.column("host").to_pylist(), [u or "" for u in batch.column("url").to_pylist()])
+            rates = batch.column("rates").flatten().to_numpy(zero_copy_only=False).reshape(-1, 3)
+            chance = model.unwanted(batch.column("host").to_pylist(), [u or "" for u in batch.column("url").to_pylist()], rates)
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in ("page_id", "host", "path", "rule")), pa.array(chance)], names=["page_id", "host", "path", "rule", "unwanted"]
             )
@@ -189,7 +216,8 @@ def judged(pages: DataFrame, model: UrlModel, rules: Mapping[str, str]) -> DataF
     host, path = url_parts(F.col("url"))
     parts = pages.select("page_id", "url", host.alias("host"), path.alias("path")).withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     kind = pages.schema["page_id"].dataType.simpleString()
-    found = parts.mapInArrow(run, f"page_id {kind}, host string, path string, rule string, unwanted double")
+    rated = parts.join(counts.rates(parts).select("host", "rates"), "host")
+    found = rated.mapInArrow(run, f"page_id {kind}, host string, path string, rule string, unwanted double")
     verdict = F.when(F.col("unwanted") >= 0.5, "block").otherwise("allow")
     for rule, decision in rules.items():
         verdict = F.when(F.col("rule") == rule, decision).otherwise(verdict)

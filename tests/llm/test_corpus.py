@@ -164,6 +164,17 @@ def test_language_quality_and_url_models_learn(spark, empty):
     assert (verdicts[301].host, verdicts[301].path, verdicts[301].rule, verdicts[300].host) == ("a.example.net", "/en/x", "example.net/en/", "")
 
 
+def test_host_suffixes_are_counted_over_all_urls(spark):
+    """The trees may see few URLs, the rates of host suffixes come from all of them; the hosts are made up."""
+    rows = [(f"https://a{i}.{'bad' if i % 4 == 0 else 'good'}.example/{i % 50}", i % 4 == 0) for i in range(400)]
+    _, counts = url_filter.fit(spark.createDataFrame(rows, "url string, unwanted boolean"), rows=10)
+    hosts = spark.createDataFrame([("new.bad.example",), ("new.good.example",), ("elsewhere",)], "host string")
+    got = {r.host: r.rates for r in counts.rates(hosts).collect()}
+    assert got["new.bad.example"] == pytest.approx([101.25 / 405, 101.25 / 105, 0.25])
+    assert got["new.good.example"] == pytest.approx([101.25 / 405, 1.25 / 305, 0.25])
+    assert got["elsewhere"] == pytest.approx([0.25] * 3)
+
+
 def test_every_pair_of_a_large_group_is_counted_once(spark, monkeypatch):
     """Links and groups equal those of all pairs, also when a group is cut into blocks; the words are made up."""
     from pyspark.sql import functions as F
