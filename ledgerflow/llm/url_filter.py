@@ -23,7 +23,16 @@ SAMPLE_ROWS = 20_000
 #: Rules by host and path: the longest that fits decides.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 #: Parts of host names that mark an unwanted site; they label the URLs that the trees learn from.
-UNWANTED_WORDS = ("casino", "bets", "pills", "ads", "poker", "loans")
+UNWANTED_WORDS = (
+    "casino", "casinos", "bet", "bets", "betting", "poker", "slots", "roulette", "jackpot", "lottery", "gambling",
+    "adult", "porn", "porno", "sex", "sexy", "xxx", "nude", "nudes", "escort", "escorts", "camgirls", "hentai", "milf",
+    "spam", "spammer", "linkfarm", "clickbait", "ads", "adserver", "adware", "popups", "doorway",
+    "malware", "phishing", "virus", "trojan", "spyware", "ransomware", "botnet", "keylogger",
+    "warez", "crack", "cracks", "cracked", "keygen", "serials", "torrent", "torrents", "piracy",
+    "pills", "viagra", "cialis", "steroids", "drugs", "loan", "loans", "payday", "replica", "replicas", "counterfeit", "scam",
+)
+#: Parts of host names that wanted and unwanted sites share; their URLs teach nothing.
+DOUBTFUL_WORDS = ("free", "cheap", "win", "winner", "bonus", "prize", "deals", "click", "track", "tracker", "promo", "hot", "dating", "pharmacy", "crypto", "farm", "x")
 BINS = 32
 
 
@@ -224,10 +233,17 @@ def judged(pages: DataFrame, fitted: tuple[UrlModel, SuffixCounts], rules: Mappi
     return found.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "unwanted")
 
 
-def labelled_by_words(pages: DataFrame, words: tuple[str, ...] = UNWANTED_WORDS) -> DataFrame:
-    """Label URLs as unwanted when a word of the host name is in ``words``."""
+def labelled_by_words(pages: DataFrame, words: tuple[str, ...] = UNWANTED_WORDS, doubtful: tuple[str, ...] = DOUBTFUL_WORDS) -> DataFrame:
+    """Label URLs as unwanted when a word of the host name is in ``words``.
+
+    The label is null where it is uncertain: without a host, with a word in
+    ``doubtful``, or with one of the longer ``words`` inside another word.
+    """
     host, _ = url_parts(F.col("url"))
-    return pages.select("url", host.rlike(rf"(^|[.-])({'|'.join(words)})([.-]|$)").alias("unwanted"))
+    alone = lambda some: host.rlike(rf"(^|[.-])({'|'.join(some)})[0-9]*([.-]|$)")
+    inside = host.rlike("|".join(w for w in words if len(w) >= 5) or "^$")
+    unsure = (host == "") | alone(doubtful) | inside
+    return pages.select("url", F.when(alone(words), True).when(~unsure, False).alias("unwanted"))
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -175,6 +175,14 @@ def test_host_suffixes_are_counted_over_all_urls(spark):
     assert got["elsewhere"] == pytest.approx([0.25] * 3)
 
 
+def test_uncertain_hosts_have_no_label(spark):
+    """The hosts are made up."""
+    hosts = {"www.spam-farm.example.com": True, "blog.adult-x.example.net": True, "casino24.example": True, "mycasinoclub.example": None, "free.example": None, "plain.example": False}
+    pages = spark.createDataFrame([(f"https://{h}/en/",) for h in hosts] + [("no scheme",)], "url string")
+    got = {r.url: r.unwanted for r in url_filter.labelled_by_words(pages).collect()}
+    assert got == {f"https://{h}/en/": label for h, label in hosts.items()} | {"no scheme": None}
+
+
 def test_every_pair_of_a_large_group_is_counted_once(spark, monkeypatch):
     """Links and groups equal those of all pairs, also when a group is cut into blocks; the words are made up."""
     from pyspark.sql import functions as F
