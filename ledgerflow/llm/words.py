@@ -18,10 +18,13 @@ import pyarrow as pa
 
 WHITE_SPACE = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 #: Bytes of text handled at once; a longer text forms a block of its own.
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 1_000_000
 
-_IS_SPACE = np.zeros(256, dtype=bool)
-_IS_SPACE[list(WHITE_SPACE)] = True
+#: Bytes or words hashed at once.
+PIECE = 1 << 15
+
+_IS_WORD = np.ones(256, dtype=bool)
+_IS_WORD[list(WHITE_SPACE)] = False
 _BYTE_BASE, _WORD_BASE = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD95
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 _FOLDED_VALUES = _BYTE_VALUES.copy()
@@ -36,26 +39,41 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _powers_of(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``n`` powers of ``base`` and of its inverse modulo 2**64."""
-    known = _powers.get(base)
-    if known is None or len(known[0]) < n:
-        size = max(n, 1 << 16)
+def _powers_of(base: int) -> tuple[np.ndarray, np.ndarray]:
+    """The powers of ``base`` and of its inverse modulo 2**64, as far as a piece needs them."""
+    if base not in _powers:
         both = []
         for b in (base, pow(base, -1, 2**64)):
-            p = np.full(size, b, dtype=np.uint64)
+            p = np.full(PIECE + 1, b, dtype=np.uint64)
             p[0] = 1
             both.append(np.multiply.accumulate(p))
-        known = _powers[base] = (both[0], both[1])
-    return known[0][:n], known[1][:n]
+        _powers[base] = (both[0], both[1])
+    return _powers[base]
+
 
+def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int = _BYTE_BASE, table: np.ndarray | None = None) -> np.ndarray:
+    """Polynomial hash of ``values[start:end]`` for each pair of bounds, both in ascending order.
 
-def _range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
-    """Polynomial hash of ``values[start:end]`` for each pair of bounds."""
-    power, inverse = _powers_of(base, len(values) + 1)
-    sums = np.zeros(len(values) + 1, dtype=np.uint64)
-    np.cumsum(values * power[:-1], out=sums[1:])
-    return (sums[ends] - sums[starts]) * inverse[starts]
+    With ``table`` each value first stands for an entry of it. The values are
+    summed piece by piece, so a long text needs no more memory than a short
+    one besides the result.
+    """
+    power, inverse = _powers_of(base)
+    found = np.zeros(len(starts), dtype=np.uint64)
+    for low in range(0, len(values), PIECE):
+        part = values[low : low + PIECE]
+        a, b = np.searchsorted(ends, low, "right"), np.searchsorted(starts, low + len(part))
+        if a >= b:
+            continue
+        sums = np.zeros(len(part) + 1, dtype=np.uint64)
+        np.cumsum((part if table is None else table[part]) * power[: len(part)], out=sums[1:])
+        begin = np.maximum(starts[a:b] - low, 0)
+        here = (sums[np.minimum(ends[a:b] - low, len(part))] - sums[begin]) * inverse[begin]
+        begun = int(np.searchsorted(starts[a:b], low))  # ranges that began in an earlier piece
+        if begun:
+            here[:begun] *= np.array([pow(base, low - int(s), 2**64) for s in starts[a : a + begun]], dtype=np.uint64)
+        found[a:b] += here
+    return found
 
 
 @dataclass
@@ -83,10 +101,11 @@ class WordBlock:
         n = len(self.hashes)
         if n < width:
             return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
-        at = np.arange(n - width + 1)
-        text_end = np.repeat(self.bounds[1:], np.diff(self.bounds))[: len(at)]
-        at = at[at + width <= text_end]
-        return at, mixed(_range_hashes(self.hashes, at, at + width, _WORD_BASE))
+        inside = np.ones(n - width + 1, dtype=bool)
+        for end in self.bounds[1:-1]:
+            inside[max(end - width + 1, 0) : end] = False
+        at = np.flatnonzero(inside)
+        return at, mixed(range_hashes(self.hashes, at, at + width, _WORD_BASE))
 
 
 def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -101,6 +120,20 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return np.frombuffer(data, dtype=np.uint8) if data else np.zeros(0, np.uint8), offsets
 
 
+def _word_edges(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of some texts begin and end; a word ends with its text."""
+    inside = np.zeros(len(data) + 2, dtype=bool)
+    inside[1:-1] = _IS_WORD[data]
+    turns = np.flatnonzero(inside[1:] != inside[:-1])
+    inside, starts, ends = inside[1:], turns[::2], turns[1::2]
+    inner = np.unique(offsets[1:-1])
+    inner = inner[(inner > 0) & (inner < len(data))]
+    joined = inner[inside[inner] & inside[inner - 1]]  # a word directly followed by one of the next text
+    if len(joined):
+        starts, ends = np.sort(np.r_[starts, joined]), np.sort(np.r_[ends, joined])
+    return starts, ends
+
+
 def word_blocks(column: pa.Array, fold_case: bool = False, block_bytes: int = BLOCK_BYTES) -> Iterator[WordBlock]:
     """Split every text of ``column`` into hashed words, some texts at a time.
 
@@ -112,15 +145,7 @@ def word_blocks(column: pa.Array, fold_case: bool = False, block_bytes: int = BL
     while first < n:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + block_bytes, "right")) - 1)
         part, at = data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
-        inside = ~_IS_SPACE[part]
-        edge = np.zeros(len(part) + 1, dtype=bool)
-        edge[at] = True
-        before = np.zeros(len(part), dtype=bool)
-        before[1:] = inside[:-1]
-        after = np.zeros(len(part), dtype=bool)
-        after[:-1] = inside[1:]
-        starts = np.flatnonzero(inside & (~before | edge[:-1]))
-        ends = np.flatnonzero(inside & (~after | edge[1:])) + 1
-        hashes = mixed(_range_hashes(values[part], starts, ends, _BYTE_BASE) + (ends - starts).astype(np.uint64))
+        starts, ends = _word_edges(part, at)
+        hashes = mixed(range_hashes(part, starts, ends, table=values) + (ends - starts).astype(np.uint64))
         yield WordBlock(first, part, at, starts, ends, np.searchsorted(starts, at), hashes)
         first = last
