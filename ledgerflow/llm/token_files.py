@@ -13,6 +13,7 @@ finds a document through the index columns without unpacking other chunks.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -84,12 +85,25 @@ def _coder(tokenizer_json: str) -> tuple[ChunkEncoder, Callable[[str], bytes], l
     def encode(text: str) -> bytes:
         return np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
-    @lru_cache(maxsize=MEMORY)
-    def words(word: str) -> bytes:
-        return np.array([t.id for t in tokens(word.encode().decode("latin-1").translate(letters))], dtype="<u4").tobytes()
+    space = letters[0x20]
 
+    def word(match: str) -> bytes:
+        plain = match.isascii() and match.isprintable()
+        spelled = match.replace(" ", space) if plain else match.encode().decode("latin-1").translate(letters)
+        return array("I", [t.id for t in tokens(spelled)]).tobytes()
+
+    later = lru_cache(maxsize=MEMORY // 4)(word)  # matches without a leading space
     split = regex.compile(PATTERN).findall
-    coder = ChunkEncoder(lambda chunk: b"".join(map(words, split(chunk))))
+
+    def chunk(text: str) -> bytes:
+        if text.isascii() and text[1:].isalpha():  # letters are never split
+            return word(text)
+        first, *rest = split(text)
+        if not rest:
+            return word(first)
+        return b"".join([coder[m[1:]] if len(m) > 1 and m[0] == " " and not m[1].isspace() else later(m) for m in (first, *rest)])
+
+    coder = ChunkEncoder(chunk)
     return coder, encode, [t.content for t in tokenizer.get_added_tokens_decoder().values()]
 
 
