@@ -10,7 +10,6 @@ that run side by side.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -168,42 +167,45 @@ def train(passages: list[bytes], labels: list[str], epochs: int = 8, seed: int =
 
 
 def training_sample(labelled: DataFrame, rows: int = SAMPLE_ROWS) -> tuple[list[bytes], list[str]]:
-    """A random passage of up to 256 characters from at most ``rows`` of the labelled texts, drawn by hash."""
-    spread = F.xxhash64("text")
-    at = F.pmod(spread, F.greatest(F.length("text") - 255, F.lit(1))).cast("int") + 1
+    """A random passage of up to 256 characters from at most ``rows`` different labelled texts, drawn by hash.
+
+    Copies of a text count as one, so no frequent text can fill the sample.
+    """
+    at = F.pmod("spread", F.greatest(F.length("text") - 255, F.lit(1))).cast("int") + 1
+    texts = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("text", "lang", F.xxhash64("text").alias("spread"))
+    share = 1.2 * rows / max(texts.agg(F.approx_count_distinct("spread", 0.02)).first()[0], 1)
+    few = texts if share >= 1 else texts.where(F.col("spread") < int(2**64 * share) - 2**63)
     found = (
-        labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .select(F.col("text").substr(at, F.lit(256)).alias("passage"), "lang", spread.alias("spread"))
-        .orderBy("spread", "lang").limit(rows).collect()
+        few.groupBy("spread").agg(F.min(F.struct("lang", F.col("text").substr(at, F.lit(256)).alias("passage"))).alias("one"))
+        .orderBy("spread").limit(rows).select("one.*").collect()
     )
     return [r["passage"].encode() for r in found], [r["lang"] for r in found]
 
 
-def identify(docs: DataFrame, model: LanguageModel | None, *keep: str) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (its probability) to the columns ``keep`` of ``docs``.
+def predicted(text: Column, model: LanguageModel | None) -> Column:
+    """A struct of ``lang_pred`` and ``score`` (its probability) for a text of any length.
 
     Texts that are null or have no letter get ``und`` with score 0, and so does
-    every text if there was nothing to learn from (``model`` is None).
+    every text if there was nothing to learn from (``model`` is None). Only
+    texts go to Python; the other columns of a table stay where they are.
     """
-    names = ["lang_pred", "score"]
-    schema = ", ".join([*(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep), "lang_pred string, score double"])
+    nothing = F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     if model is None:
-        return docs.select(*keep, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return nothing
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        languages = np.array([*model.languages, UNKNOWN])
-        for batch in batches:
-            data, offsets = text_bytes(batch.column("_read"))
-            p = model.documents(data, offsets)
-            known = batch.column("_letters").to_numpy(zero_copy_only=False)
-            best = np.where(known, p.argmax(axis=1), len(model.languages))
-            score = np.where(known, np.minimum(p.max(axis=1), 1.0), 0.0)
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in keep), pa.array(languages[best].tolist(), pa.string()), pa.array(score)], names=[*keep, *names]
-            )
+    @F.arrow_udf("lang_pred string, score double")
+    def read(texts: pa.Array) -> pa.Array:
+        p = model.documents(*text_bytes(texts))
+        best = pa.array(model.languages, pa.string()).take(pa.array(p.argmax(axis=1)))
+        return pa.StructArray.from_arrays([best, pa.array(np.minimum(p.max(axis=1), 1.0))], names=["lang_pred", "score"])
 
-    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return docs.select(*keep, letters.alias("_letters"), F.when(letters, F.col("text")).alias("_read")).mapInArrow(run, schema)
+    letters = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+    return F.when(letters, read(F.when(letters, text))).otherwise(nothing)
+
+
+def identify(docs: DataFrame, model: LanguageModel | None, *keep: str) -> DataFrame:
+    """The columns ``keep`` of ``docs`` with ``lang_pred`` and ``score`` of each text (see ``predicted``)."""
+    return docs.select(*keep, predicted(F.col("text"), model).alias("_found")).select(*keep, "_found.*")
 
 
 def in_known_language(docs: DataFrame, labelled: DataFrame, least: float = 0.4) -> DataFrame:
@@ -211,8 +213,7 @@ def in_known_language(docs: DataFrame, labelled: DataFrame, least: float = 0.4)
 
     Texts without a letter go; everything in one of the learned languages stays.
     """
-    found = identify(docs, fit(labelled), *docs.columns)
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select(*docs.columns)
+    return docs.where(predicted(F.col("text"), fit(labelled))["score"] >= least)
 
 
 def fit(labelled: DataFrame) -> LanguageModel | None:

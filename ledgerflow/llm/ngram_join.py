@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.tables import numbered, read_corpus, stored, text_parts, with_lookup
+from ledgerflow.llm.tables import numbered, numbered_texts, read_corpus, stored, text_parts, with_lookup
 from ledgerflow.llm.words import WordBlock, mixed, word_blocks
 from ledgerflow.operators.graph import connected_components
 
@@ -388,8 +388,8 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
 def without_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` without near copies: of each group the smallest ``doc_id`` stays, with all columns."""
     rows = numbered(docs, "near-copy-rows")
-    groups = similar_groups(rows, width, percent).where(F.col("_row") == F.col("_keep_row"))
-    return rows.join(groups.select("_row"), "_row", "left_semi").select(*docs.columns)
+    groups = similar_groups(numbered_texts(rows), width, percent).where(F.col("_row") == F.col("_keep_row"))
+    return rows.join(groups.select("_row"), "_row", "left_semi").select("document.*")
 
 
 def ngram_join_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.session import work_dir
@@ -24,12 +24,30 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def numbered(docs: DataFrame, label: str, row_id: str = "_row") -> DataFrame:
+def numbered(docs: DataFrame, label: str) -> DataFrame:
     """A stored copy of ``docs`` with a unique number per row, so that decisions find their row again.
 
-    ``doc_id`` cannot serve for that: it may be null or repeated.
+    ``doc_id`` cannot serve for that: it may be null or repeated. The columns
+    of ``docs`` are kept together in the struct ``document``, apart from
+    ``_row``, so they may have any names.
     """
-    return stored(docs.withColumn(row_id, F.monotonically_increasing_id()), label)
+    return stored(docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("_row")), label)
+
+
+def numbered_texts(rows: DataFrame) -> DataFrame:
+    """``_row``, ``doc_id`` and ``text`` of the rows that ``numbered`` gave."""
+    return rows.select("_row", F.col("document.doc_id").alias("doc_id"), F.col("document.text").alias("text"))
+
+
+def drawn_by_hash(rows: DataFrame, spread: Column, most: int) -> DataFrame:
+    """At most ``most`` of the ``rows``, those with the smallest 64-bit hash ``spread``.
+
+    A bound on the hash leaves little more than that, so each task sorts and
+    sends its share only, however large the table is.
+    """
+    share = 1.2 * most / max(rows.count(), 1)
+    few = rows if share >= 1 else rows.where(spread < int(2**64 * share) - 2**63)
+    return few.orderBy(spread, *rows.columns).limit(most)
 
 
 def text_parts(docs: DataFrame, part_bytes: int) -> int:

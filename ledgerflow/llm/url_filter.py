@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.tables import read_corpus, stored
+from ledgerflow.llm.tables import drawn_by_hash, read_corpus, stored
 
 #: Labelled URLs to learn from, at most.
 SAMPLE_ROWS = 20_000
@@ -195,7 +195,7 @@ def fit(labelled: DataFrame, rows: int = SAMPLE_ROWS) -> tuple[UrlModel, SuffixC
     host, _ = url_parts(F.col("url"))
     known = labelled.where(F.col("url").isNotNull() & F.col("unwanted").isNotNull()).select(host.alias("host"), "url", "unwanted")
     counts = SuffixCounts.of(known)
-    sample = stored(known.distinct().orderBy(F.xxhash64("url"), "url", "unwanted").limit(rows), "url-sample")
+    sample = stored(drawn_by_hash(known.distinct(), F.xxhash64("url"), rows), "url-sample")
     rates = F.when(_half() == 0, F.col("rates0")).otherwise(F.col("rates1"))
     found = sample.join(counts.rates(sample), "host").select("host", "url", "unwanted", rates.alias("rates")).collect()
     found.sort(key=lambda r: (r["url"], r["unwanted"]))

@@ -156,7 +156,7 @@ def test_language_quality_and_url_models_learn(spark, empty):
     assert got[998].lang_pred == got[999].lang_pred == "und"
     assert language_id.fit(empty) is None
     noisy = table.selectExpr("doc_id", "if(quality = 0, replace(text, ' ', '### '), text) text", "quality")
-    scores = quality.scored(noisy.selectExpr("doc_id", "false held_out", "text"), quality.fit(noisy.where("doc_id < 200"))).collect()
+    scores = quality.scored(noisy.selectExpr("doc_id", "false held_out", "text"), quality.fit(noisy, noisy.where("doc_id < 200"))).collect()
     assert sum(r.predicted == r.doc_id % 2 for r in scores if 200 <= r.doc_id < 300) >= 98
     pages = spark.createDataFrame([(i, f"https://{'win-casino' if i % 3 == 0 else 'plain'}.example.com/en/{i}") for i in range(300)] + [(300, None), (301, "HTTP://A.Example.NET/en/x?q#f")], "page_id long, url string")
     verdicts = {r.page_id: r for r in url_filter.judged(pages, url_filter.fit(url_filter.labelled_by_words(pages)), url_filter.RULES).collect()}
