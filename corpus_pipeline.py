@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.llm import bpe, decontaminate, exact_dedup, language_id, ngram_join
 from ledgerflow.llm.tables import read_corpus, stored
@@ -37,8 +38,13 @@ def test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the documents that are left: ``doc_id``, ``n_tokens`` and ``ids`` (little-endian 32-bit integers)."""
-    return bpe.encoded(docs, bpe.tokenizer_file("byte_bpe_50k.tiktoken"), decode=False).select("doc_id", "n_tokens", "ids")
+    """Encode the documents that are left and decode them again.
+
+    Returns ``doc_id``, ``n_tokens``, ``ids`` (little-endian 32-bit integers)
+    and ``decoded_sha256``, the digest of the text that the ids decode to.
+    """
+    tokens = bpe.encoded(docs, bpe.tokenizer_file("byte_bpe_50k.tiktoken"))
+    return tokens.select("doc_id", "n_tokens", "ids", F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 STAGES: list[tuple[str, Stage]] = [
