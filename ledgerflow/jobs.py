@@ -13,11 +13,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.config import DEFAULT_CONFIG, ProtocolConfig
 from ledgerflow.operators import profile
 from ledgerflow.operators.quality import column_tests
-from ledgerflow.plans import activity, approx, chain, eventlog, extracts, incremental, lending, mart, transfers
+from ledgerflow.plans import activity, approx, chain, eventlog, extracts, incremental, lending, loans, mart, refresh, statements, transfers
 from ledgerflow.plans.mart import build_balances_mart
 from ledgerflow.schemas import BALANCES_MART, CHAIN_EVENTS, CHAIN_TRANSACTIONS, DAILY_USER_BALANCES_KEY
 from ledgerflow.session import checkpoint_root, work_dir
@@ -118,6 +119,27 @@ def incremental_daily_balances(
     return incremental.read_daily_balances(spark, table)
 
 
+def mart_refresh(
+    spark: SparkSession,
+    folder: str,
+    cfg: ProtocolConfig = DEFAULT_CONFIG,
+    table: str | None = None,
+    run_time: dt.datetime | None = None,
+) -> DataFrame:
+    """One scheduled run of the whole chain into the location ``table``; returns the log of restated days of all its runs.
+
+    The run sees the events and transactions that were ingested before ``run_time`` (now, in UTC, by default).
+    """
+    table = table or work_dir(spark, "mart-refresh")
+    run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    checkpoint_root(spark)
+    events, transactions, prices, pools = _balance_inputs(spark, folder)
+    seen = F.col("ingested_at") < F.lit(run_time).cast("timestamp_ntz")
+    daily = lending.daily_user_balances(events.where(seen), transactions.where(seen), prices, pools, cfg, store_slice=True)
+    refresh.refresh_mart(spark, daily, table, run_time)
+    return refresh.read_restated_days(spark, table)
+
+
 # Event-log quality -------------------------------------------------------------
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
@@ -288,12 +310,42 @@ def unpriced_token_report(spark: SparkSession, folder: str, cfg: ProtocolConfig
     return activity.unpriced_token_report(_events(spark, folder), _t(spark, folder, "token_prices"), cfg)
 
 
+def user_health_daily(spark: SparkSession, folder: str, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
+    return statements.user_health_daily(_events(spark, folder), _t(spark, folder, "tokens"), _t(spark, folder, "token_prices"), cfg)
+
+
+def user_interest_daily(spark: SparkSession, folder: str, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
+    return statements.user_interest_daily(_events(spark, folder), _t(spark, folder, "tokens"), cfg)
+
+
+def collateral_price_shock(spark: SparkSession, folder: str, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The price shock over the log of followed loans."""
+    return statements.collateral_price_shock(
+        _t(spark, folder, "loan_events"), _t(spark, folder, "tokens"), _t(spark, folder, "token_prices"), cfg
+    )
+
+
+def deposit_holding_times(spark: SparkSession, folder: str, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Holding times over the log of followed loans."""
+    return loans.deposit_holding_times(_t(spark, folder, "loan_events"), cfg)
+
+
+def leverage_loops(spark: SparkSession, folder: str, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Leverage loops over the event log and the log of followed loans, which share no transactions."""
+    return loans.leverage_loops(_events(spark, folder).unionByName(_t(spark, folder, "loan_events")), cfg)
+
+
 # Transfers ---------------------------------------------------------------------
 
 def transfer_daily_volume(spark: SparkSession, folder: str, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
     return transfers.transfer_daily_volume(_events(spark, folder), _t(spark, folder, "tokens"), cfg)
 
 
+def bad_debt_money_trace(spark: SparkSession, folder: str, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
+    checkpoint_root(spark)
+    return transfers.bad_debt_money_trace(_events(spark, folder), cfg)
+
+
 def address_net_token_flows(spark: SparkSession, folder: str, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
     return transfers.address_net_token_flows(_events(spark, folder), cfg)
 

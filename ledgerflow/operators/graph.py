@@ -1,6 +1,6 @@
-"""Connected components of an undirected edge list, as iterated DataFrame joins.
+"""Graph searches as iterated DataFrame joins: connected components and earliest arrivals.
 
-Min-label propagation with pointer jumping: each round every node takes the
+Connected components use min-label propagation with pointer jumping: each round every node takes the
 smallest label among itself and its neighbours, then jumps to its label's
 label. Labels only decrease, so the loop ends when a round changes nothing.
 Each round's labels are checkpointed to the shared checkpoint folder, which
@@ -67,3 +67,38 @@ def connected_components(edges: DataFrame, max_rounds: int | None = None) -> Dat
         if changed.limit(1).count() == 0:
             break
     return labels.select(F.col("node").alias("address"), F.col("label").alias("component"))
+
+
+def earliest_arrivals(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """When something that leaves the sources can first reach each node along timed, directed edges.
+
+    ``edges`` has ``src``, ``dst`` and ``at``; ``sources`` has unique ``node``
+    and ``start``. A path leaves a source by an edge at or after its start, and
+    every further edge is strictly later than the one before. Returns ``node``,
+    ``arrived`` (the earliest time at which a path ends there) and ``direct``
+    (whether a single edge is such a path), without the nodes that no path reaches.
+
+    Each round follows only the edges that an earlier arrival has newly opened,
+    so every edge is followed once in all, and the search ends when no arrival
+    gets earlier. A round's arrivals are checkpointed.
+    """
+    edges = edges.select("src", "dst", "at").dropna().distinct().checkpoint(eager=True)
+    nothing = F.lit(None).cast(edges.schema["at"].dataType)
+    state = sources.select("node", "start", nothing.alias("arrived"), nothing.alias("before"), F.lit(False).alias("direct"))
+    holds = lambda condition: F.coalesce(condition, F.lit(False))
+    from_start = holds(F.col("at") >= F.col("start"))
+    opened, first = from_start, True
+    frontier = state
+    while True:
+        reached = (
+            edges.join(frontier, edges["src"] == frontier["node"]).where(opened)
+            .groupBy(F.col("dst").alias("to")).agg(F.min("at").alias("found"))
+        )
+        state = state.join(reached, F.col("node") == F.col("to"), "full_outer").select(
+            F.coalesce("node", "to").alias("node"), "start", F.least("arrived", "found").alias("arrived"), F.col("arrived").alias("before"),
+            (F.col("found").isNotNull() if first else holds(F.col("direct"))).alias("direct"),
+        ).checkpoint(eager=True)
+        frontier = state.where(F.col("arrived").isNotNull() & ~holds(F.col("arrived") == F.col("before")))
+        if frontier.isEmpty():
+            return state.where(F.col("arrived").isNotNull()).select("node", "arrived", "direct")
+        opened, first = (F.col("at") > F.col("arrived")) & ~holds(F.col("at") > F.col("before")) & ~from_start, False

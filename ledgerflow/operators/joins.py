@@ -39,6 +39,21 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: str, tiebreak: Seq
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def as_of_join(left: DataFrame, right: DataFrame, by: str, values: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """Add to each row of ``left`` the ``values`` of the latest row of ``right`` at or before it.
+
+    Rows are matched per ``keys`` and ordered by ``by``, which both sides have;
+    ``right`` holds at most one row per key and time. Without an earlier row the
+    values are NULL. Both sides are sorted together once, so no pair of rows is
+    compared. Without ``keys`` one task sorts them all: both must be small then.
+    """
+    steps = right.select(*keys, by, F.struct(by, *values).alias("_step"), F.lit(False).alias("_asks"))
+    w = Window.partitionBy(*keys).orderBy(by, "_asks").rowsBetween(Window.unboundedPreceding, 0)
+    both = left.withColumn("_asks", F.lit(True)).unionByName(steps, allowMissingColumns=True)
+    found = both.withColumn("_latest", F.last("_step", ignorenulls=True).over(w)).where("_asks")
+    return found.select(*left.columns, *[F.col(f"_latest.{v}").alias(v) for v in values])
+
+
 def null_safe_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     cond = F.lit(True)
     for k in keys:

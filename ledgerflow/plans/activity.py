@@ -57,6 +57,8 @@ def lending_event_rows(events: DataFrame, cfg: ProtocolConfig, selectors=None) -
         amount(L.collateral_sign).alias("collateral_sign"),
         amount(L.amount_borrowed).alias("debt_amount"),
         amount(L.debt_sign).alias("debt_sign"),
+        amount(L.collateral_shares_delta).alias("collateral_shares"),
+        amount(L.nominal_debt_delta).alias("nominal_debt"),
         decode_signed("data", L.bad_debt, L.bad_debt_sign).alias("bad_debt"),
     )
     return first_arrivals(decoded)
@@ -130,7 +132,7 @@ def asset_daily_flows(events: DataFrame, tokens: DataFrame, cfg: ProtocolConfig
     )
 
 
-def _signed_deltas(ev: DataFrame) -> DataFrame:
+def signed_deltas(ev: DataFrame) -> DataFrame:
     flows = _token_flows(ev)
     return flows.select(
         "date", "user", "pool_address", "token",
@@ -146,7 +148,7 @@ def user_running_positions(events: DataFrame, cfg: ProtocolConfig = DEFAULT_CONF
     active day of a (user, pool, token), however many events a hot account has.
     """
     ev = lending_event_rows(events, cfg).where(F.col("user").isNotNull() & F.col("pool_address").isNotNull())
-    daily = _signed_deltas(ev).groupBy("user", "pool_address", "token", "date").agg(
+    daily = signed_deltas(ev).groupBy("user", "pool_address", "token", "date").agg(
         F.sum("collateral_delta").alias("c"), F.sum("debt_delta").alias("d")
     )
     w = Window.partitionBy("user", "pool_address", "token").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
@@ -157,31 +159,38 @@ def user_running_positions(events: DataFrame, cfg: ProtocolConfig = DEFAULT_CONF
     )
 
 
-def _fill_forward(df: DataFrame, key: str, day: str, values: list[str], start: dt.date, end: dt.date, before=None) -> DataFrame:
+def fill_forward(df: DataFrame, key: str | list[str], day: str, values: list[str], start: dt.date, end: dt.date, before=None) -> DataFrame:
     """Expand per-key change points to one row per date in [start, end].
 
     Each change point holds its values until the next one. ``before`` gives
     the values for dates ahead of the first change point (rows are dropped
     there when it is None). The window per key holds one row per change day.
     """
-    w = Window.partitionBy(key).orderBy(day)
+    keys = [key] if isinstance(key, str) else key
+    w = Window.partitionBy(*keys).orderBy(day)
     s, e = F.lit(start), F.lit(end)
     seg = df.select(
-        key, day, *values, F.lead(day).over(w).alias("_next"), F.min(day).over(Window.partitionBy(key)).alias("_first")
+        *keys, day, *values, F.lead(day).over(w).alias("_next"), F.min(day).over(Window.partitionBy(*keys)).alias("_first")
     )
     spans = seg.select(
-        key, *values,
+        *keys, *values,
         F.greatest(F.col(day), s).alias("_from"),
         F.least(F.coalesce(F.date_sub("_next", 1), e), e).alias("_to"),
     )
     if before is not None:
         lead_in = (
             seg.where(F.col(day) == F.col("_first"))
-            .select(key, *[F.lit(v).alias(c) for c, v in zip(values, before)], s.alias("_from"), F.least(F.date_sub("_first", 1), e).alias("_to"))
+            .select(*keys, *[F.lit(v).alias(c) for c, v in zip(values, before)], s.alias("_from"), F.least(F.date_sub("_first", 1), e).alias("_to"))
         )
         spans = spans.unionByName(lead_in)
     spans = spans.where(F.col("_from") <= F.col("_to"))
-    return spans.select(key, F.explode(F.sequence("_from", "_to")).alias("date"), *values)
+    return spans.select(*keys, F.explode(F.sequence("_from", "_to")).alias("date"), *values)
+
+
+def day_prices(prices: DataFrame) -> DataFrame:
+    """The mean of each token's known prices on each day that has one: ``token, date, price``."""
+    known = prices.where(F.col("price").isNotNull())
+    return known.groupBy(F.col("contract_address").alias("token"), F.col("day").alias("date")).agg(F.avg("price").alias("price"))
 
 
 def protocol_daily_totals(
@@ -194,7 +203,7 @@ def protocol_daily_totals(
 ) -> DataFrame:
     """Protocol-wide open collateral and debt per token at every day's end, valued at the latest price."""
     ev = lending_event_rows(events, cfg)
-    daily = _signed_deltas(ev).groupBy("token", "date").agg(
+    daily = signed_deltas(ev).groupBy("token", "date").agg(
         F.sum("collateral_delta").alias("dc"), F.sum("debt_delta").alias("dd")
     )
     w = Window.partitionBy("token").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
@@ -203,16 +212,13 @@ def protocol_daily_totals(
         F.sum("dc").over(w).cast("decimal(38,0)").alias("collateral_total"),
         F.sum("dd").over(w).cast("decimal(38,0)").alias("debt_total"),
     )
-    totals = _fill_forward(running, "token", "date", ["collateral_total", "debt_total"], start, end, before=[0, 0])
+    totals = fill_forward(running, "token", "date", ["collateral_total", "debt_total"], start, end, before=[0, 0])
     totals = totals.select(
         "token", "date",
         F.col("collateral_total").cast("decimal(38,0)").alias("collateral_total"),
         F.col("debt_total").cast("decimal(38,0)").alias("debt_total"),
     )
-    day_price = prices.where(F.col("price").isNotNull()).groupBy(
-        F.col("contract_address").alias("token"), F.col("day").alias("date")
-    ).agg(F.avg("price").alias("price"))
-    priced = _fill_forward(day_price, "token", "date", ["price"], start, end).withColumnRenamed("token", "pr_token").withColumnRenamed("date", "pr_date")
+    priced = fill_forward(day_prices(prices), "token", "date", ["price"], start, end).withColumnRenamed("token", "pr_token").withColumnRenamed("date", "pr_date")
     dec = token_decimals(tokens)
     j = totals.join(priced, (totals["token"] == priced["pr_token"]) & (totals["date"] == priced["pr_date"]), "left")
     j = j.join(dec, j["token"] == dec["tk_addr"], "left")
@@ -449,7 +455,7 @@ def pool_utilisation_daily(events: DataFrame, cfg: ProtocolConfig = DEFAULT_CONF
     token) holds one row per active day.
     """
     ev = lending_event_rows(events, cfg).where(F.col("pool_address").isNotNull())
-    daily = _signed_deltas(ev).groupBy("pool_address", "token", "date").agg(
+    daily = signed_deltas(ev).groupBy("pool_address", "token", "date").agg(
         F.sum("collateral_delta").alias("c"), F.sum("debt_delta").alias("d")
     )
     w = Window.partitionBy("pool_address", "token").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)

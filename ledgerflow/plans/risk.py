@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.config import DEFAULT_CONFIG, ProtocolConfig
 from ledgerflow.functions.words import scale_by_decimals
-from ledgerflow.plans.activity import _fill_forward, _signed_deltas, lending_event_rows
+from ledgerflow.plans.activity import fill_forward, signed_deltas, lending_event_rows
 
 FEATURES = [
     "log_collateral_value", "log_debt_value", "debt_share", "events", "withdrawals", "borrows",
@@ -42,7 +42,7 @@ def _prices_by_day(prices: DataFrame, start, end) -> DataFrame:
     daily = prices.where(F.col("price").isNotNull()).groupBy(
         F.col("contract_address").alias("token"), F.col("day").alias("date")
     ).agg(F.avg("price").alias("price"), F.max("decimals").alias("decimals"))
-    return _fill_forward(daily, "token", "date", ["price", "decimals"], start, end)
+    return fill_forward(daily, "token", "date", ["price", "decimals"], start, end)
 
 
 def user_day_panel(events: DataFrame, transactions: DataFrame, prices: DataFrame, cfg: ProtocolConfig = DEFAULT_CONFIG,
@@ -60,7 +60,7 @@ def user_day_panel(events: DataFrame, transactions: DataFrame, prices: DataFrame
         F.count_if(is_liq).alias("liquidations_today"),
     )
     # Running per-token balances at each active day, valued at the latest price.
-    deltas = _signed_deltas(ev).groupBy("user", "token", "date").agg(
+    deltas = signed_deltas(ev).groupBy("user", "token", "date").agg(
         F.sum("collateral_delta").alias("dc"), F.sum("debt_delta").alias("dd")
     )
     w_tok = Window.partitionBy("user", "token").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)

@@ -9,8 +9,8 @@ from ledgerflow.config import DEFAULT_CONFIG, ProtocolConfig
 from ledgerflow.functions.words import array_field, decode_uint256, event_date, length_or_zero, scale_by_decimals
 from ledgerflow.operators.events import first_arrivals
 from ledgerflow.operators.filters import filter_by_selector
-from ledgerflow.operators.graph import connected_components
-from ledgerflow.plans.activity import token_decimals
+from ledgerflow.operators.graph import connected_components, earliest_arrivals
+from ledgerflow.plans.activity import lending_event_rows, token_decimals
 
 
 
@@ -132,3 +132,22 @@ def transfer_graph_components(events: DataFrame, cfg: ProtocolConfig = DEFAULT_C
         labels.join(giants, "component", "left_anti").join(sizes.where(~large), "component")
     )
     return sized.select("address", "component", "component_size")
+
+
+def money_moves(events: DataFrame, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Transfers of any token that move a known amount between two known addresses: ``src, dst, at``; repeated log rows stay repeated."""
+    moved = F.col("from").isNotNull() & F.col("to").isNotNull() & (F.col("raw_amount") > 0)
+    return decode_transfers(events, cfg).where(moved).select(F.col("from").alias("src"), F.col("to").alias("dst"), F.col("block_time").alias("at"))
+
+
+def bad_debt_money_trace(events: DataFrame, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every address that money of users liquidated with bad debt could have reached since, and when it first could.
+
+    Money leaves such a user from the first of these liquidations on, and every
+    further transfer is later than the one before it. ``direct`` tells whether one
+    transfer was enough.
+    """
+    liquidated = lending_event_rows(events, cfg, [cfg.liquidation_selector]).where(F.col("user").isNotNull() & (F.col("bad_debt") != 0))
+    sources = liquidated.groupBy(F.col("user").alias("node")).agg(F.min("block_time").alias("start"))
+    found = earliest_arrivals(money_moves(events, cfg), sources)
+    return found.select(F.col("node").alias("address"), F.col("arrived").alias("first_reached"), "direct")

@@ -83,6 +83,7 @@ UPLOAD_FILES = _struct(("file_name", T.StringType()), ("content", T.StringType()
 
 INPUT_SCHEMAS: dict[str, T.StructType] = {
     "chain_events": CHAIN_EVENTS,
+    "loan_events": CHAIN_EVENTS,
     "chain_transactions": CHAIN_TRANSACTIONS,
     "blocks": BLOCKS,
     "token_prices": TOKEN_PRICES,
@@ -130,3 +131,19 @@ BALANCES_MART = _struct(
     ("_extracted_at", T.TimestampType()),
 )
 BALANCES_MART_KEY = ("date", "user", "asset", "asset_symbol", "debt_asset", "debt_asset_symbol")
+
+RESTATED_DAYS = _struct(
+    ("run_time", TS),
+    ("date", T.DateType()),
+    ("inserted", T.LongType()),
+    ("changed", T.LongType()),
+    ("unchanged", T.LongType()),
+)
+MART_TESTS = _struct(
+    ("run_time", TS),
+    ("relation", T.StringType()),
+    ("column_name", T.StringType()),
+    ("test", T.StringType()),
+    ("failures", T.LongType()),
+    ("passed", T.BooleanType()),
+)

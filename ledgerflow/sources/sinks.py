@@ -8,6 +8,8 @@ date partition swaps in the whole new partition.
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -104,6 +106,27 @@ def materialize_result(df: DataFrame, path: str, partition_col: str | None = Non
     return int(obs.get["rows"])
 
 
+def save_result(df: DataFrame, path: str, partition_col: str | None = None) -> int:
+    """Store ``df`` as the newest version of the result kept at ``path`` and return its row count.
+
+    Every version has its own folder and counts once a note of its completion
+    stands beside it, so readers never see half of one and a stopped write
+    leaves the version before it in force.
+    """
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    rows = materialize_result(df, f"{path.rstrip('/')}/{version}", partition_col)
+    write_text(df.sparkSession, f"{path.rstrip('/')}/{version}.complete", str(rows))
+    return rows
+
+
+def saved_result(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The newest complete version of the result kept at ``path``, without running its query again."""
+    complete = sorted(name.removesuffix(".complete") for name in list_names(spark, path) if name.endswith(".complete"))
+    if not complete:
+        raise FileNotFoundError(f"no complete result at {path}")
+    return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/{complete[-1]}").select(*schema.fieldNames())
+
+
 def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Key values (NULLs grouped together) that occur on more than one row."""
     return df.groupBy(*keys).count().where(F.col("count") > 1)

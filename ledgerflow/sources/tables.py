@@ -20,22 +20,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read input table ``name`` from ``folder`` with its declared schema."""
     schema = INPUT_SCHEMAS[name]
     return spark.read.schema(schema).parquet(table_path(folder, name))
-
-
-def scan_event_log(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "chain_events")
-
-
-def scan_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "chain_transactions")
-
-
-def saved_result(spark: SparkSession, name: str, df: DataFrame | None = None) -> DataFrame:
-    """Expose a result under ``name`` for SQL users, or look a saved one up.
-
-    With ``df`` it registers the frame as a temporary view; without it it
-    returns the view or catalog table of that name.
-    """
-    if df is not None:
-        df.createOrReplaceTempView(name)
-    return spark.table(name)
