@@ -1,11 +1,14 @@
-"""Connected components equal a brute-force union-find on random small graphs."""
+"""Connected components equal a brute-force union-find, and earliest arrivals a plain search, on random small graphs."""
 
 from __future__ import annotations
 
+import random
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ledgerflow.operators.graph import connected_components, jump_labels
+from ledgerflow.operators.graph import connected_components, earliest_arrivals, jump_labels
+from ledgerflow.operators.joins import as_of_join
 
 
 def union_find(edges):
@@ -60,3 +63,26 @@ def test_label_of_a_giant_component_is_split(spark):
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_earliest_arrivals_equal_a_plain_search(spark):
+    """Random made-up graphs with cycles, self-loops, repeated edges and equal times, and one long chain."""
+    draw = random.Random(6)
+    edges = [(f"n{draw.randrange(30)}", f"n{draw.randrange(30)}", draw.randrange(40)) for _ in range(110)]
+    edges += edges[:9] + [(f"c{i}", f"c{i + 1}", 100 + i) for i in range(12)] + [("c3", "c5", 103), ("c3", "c9", 102), (None, "n1", 3), ("n2", None, 3)]
+    sources = {"n0": 20, "n1": 5, "c0": 100, "absent": 1}
+    arrived: dict[str, int] = {}
+    for src, dst, at in sorted((e for e in edges if None not in e), key=lambda e: e[2]):
+        if at >= sources.get(src, 10**9) or arrived.get(src, 10**9) < at:
+            arrived.setdefault(dst, at)
+    direct = {dst for src, dst, at in edges if src in sources and at >= sources[src]}
+    found = earliest_arrivals(spark.createDataFrame(edges, "src string, dst string, at int"), spark.createDataFrame(list(sources.items()), "node string, start int"))
+    assert {tuple(r) for r in found.collect()} == {(node, at, node in direct) for node, at in arrived.items()}
+    assert len(arrived) > 20
+
+
+def test_as_of_join_takes_the_latest_earlier_row(spark):
+    left = spark.createDataFrame([("a", 1), ("a", 5), ("a", 5), ("a", 9), ("b", 4), (None, 4)], "k string, at int")
+    right = spark.createDataFrame([("a", 2, "x"), ("a", 5, None), ("a", 8, "z"), ("b", 5, "y"), (None, 1, "n")], "k string, at int, v string")
+    found = as_of_join(left, right, "at", ["v"], ["k"])
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([("a", 1, None), ("a", 5, None), ("a", 5, None), ("a", 9, "z"), ("b", 4, None), (None, 4, "n")], key=str)
