@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.tables import numbered, numbered_texts, read_corpus
+from ledgerflow.llm.tables import chosen_rows, numbered, numbered_texts, read_corpus
 from ledgerflow.llm.words import WordBlock, word_blocks
 
 #: Least share of an item's own BM25 score.
@@ -232,7 +232,7 @@ def without_test_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of ``docs`` in which no test item occurs, with all columns."""
     rows = numbered(docs, "decontamination-rows")
     leaked = leaked_items(numbered_texts(rows), items, "_row").select("_row").distinct()
-    return rows.join(leaked, "_row", "left_anti").select("document.*")
+    return chosen_rows(rows, leaked, "leaked-rows", "left_anti").select("document.*")
 
 
 def decontaminate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.tables import numbered, numbered_texts, read_corpus, stored
+from ledgerflow.llm.tables import chosen_rows, numbered, numbered_texts, read_corpus, stored
 
 #: A digest above this share of all rows counts as frequent; at most 1 / share digests can be.
 FREQUENT_SHARE = 0.001
@@ -89,7 +89,7 @@ def without_exact_copies(docs: DataFrame, share: float = FREQUENT_SHARE) -> Data
     """The rows of ``docs`` that stay, one of each group of equal texts, with all their columns."""
     rows = numbered(docs, "dedup-rows")
     kept = exact_groups(stored(text_digests(numbered_texts(rows), "doc_id", "_row"), "text-digests"), share).where("kept")
-    return rows.join(kept.select("_row"), "_row", "left_semi").select("document.*")
+    return chosen_rows(rows, kept, "dedup-kept").select("document.*")
 
 
 def exact_dedup_documents(spark: SparkSession, folder: str) -> DataFrame:

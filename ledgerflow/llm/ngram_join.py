@@ -10,9 +10,12 @@ of documents connected by links.
    always meet in a tile.
 2. *Neighbourhoods.* The sets that share a tile with its smallest set, its
    leader, form a neighbourhood, so two sets of a tile always are in one.
-3. *Exact check.* All pairs of a neighbourhood are compared by their n-grams, in
-   blocks of bounded size. A pair that is in several neighbourhoods is compared
-   in the one with the smallest leader.
+3. *Signatures.* Every set has a bitmap with the bits that its n-grams hash to. A
+   bit that only one of two sets has stands for an n-gram that the other lacks, so
+   counting bits bounds the overlap from above and rules out most pairs.
+4. *Exact check.* The n-grams of the pairs that are left are intersected, in blocks
+   of bounded size. A pair that is in several neighbourhoods is compared in the one
+   with the smallest leader.
 
 Equal sets are compared once and count as often as they occur.
 """
@@ -29,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.tables import numbered, numbered_texts, read_corpus, stored, text_parts, with_lookup
+from ledgerflow.llm.tables import chosen_rows, numbered, numbered_texts, read_corpus, stored, text_parts, with_lookup
 from ledgerflow.llm.words import WordBlock, mixed, word_blocks
 from ledgerflow.operators.graph import connected_components
 
@@ -39,6 +42,8 @@ PART_BYTES = 8_000_000
 #: N-grams, and sets, on one side of a comparison in a neighbourhood, about.
 CELL_NGRAMS = 1_000_000
 CELL_SETS = 2_000
+#: Bits of a set's signature, at most.
+SIGNATURE_BITS = 1 << 13
 
 
 def ngram_sets(block: WordBlock, width: int) -> Iterator[np.ndarray]:
@@ -212,6 +217,25 @@ def _contents(width: int) -> Callable:
     return run
 
 
+class Signatures:
+    """Bitmaps of n-gram sets. They have at least twice as many bits as the largest set has n-grams, up to ``SIGNATURE_BITS``."""
+
+    def __init__(self, sets: list[np.ndarray]) -> None:
+        self.sizes = np.array([len(s) for s in sets])
+        bits = min(SIGNATURE_BITS, max(64, 1 << int(2 * self.sizes.max() - 1).bit_length()))
+        self.maps = np.zeros((len(sets), bits // 64), dtype=np.uint64)
+        for row, ngrams in zip(self.maps, sets, strict=True):
+            marked = np.zeros(bits, dtype=np.uint8)
+            marked[ngrams & np.uint64(bits - 1)] = 1
+            row[:] = np.packbits(marked).view(np.uint64)
+
+    def most_shared(self, others: np.ndarray, one: int) -> np.ndarray:
+        """A bound on how many n-grams each of the sets ``others`` shares with the set ``one``."""
+        theirs, own = self.maps[others], self.maps[one]
+        lacking = lambda maps: np.bitwise_count(maps).sum(axis=1, dtype=np.int64)
+        return np.minimum(self.sizes[one] - lacking(own & ~theirs), self.sizes[others] - lacking(theirs & ~own))
+
+
 class Overlaps:
     """Counts the values that sets share. Values of one set only are left out at the start."""
 
@@ -249,12 +273,13 @@ class Cell:
     def links(self, percent: int) -> tuple[np.ndarray, np.ndarray]:
         """Per set the number of similar documents met here, and a set that these links connect it with, the same for a whole group."""
         sizes = np.array([len(s) for s in self.ngrams])
-        ngrams, leaders = Overlaps(self.ngrams), Overlaps(self.earlier)
+        signatures, ngrams, leaders = Signatures(self.ngrams), Overlaps(self.ngrams), Overlaps(self.earlier)
         across = self.blocks.min() != self.blocks.max()
         counts, group = np.zeros(len(sizes), dtype=np.int64), np.arange(len(sizes))
         for i in range(1, len(sizes)):
             near = np.flatnonzero(self.blocks[:i] != self.blocks[i]) if across else np.arange(i)
             near = near[similar(np.minimum(sizes[near], sizes[i]), sizes[near], sizes[i], percent)]
+            near = near[similar(signatures.most_shared(near, i), sizes[near], sizes[i], percent)]
             near = near[leaders.shared(near, i) == 0]
             near = near[similar(ngrams.shared(near, i), sizes[near], sizes[i], percent)]
             if len(near):
@@ -359,7 +384,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     )
     involved = classes.join(tiles.select("member").distinct(), "member", "left_semi")
     sets = stored(
-        texts.join(involved.select("_row"), "_row", "left_semi").select("text")
+        chosen_rows(texts, involved, "ngram-involved").select("text")
         .mapInArrow(_contents(width), "member long, size long, ngrams binary").dropDuplicates(["member"])
         .join(involved.select("member", "copies"), "member"),
         "ngram-sets",
@@ -389,7 +414,7 @@ def without_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> D
     """The rows of ``docs`` without near copies: of each group the smallest ``doc_id`` stays, with all columns."""
     rows = numbered(docs, "near-copy-rows")
     groups = similar_groups(numbered_texts(rows), width, percent).where(F.col("_row") == F.col("_keep_row"))
-    return rows.join(groups.select("_row"), "_row", "left_semi").select("document.*")
+    return chosen_rows(rows, groups, "near-copy-kept").select("document.*")
 
 
 def ngram_join_documents(spark: SparkSession, folder: str) -> DataFrame:

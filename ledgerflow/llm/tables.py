@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.joins import broadcast_if_small
 from ledgerflow.session import work_dir
 
+#: Row numbers that are sent to every executor, at most: 8 MB, and a few times that as a lookup table.
+BROADCAST_IDS = 1_000_000
+
 
 def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The corpus table ``name`` of ``folder``, a Parquet file or a folder of Parquet files."""
@@ -39,6 +43,15 @@ def numbered_texts(rows: DataFrame) -> DataFrame:
     return rows.select("_row", F.col("document.doc_id").alias("doc_id"), F.col("document.text").alias("text"))
 
 
+def chosen_rows(rows: DataFrame, ids: DataFrame, label: str, how: str = "left_semi") -> DataFrame:
+    """The ``rows`` whose ``_row`` is among ``ids`` (or is not, with ``left_anti``).
+
+    Up to ``BROADCAST_IDS`` ids go to the rows; only a longer list is worth
+    shuffling whole texts for.
+    """
+    return rows.join(broadcast_if_small(stored(ids.select("_row"), label), BROADCAST_IDS), "_row", how)
+
+
 def drawn_by_hash(rows: DataFrame, spread: Column, most: int) -> DataFrame:
     """At most ``most`` of the ``rows``, those with the smallest 64-bit hash ``spread``.
 
