@@ -25,6 +25,8 @@ UNKNOWN = "und"
 WINDOW = 64
 #: Windows that run side by side.
 LANES = 4096
+#: Texts that are copied and read at once.
+SLICE = 1024
 #: Labelled passages to learn from, at most.
 SAMPLE_ROWS = 4000
 UNITS = 8
@@ -195,7 +197,7 @@ def predicted(text: Column, model: LanguageModel | None) -> Column:
 
     @F.arrow_udf("lang_pred string, score double")
     def read(texts: pa.Array) -> pa.Array:
-        p = model.documents(*text_bytes(texts))
+        p = np.concatenate([np.zeros((0, len(model.languages))), *(model.documents(*text_bytes(texts.slice(i, SLICE))) for i in range(0, len(texts), SLICE))])
         best = pa.array(model.languages, pa.string()).take(pa.array(p.argmax(axis=1)))
         return pa.StructArray.from_arrays([best, pa.array(np.minimum(p.max(axis=1), 1.0))], names=["lang_pred", "score"])
 

@@ -38,7 +38,7 @@ from ledgerflow.operators.graph import connected_components
 
 #: Text whose tile names are compared in one task, in bytes. Its names take about two to four times that
 #: in a part, and sorting them five times as much again.
-PART_BYTES = 8_000_000
+PART_BYTES = 6_000_000
 #: N-grams, and sets, on one side of a comparison in a neighbourhood, about.
 CELL_NGRAMS = 1_000_000
 CELL_SETS = 2_000
