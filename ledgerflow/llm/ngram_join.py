@@ -318,8 +318,8 @@ def _compare_cells(percent: int) -> Callable:
     return run
 
 
-def _links(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The links of the sets that share tiles.
+def _links(tiles: DataFrame, sets: DataFrame, copies: DataFrame, percent: int) -> DataFrame:
+    """The links of the sets that share tiles; ``copies`` tells how many documents have a set.
 
     Returns rows ``src``, ``dst``, ``links``: ``links`` documents are similar to
     the set ``src``, which they connect with the set ``dst``. A set can have
@@ -329,11 +329,11 @@ def _links(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     leaders = tiles.groupBy("tile").agg(F.min("member").alias("leader"))
     led = (
         tiles.join(leaders, "tile").groupBy("member").agg(F.array_sort(F.collect_set("leader")).alias("leaders"))
-        .join(sets.select("member", "size"), "member")
+        .join(sets.select("member", "size"), "member").join(copies, "member")
     )
     near = stored(
-        led.select("member", "size", "leaders", F.posexplode("leaders").alias("at", "leader"))
-        .select("member", "size", "leader", F.slice("leaders", F.lit(1), F.col("at")).alias("earlier")),
+        led.select("member", "size", "copies", "leaders", F.posexplode("leaders").alias("at", "leader"))
+        .select("member", "size", "copies", "leader", F.slice("leaders", F.lit(1), F.col("at")).alias("earlier")),
         "ngram-neighbourhoods",
     )
     parts = F.greatest(F.ceil(F.sum("size") / CELL_NGRAMS), F.ceil(F.count(F.lit(1)) / CELL_SETS)).cast("int")
@@ -345,8 +345,8 @@ def _links(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
     return (
         near.join(split, "leader").withColumn("block", block)
-        .select("leader", "member", "earlier", "block", F.inline(others))
-        .join(sets.select("member", "copies", "ngrams"), "member")
+        .select("leader", "member", "copies", "earlier", "block", F.inline(others))
+        .join(sets.select("member", "ngrams"), "member")
         .repartition(*_CELL).sortWithinPartitions(*_CELL)
         .mapInArrow(_compare_cells(percent), "src long, dst long, links long")
     )
@@ -385,11 +385,10 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     involved = classes.join(tiles.select("member").distinct(), "member", "left_semi")
     sets = stored(
         chosen_rows(texts, involved, "ngram-involved").select("text")
-        .mapInArrow(_contents(width), "member long, size long, ngrams binary").dropDuplicates(["member"])
-        .join(involved.select("member", "copies"), "member"),
+        .mapInArrow(_contents(width), "member long, size long, ngrams binary").dropDuplicates(["member"]),
         "ngram-sets",
     )
-    links = stored(_links(tiles, sets, percent), "ngram-links")
+    links = stored(_links(tiles, sets, classes.select("member", "copies"), percent), "ngram-links")
     joined = stored(
         classes.join(connected_components(links).withColumnRenamed("address", "member"), "member", "left")
         .join(links.groupBy(F.col("src").alias("member")).agg(F.sum("links").alias("links")), "member", "left")

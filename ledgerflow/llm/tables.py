@@ -28,6 +28,18 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_small_batches(docs: DataFrame, rows: int = 2_000) -> DataFrame:
+    """``docs``, in a session that hands at most ``rows`` rows at once to Python.
+
+    Rows with whole texts are large, and Spark's usual batch of 10,000 of them is
+    held several times over. A lower limit of the session is left as it is.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(docs.sparkSession.conf.get(name)) <= rows:
+        docs.sparkSession.conf.set(name, str(rows))
+    return docs
+
+
 def numbered(docs: DataFrame, label: str) -> DataFrame:
     """A stored copy of ``docs`` with a unique number per row, so that decisions find their row again.
 

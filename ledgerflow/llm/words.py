@@ -20,6 +20,8 @@ WHITE_SPACE = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 #: Bytes of text handled at once; a longer text forms a block of its own.
 BLOCK_BYTES = 2_000_000
 
+#: Texts that are copied at once.
+SLICE = 4096
 #: Bytes or words hashed at once.
 PIECE = 1 << 15
 
@@ -139,6 +141,11 @@ def word_blocks(column: pa.Array, fold_case: bool = False, block_bytes: int = BL
 
     ``fold_case`` makes A-Z equal to a-z in the hashes.
     """
+    for begin in range(0, len(column), SLICE):
+        yield from _blocks(column.slice(begin, SLICE), begin, fold_case, block_bytes)
+
+
+def _blocks(column: pa.Array, begin: int, fold_case: bool, block_bytes: int) -> Iterator[WordBlock]:
     data, offsets = text_bytes(column)
     values = _FOLDED_VALUES if fold_case else _BYTE_VALUES
     first, n = 0, len(offsets) - 1
@@ -147,5 +154,5 @@ def word_blocks(column: pa.Array, fold_case: bool = False, block_bytes: int = BL
         part, at = data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         starts, ends = _word_edges(part, at)
         hashes = mixed(range_hashes(part, starts, ends, table=values) + (ends - starts).astype(np.uint64))
-        yield WordBlock(first, part, at, starts, ends, np.searchsorted(starts, at), hashes)
+        yield WordBlock(begin + first, part, at, starts, ends, np.searchsorted(starts, at), hashes)
         first = last
