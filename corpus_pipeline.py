@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import bpe, decontaminate, exact_dedup, language_id, ngram_join
-from ledgerflow.llm.tables import read_corpus, stored
+from ledgerflow.llm.tables import in_small_batches, read_corpus, stored
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose language is recognised; the labels of the full table are learned from."""
-    return language_id.in_known_language(docs, read_corpus(spark, sf_dir, "documents"))
+    return language_id.in_known_language(in_small_batches(docs), read_corpus(spark, sf_dir, "documents"))
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,12 +29,12 @@ def exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each group of similar texts: five-word n-grams, 80 percent."""
-    return ngram_join.without_near_copies(docs)
+    return ngram_join.without_near_copies(in_small_batches(docs))
 
 
 def test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain an item of the benchmark."""
-    return decontaminate.without_test_items(docs, read_corpus(spark, sf_dir, "benchmark"))
+    return decontaminate.without_test_items(in_small_batches(docs), read_corpus(spark, sf_dir, "benchmark"))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Returns ``doc_id``, ``n_tokens``, ``ids`` (little-endian 32-bit integers)
     and ``decoded_sha256``, the digest of the text that the ids decode to.
     """
-    tokens = bpe.encoded(docs, bpe.tokenizer_file("byte_bpe_50k.tiktoken"))
+    tokens = bpe.encoded(in_small_batches(docs), bpe.tokenizer_file("byte_bpe_50k.tiktoken"))
     return tokens.select("doc_id", "n_tokens", "ids", F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
