@@ -10,6 +10,7 @@ from ledgerflow.session import work_dir
 
 #: Row numbers that are sent to every executor, at most: 8 MB, and a few times that as a lookup table.
 BROADCAST_IDS = 1_000_000
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,10 +22,16 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
     Later steps then read the stored rows, also after an executor is lost,
-    instead of computing them again.
+    instead of computing them again, and Spark deletes the shuffle files of the
+    step at once instead of keeping them until the driver collects garbage.
     """
-    path = work_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    path, conf = work_dir(df.sparkSession, label), df.sparkSession.conf
+    before = conf.get(_CLEAN_UP)
+    conf.set(_CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(_CLEAN_UP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
