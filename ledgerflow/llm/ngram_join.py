@@ -12,7 +12,8 @@ of documents connected by links.
    leader, form a neighbourhood, so two sets of a tile always are in one.
 3. *Signatures.* Every set has a bitmap with the bits that its n-grams hash to. A
    bit that only one of two sets has stands for an n-gram that the other lacks, so
-   counting bits bounds the overlap from above and rules out most pairs.
+   counting bits bounds the overlap from above and rules out most pairs. Only sets
+   that have a possible partner left go on, so few n-grams are shuffled.
 4. *Exact check.* The n-grams of the pairs that are left are intersected, in blocks
    of bounded size. A pair that is in several neighbourhoods is compared in the one
    with the smallest leader.
@@ -25,7 +26,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,7 @@ from ledgerflow.operators.graph import connected_components
 
 #: Text whose tile names are compared in one task, in bytes. Its names take about two to four times that
 #: in a part, and sorting them five times as much again.
-PART_BYTES = 6_000_000
+PART_BYTES = 2_000_000
 #: N-grams, and sets, on one side of a comparison in a neighbourhood, about.
 CELL_NGRAMS = 1_000_000
 CELL_SETS = 2_000
@@ -134,14 +135,15 @@ def tile_names(ngrams: np.ndarray, bands: list[Band]) -> np.ndarray:
 def _describe(width: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests = [], []
+            sizes, digests, signatures = [], [], []
             for block in word_blocks(batch.column("text"), fold_case=True):
                 for ngrams in ngram_sets(block, width):
                     sizes.append(len(ngrams))
                     digests.append(set_digest(ngrams) if len(ngrams) else None)
+                    signatures.append(signature(ngrams).tobytes() if len(ngrams) else None)
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("doc_id", "_row")), pa.array(sizes, pa.int64()), pa.array(digests, pa.int64())],
-                names=["doc_id", "_row", "n_shingles", "member"],
+                [*(batch.column(c) for c in ("doc_id", "_row")), pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()), pa.array(signatures, pa.binary())],
+                names=["doc_id", "_row", "n_shingles", "member", "signature"],
             )
 
     return run
@@ -162,13 +164,13 @@ def _name_tiles(width: int, percent: int, parts: int) -> Callable:
                 tiles = np.concatenate(names)
                 order = np.argsort(tiles)
                 tiles, members = tiles[order], members[order]
-                cuts = np.searchsorted(((tiles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32), np.arange(parts + 1, dtype=np.uint64))
-                used = np.flatnonzero(np.diff(cuts))
+                part = ((tiles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+                cuts = np.flatnonzero(np.r_[True, part[1:] != part[:-1], True])
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(used, pa.int32()),
-                        pa.array([tiles[cuts[p] : cuts[p + 1]].tobytes() for p in used], pa.binary()),
-                        pa.array([members[cuts[p] : cuts[p + 1]].tobytes() for p in used], pa.binary()),
+                        pa.array(part[cuts[:-1]].astype(np.int32)),
+                        pa.array([tiles[a:b].tobytes() for a, b in pairwise(cuts)], pa.binary()),
+                        pa.array([members[a:b].tobytes() for a, b in pairwise(cuts)], pa.binary()),
                     ],
                     names=["part", "tiles", "members"],
                 )
@@ -208,26 +210,29 @@ def _contents(width: int) -> Callable:
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array([set_digest(s) for s in sets], pa.int64()),
-                        pa.array([len(s) for s in sets], pa.int64()),
                         pa.array([s.tobytes() for s in sets], pa.binary()),
                     ],
-                    names=["member", "size", "ngrams"],
+                    names=["member", "ngrams"],
                 )
 
     return run
 
 
+def signature(ngrams: np.ndarray) -> np.ndarray:
+    """The bits that n-grams hash to, at least four times as many bits as n-grams, up to ``SIGNATURE_BITS``."""
+    bits = min(SIGNATURE_BITS, max(64, 1 << int(4 * len(ngrams) - 1).bit_length()))
+    marked = np.zeros(bits, dtype=np.uint8)
+    marked[ngrams & np.uint64(bits - 1)] = 1
+    return np.packbits(marked).view(np.uint64)
+
+
 class Signatures:
-    """Bitmaps of n-gram sets. They have at least twice as many bits as the largest set has n-grams, up to ``SIGNATURE_BITS``."""
+    """Signatures of several sets, all folded to the length of the shortest."""
 
-    def __init__(self, sets: list[np.ndarray]) -> None:
-        self.sizes = np.array([len(s) for s in sets])
-        bits = min(SIGNATURE_BITS, max(64, 1 << int(2 * self.sizes.max() - 1).bit_length()))
-        self.maps = np.zeros((len(sets), bits // 64), dtype=np.uint64)
-        for row, ngrams in zip(self.maps, sets, strict=True):
-            marked = np.zeros(bits, dtype=np.uint8)
-            marked[ngrams & np.uint64(bits - 1)] = 1
-            row[:] = np.packbits(marked).view(np.uint64)
+    def __init__(self, sizes: np.ndarray, signatures: list[np.ndarray]) -> None:
+        least = min(map(len, signatures))
+        self.sizes = sizes
+        self.maps = np.array([np.bitwise_or.reduce(x.reshape(-1, least)) for x in signatures])
 
     def most_shared(self, others: np.ndarray, one: int) -> np.ndarray:
         """A bound on how many n-grams each of the sets ``others`` shares with the set ``one``."""
@@ -261,30 +266,45 @@ class Overlaps:
 class Cell:
     """Sets of a neighbourhood that meet in one task: those of two blocks meet across, those of a single block each other.
 
-    ``copies`` tells how many documents have a set, ``earlier`` the smaller
-    leaders in whose neighbourhoods it is too.
+    ``earlier`` tells the smaller leaders in whose neighbourhoods a set is too.
     """
 
     blocks: np.ndarray
-    copies: np.ndarray
     earlier: list[np.ndarray]
-    ngrams: list[np.ndarray]
+    sizes: np.ndarray
+    signatures: list[np.ndarray]
 
-    def links(self, percent: int) -> tuple[np.ndarray, np.ndarray]:
-        """Per set the number of similar documents met here, and a set that these links connect it with, the same for a whole group."""
-        sizes = np.array([len(s) for s in self.ngrams])
-        signatures, ngrams, leaders = Signatures(self.ngrams), Overlaps(self.ngrams), Overlaps(self.earlier)
+    def possible(self, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+        """Sets with those before them that they can be similar to, as far as sizes and signatures tell."""
+        sizes, signatures, leaders = self.sizes, Signatures(self.sizes, self.signatures), Overlaps(self.earlier)
         across = self.blocks.min() != self.blocks.max()
-        counts, group = np.zeros(len(sizes), dtype=np.int64), np.arange(len(sizes))
         for i in range(1, len(sizes)):
             near = np.flatnonzero(self.blocks[:i] != self.blocks[i]) if across else np.arange(i)
             near = near[similar(np.minimum(sizes[near], sizes[i]), sizes[near], sizes[i], percent)]
             near = near[similar(signatures.most_shared(near, i), sizes[near], sizes[i], percent)]
             near = near[leaders.shared(near, i) == 0]
-            near = near[similar(ngrams.shared(near, i), sizes[near], sizes[i], percent)]
             if len(near):
-                counts[i] += self.copies[near].sum()
-                counts[near] += self.copies[i]
+                yield i, near
+
+    def partnered(self, percent: int) -> np.ndarray:
+        """The sets that can be similar to another one."""
+        found = np.zeros(len(self.sizes), dtype=bool)
+        for i, near in self.possible(percent):
+            found[i] = found[near] = True
+        return np.flatnonzero(found)
+
+    def links(self, ngrams: list[np.ndarray], copies: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+        """Per set the number of similar documents met here, and a set that these links connect it with, the same for a whole group.
+
+        ``copies`` tells how many documents have a set.
+        """
+        overlaps = Overlaps(ngrams)
+        counts, group = np.zeros(len(ngrams), dtype=np.int64), np.arange(len(ngrams))
+        for i, near in self.possible(percent):
+            near = near[similar(overlaps.shared(near, i), self.sizes[near], self.sizes[i], percent)]
+            if len(near):
+                counts[i] += copies[near].sum()
+                counts[near] += copies[i]
                 joined = np.unique(group[np.r_[near, i]])
                 if len(joined) > 1:
                     group[np.isin(group, joined)] = joined[0]
@@ -294,21 +314,41 @@ class Cell:
 _CELL = ("leader", "left_block", "right_block")
 
 
-def _compare_cells(percent: int) -> Callable:
-    """Links inside cells. Rows arrive sorted by cell, and a cell is held until its last row has come."""
+def _cells(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[tuple]:
+    """The leader of each cell and ``columns`` of its rows, which arrive sorted by cell; one cell is held at a time."""
+
+    def rows() -> Iterator[tuple]:
+        for batch in batches:
+            for i in range(0, len(batch), 256):
+                part = batch.slice(i, 256)
+                cells = zip(*(part.column(c).to_pylist() for c in _CELL), strict=True)
+                yield from zip(cells, *(part.column(c).to_pylist() for c in columns), strict=True)
+
+    for (leader, *_), cell in groupby(rows(), key=lambda r: r[0]):
+        yield leader, *list(zip(*cell, strict=True))[1:]
+
+
+def _ids(lists: tuple[list[int], ...]) -> list[np.ndarray]:
+    return [np.array(x, np.int64) for x in lists]
 
+
+def _find_partnered(percent: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows() -> Iterator[tuple]:
-            for batch in batches:
-                for i in range(0, len(batch), 256):
-                    part = batch.slice(i, 256)
-                    cells = zip(*(part.column(c).to_pylist() for c in _CELL), strict=True)
-                    yield from zip(cells, *(part.column(c).to_pylist() for c in ("block", "member", "copies", "earlier", "ngrams")), strict=True)
-
-        for _, cell in groupby(rows(), key=lambda r: r[0]):
-            _, blocks, members, copies, earlier, ngrams = zip(*cell, strict=True)
+        for leader, blocks, members, earlier, sizes, signatures in _cells(batches, "block", "member", "earlier", "size", "signature"):
+            cell = Cell(np.array(blocks), _ids(earlier), np.array(sizes), [np.frombuffer(x, np.uint64) for x in signatures])
+            found = np.array(members, dtype=np.int64)[cell.partnered(percent)]
+            if len(found):
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), leader)), pa.array(found)], names=["leader", "member"])
+
+    return run
+
+
+def _compare_cells(percent: int) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, blocks, members, earlier, copies, ngrams in _cells(batches, "block", "member", "earlier", "copies", "ngrams"):
             sets = [np.frombuffer(x, np.uint64) for x in ngrams]
-            counts, group = Cell(np.array(blocks), np.array(copies), [np.array(x, np.int64) for x in earlier], sets).links(percent)
+            cell = Cell(np.array(blocks), _ids(earlier), np.array([len(s) for s in sets]), [signature(s) for s in sets])
+            counts, group = cell.links(sets, np.array(copies), percent)
             linked, names = np.flatnonzero(counts), np.array(members, dtype=np.int64)
             if len(linked):
                 yield pa.RecordBatch.from_arrays(
@@ -318,35 +358,47 @@ def _compare_cells(percent: int) -> Callable:
     return run
 
 
-def _links(tiles: DataFrame, sets: DataFrame, copies: DataFrame, percent: int) -> DataFrame:
-    """The links of the sets that share tiles; ``copies`` tells how many documents have a set.
+def _in_cells(near: DataFrame, *keep: str) -> DataFrame:
+    """Deal the sets of each neighbourhood into blocks by hash, so that every cell, which two blocks make, stays small.
 
-    Returns rows ``src``, ``dst``, ``links``: ``links`` documents are similar to
-    the set ``src``, which they connect with the set ``dst``. A set can have
-    several rows, whose links add up. Both sides of a neighbourhood are dealt
-    into blocks by hash, so every cell stays small.
+    ``near`` is a stored table; a neighbourhood may hold a large part of it.
     """
-    leaders = tiles.groupBy("tile").agg(F.min("member").alias("leader"))
-    led = (
-        tiles.join(leaders, "tile").groupBy("member").agg(F.array_sort(F.collect_set("leader")).alias("leaders"))
-        .join(sets.select("member", "size"), "member").join(copies, "member")
-    )
-    near = stored(
-        led.select("member", "size", "copies", "leaders", F.posexplode("leaders").alias("at", "leader"))
-        .select("member", "size", "copies", "leader", F.slice("leaders", F.lit(1), F.col("at")).alias("earlier")),
-        "ngram-neighbourhoods",
-    )
     parts = F.greatest(F.ceil(F.sum("size") / CELL_NGRAMS), F.ceil(F.count(F.lit(1)) / CELL_SETS)).cast("int")
-    split = near.groupBy("leader").agg(parts.alias("parts"))
     block = F.pmod(F.xxhash64("member"), "parts").cast("int")
     others = F.transform(
         F.sequence(F.lit(0), F.col("parts") - 1),
         lambda other: F.struct(F.least("block", other).alias("left_block"), F.greatest("block", other).alias("right_block")),
     )
+    split = stored(near.groupBy("leader").agg(parts.alias("parts")), "ngram-blocks")
+    return with_lookup(near, split, "leader").withColumn("block", block).select("leader", "member", "earlier", *keep, "block", F.inline(others))
+
+
+def _neighbourhoods(tiles: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The sets that share tiles, by leader, as far as signatures leave them a possible partner there."""
+    leaders = tiles.groupBy("tile").agg(F.min("member").alias("leader"))
+    led = tiles.join(leaders, "tile").groupBy("member").agg(F.array_sort(F.collect_set("leader")).alias("leaders"))
+    near = stored(
+        led.join(classes.select("member", "size", "copies", "signature"), "member")
+        .select("member", "size", "copies", "signature", "leaders", F.posexplode("leaders").alias("at", "leader"))
+        .select("member", "size", "copies", "signature", "leader", F.slice("leaders", F.lit(1), F.col("at")).alias("earlier")),
+        "ngram-neighbourhoods",
+    )
+    partnered = (
+        _in_cells(near, "size", "signature").repartition(*_CELL).sortWithinPartitions(*_CELL)
+        .mapInArrow(_find_partnered(percent), "leader long, member long").distinct()
+    )
+    return stored(near.drop("signature").join(partnered, ["leader", "member"], "left_semi"), "ngram-partnered")
+
+
+def _links(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The links of the sets in neighbourhoods.
+
+    Returns rows ``src``, ``dst``, ``links``: ``links`` documents are similar to
+    the set ``src``, which they connect with the set ``dst``. A set can have
+    several rows, whose links add up.
+    """
     return (
-        near.join(split, "leader").withColumn("block", block)
-        .select("leader", "member", "copies", "earlier", "block", F.inline(others))
-        .join(sets.select("member", "ngrams"), "member")
+        _in_cells(near, "copies").join(sets, "member")
         .repartition(*_CELL).sortWithinPartitions(*_CELL)
         .mapInArrow(_compare_cells(percent), "src long, dst long, links long")
     )
@@ -364,10 +416,9 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     """
     texts = docs.select("doc_id", "_row", "text").where(F.col("text").isNotNull())
     rows = stored(
-        texts.mapInArrow(_describe(width), "doc_id long, _row long, n_shingles long, member long")
+        texts.mapInArrow(_describe(width), "doc_id long, _row long, n_shingles long, member long, signature binary")
         .unionByName(
-            docs.where(F.col("text").isNull())
-            .select("doc_id", "_row", F.lit(0).cast("long").alias("n_shingles"), F.lit(None).cast("long").alias("member"))
+            docs.where(F.col("text").isNull()).select("doc_id", "_row", F.lit(0).cast("long").alias("n_shingles")), allowMissingColumns=True
         ),
         "ngram-rows",
     )
@@ -379,18 +430,21 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     )
     filled = rows.where(F.col("member").isNotNull())
     first = F.min(F.struct(F.col("doc_id").isNull().alias("n"), "doc_id", "_row")).alias("first")
+    alike = [F.first(c).alias(name) for c, name in (("n_shingles", "size"), ("signature", "signature"))]
     classes = stored(
-        filled.groupBy("member").agg(first, F.count(F.lit(1)).alias("copies")).select("member", "copies", "first.*"), "ngram-classes"
+        filled.groupBy("member").agg(first, F.count(F.lit(1)).alias("copies"), *alike).select("member", "copies", "size", "signature", "first.*"),
+        "ngram-classes",
     )
-    involved = classes.join(tiles.select("member").distinct(), "member", "left_semi")
+    near = _neighbourhoods(tiles, classes, percent)
+    involved = classes.join(near.select("member").distinct(), "member", "left_semi")
     sets = stored(
         chosen_rows(texts, involved, "ngram-involved").select("text")
-        .mapInArrow(_contents(width), "member long, size long, ngrams binary").dropDuplicates(["member"]),
+        .mapInArrow(_contents(width), "member long, ngrams binary").dropDuplicates(["member"]),
         "ngram-sets",
     )
-    links = stored(_links(tiles, sets, classes.select("member", "copies"), percent), "ngram-links")
+    links = stored(_links(near, sets, percent), "ngram-links")
     joined = stored(
-        classes.join(connected_components(links).withColumnRenamed("address", "member"), "member", "left")
+        classes.drop("size", "signature").join(connected_components(links).withColumnRenamed("address", "member"), "member", "left")
         .join(links.groupBy(F.col("src").alias("member")).agg(F.sum("links").alias("links")), "member", "left")
         .withColumns({
             "component": F.coalesce("component", "member"),
@@ -406,7 +460,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         {"n_links": F.lit(0).cast("long"), "component_id": F.col("doc_id"), "_keep_row": F.col("_row")}
     )
     columns = ["doc_id", "_row", "n_shingles", "n_links", "component_id", "_keep_row"]
-    return with_lookup(stored(filled, "ngram-filled"), stored(ends, "ngram-ends"), "member").select(*columns).unionByName(alone.select(*columns))
+    return with_lookup(stored(filled.drop("signature"), "ngram-filled"), stored(ends, "ngram-ends"), "member").select(*columns).unionByName(alone.select(*columns))
 
 
 def without_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

@@ -24,12 +24,13 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     Later steps then read the stored rows, also after an executor is lost,
     instead of computing them again, and Spark deletes the shuffle files of the
     step at once instead of keeping them until the driver collects garbage.
+    Zstandard takes about half the space of the usual compression for texts.
     """
     path, conf = work_dir(df.sparkSession, label), df.sparkSession.conf
     before = conf.get(_CLEAN_UP)
     conf.set(_CLEAN_UP, "true")
     try:
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
     finally:
         conf.set(_CLEAN_UP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -214,11 +214,12 @@ def test_signatures_never_rule_out_a_link():
     draw = np.random.default_rng(9)
     base = draw.integers(0, 2**63, 9000, dtype=np.uint64)
     sets = [np.unique(np.r_[draw.choice(base, size), draw.integers(0, 2**63, more, dtype=np.uint64)]) for size in (1, 40, 900, 8000) for more in (0, 5, 60)]
-    for chosen in (sets, sets[:6]):
-        signatures = ngram_join.Signatures(chosen)
+    signed = lambda sets: ngram_join.Signatures(np.array([len(s) for s in sets]), [ngram_join.signature(s) for s in sets])
+    for chosen in (sets, sets[:6], sets[6:]):
+        signatures = signed(chosen)
         for i in range(len(chosen)):
             bound = signatures.most_shared(np.arange(len(chosen)), i)
             shared = np.array([len(np.intersect1d(chosen[i], other)) for other in chosen])
             assert (bound >= shared).all() and bound[i] == len(chosen[i])
     strangers = [np.sort(draw.integers(0, 2**63, 200, dtype=np.uint64)) for _ in range(2)]
-    assert not ngram_join.similar(ngram_join.Signatures(strangers).most_shared(np.array([0]), 1), 200, 200, 80)[0]
+    assert not ngram_join.similar(signed(strangers).most_shared(np.array([0]), 1), 200, 200, 80)[0]
