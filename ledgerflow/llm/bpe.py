@@ -16,10 +16,10 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import os
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 import regex
@@ -175,13 +175,6 @@ class Transducer:
             yield rest
 
 
-@lru_cache(maxsize=2)
-def _coder(ranks_file: str) -> tuple[Transducer, ChunkEncoder]:
-    """The transducer of a Python worker, kept between tasks."""
-    transducer = Transducer(read_ranks(ranks_file))
-    return transducer, ChunkEncoder(transducer.encode)
-
-
 def encoded(docs: DataFrame, ranks_file: str, decode: bool = True) -> DataFrame:
     """Encode every text of ``docs`` and, with ``decode``, decode the ids again.
 
@@ -191,16 +184,22 @@ def encoded(docs: DataFrame, ranks_file: str, decode: bool = True) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer, coder = _coder(ranks_file)
-        for batch in batches:
-            for i in range(0, len(batch), SLICE):
-                part = batch.slice(i, SLICE)
-                ids = [coder.ids(text or "") for text in part.column("text").to_pylist()]
-                texts = ["".join(transducer.decode([as_ids(x).tolist()])) if decode else None for x in ids]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()), pa.array(texts, pa.string())],
-                    names=["doc_id", "n_tokens", "ids", "decoded"],
-                )
+        transducer = Transducer(read_ranks(ranks_file))
+        coder = ChunkEncoder(transducer.encode)
+        try:
+            for batch in batches:
+                for i in range(0, len(batch), SLICE):
+                    part = batch.slice(i, SLICE)
+                    ids = [coder.ids(text or "") for text in part.column("text").to_pylist()]
+                    texts = ["".join(transducer.decode([as_ids(x).tolist()])) if decode else None for x in ids]
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column("doc_id"), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()), pa.array(texts, pa.string())],
+                        names=["doc_id", "n_tokens", "ids", "decoded"],
+                    )
+        finally:
+            # Spark goes on using this Python process for other jobs. The states refer to each other, so they go only when collected.
+            del transducer, coder
+            gc.collect()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_tokens long, ids binary, decoded string")
