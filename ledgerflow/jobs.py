@@ -325,6 +325,12 @@ def collateral_price_shock(spark: SparkSession, folder: str, cfg: ProtocolConfig
     )
 
 
+def reward_payouts(spark: SparkSession, folder: str, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The payout list of a reward season over the log of followed loans."""
+    checkpoint_root(spark)
+    return statements.reward_payouts(_t(spark, folder, "loan_events"), _t(spark, folder, "tokens"), _t(spark, folder, "token_prices"), cfg)
+
+
 def deposit_holding_times(spark: SparkSession, folder: str, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
     """Holding times over the log of followed loans."""
     return loans.deposit_holding_times(_t(spark, folder, "loan_events"), cfg)
@@ -346,6 +352,11 @@ def bad_debt_money_trace(spark: SparkSession, folder: str, cfg: ProtocolConfig =
     return transfers.bad_debt_money_trace(_events(spark, folder), cfg)
 
 
+def funding_origins(spark: SparkSession, folder: str, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
+    checkpoint_root(spark)
+    return transfers.funding_origins(_events(spark, folder), cfg)
+
+
 def address_net_token_flows(spark: SparkSession, folder: str, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
     return transfers.address_net_token_flows(_events(spark, folder), cfg)
 

@@ -1,4 +1,4 @@
-"""Graph searches as iterated DataFrame joins: connected components and earliest arrivals.
+"""Graph searches as iterated DataFrame joins: connected components, ends of chains and earliest arrivals.
 
 Connected components use min-label propagation with pointer jumping: each round every node takes the
 smallest label among itself and its neighbours, then jumps to its label's
@@ -69,6 +69,30 @@ def connected_components(edges: DataFrame, max_rounds: int | None = None) -> Dat
     return labels.select(F.col("node").alias("address"), F.col("label").alias("component"))
 
 
+def chain_ends(nodes: DataFrame) -> DataFrame:
+    """Where each node's chain of parents ends, and how many steps that takes.
+
+    ``nodes`` has unique ``node`` and its ``parent``, NULL where a chain ends.
+    Every parent must be a node, and the chains must not form circles. Returns
+    ``nodes`` with ``root`` and ``steps``.
+
+    Each round a node jumps as far again as it has come, so a chain of a million
+    steps takes some twenty rounds. As in ``jump_labels``, a second key lets
+    adaptive execution split the rows below a node with very many others.
+    """
+    begun = nodes.select("*", F.coalesce("parent", "node").alias("root"), F.col("parent").isNotNull().cast("int").alias("steps"), F.lit(True).alias("_moved"))
+    reached = begun.checkpoint(eager=True)
+    while True:
+        on_way = reached.where(F.col("steps") > 0).select(F.col("node").alias("_at"), F.col("root").alias("_next"), F.col("steps").alias("_more"))
+        same = (reached["root"] == on_way["_at"]) & (F.xxhash64(reached["root"]) == F.xxhash64(on_way["_at"]))
+        reached = reached.join(on_way, same, "left").select(
+            *nodes.columns, F.coalesce("_next", "root").alias("root"), (F.col("steps") + F.coalesce("_more", F.lit(0))).alias("steps"),
+            F.col("_next").isNotNull().alias("_moved"),
+        ).checkpoint(eager=True)
+        if reached.where("_moved").isEmpty():
+            return reached.drop("_moved")
+
+
 def earliest_arrivals(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """When something that leaves the sources can first reach each node along timed, directed edges.
 

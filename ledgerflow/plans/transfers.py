@@ -9,7 +9,7 @@ from ledgerflow.config import DEFAULT_CONFIG, ProtocolConfig
 from ledgerflow.functions.words import array_field, decode_uint256, event_date, length_or_zero, scale_by_decimals
 from ledgerflow.operators.events import first_arrivals
 from ledgerflow.operators.filters import filter_by_selector
-from ledgerflow.operators.graph import connected_components, earliest_arrivals
+from ledgerflow.operators.graph import chain_ends, connected_components, earliest_arrivals
 from ledgerflow.plans.activity import lending_event_rows, token_decimals
 
 
@@ -116,22 +116,23 @@ def address_net_token_flows(events: DataFrame, cfg: ProtocolConfig = DEFAULT_CON
     )
 
 
-def transfer_graph_components(events: DataFrame, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Clusters of addresses connected by transfers: smallest member and size per address.
+def with_group_size(rows: DataFrame, group: str, name: str) -> DataFrame:
+    """Add the number of rows that share a ``group`` as the column ``name``. ``rows`` is read several times.
 
-    Clusters above a thousandth of all addresses, fewer than 1000, get their
-    size by broadcast, so a giant cluster is not shuffled into one task.
+    Groups above a thousandth of all rows, fewer than 1000, get their size by
+    broadcast, so a giant group is not shuffled into one task.
     """
+    sizes = rows.groupBy(group).agg(F.count(F.lit(1)).alias(name))
+    large = F.col(name) * 1000 > rows.count()
+    giants = F.broadcast(sizes.where(large))
+    return rows.join(giants, group).unionByName(rows.join(giants, group, "left_anti").join(sizes.where(~large), group))
+
+
+def transfer_graph_components(events: DataFrame, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Clusters of addresses connected by transfers: smallest member and size per address."""
     t = decode_transfers(events, cfg).where(F.col("from").isNotNull() & F.col("to").isNotNull())
     edges = t.select(F.col("from").alias("src"), F.col("to").alias("dst"))
-    labels = connected_components(edges)
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    large = F.col("component_size") * 1000 > labels.count()
-    giants = F.broadcast(sizes.where(large))
-    sized = labels.join(giants, "component").unionByName(
-        labels.join(giants, "component", "left_anti").join(sizes.where(~large), "component")
-    )
-    return sized.select("address", "component", "component_size")
+    return with_group_size(connected_components(edges), "component", "component_size").select("address", "component", "component_size")
 
 
 def money_moves(events: DataFrame, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -151,3 +152,22 @@ def bad_debt_money_trace(events: DataFrame, cfg: ProtocolConfig = DEFAULT_CONFIG
     sources = liquidated.groupBy(F.col("user").alias("node")).agg(F.min("block_time").alias("start"))
     found = earliest_arrivals(money_moves(events, cfg), sources)
     return found.select(F.col("node").alias("address"), F.col("arrived").alias("first_reached"), "direct")
+
+
+def funding_origins(events: DataFrame, cfg: ProtocolConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Trace every address back, from first funder to first funder, to the account its money came from.
+
+    The first transfer to an address is its first funding (of several at that
+    time, the one from the smallest sender). An address that nothing is sent to,
+    or that sends something no later than that, is an origin. ``family_size``
+    counts the addresses with the same origin, which may have one owner.
+    """
+    moves = money_moves(events, cfg).where(F.col("src") != F.col("dst"))
+    received = moves.select(F.col("dst").alias("node"), F.struct("at", "src").alias("funding"), F.lit(None).cast("timestamp_ntz").alias("sent_at"))
+    sent = moves.select(F.col("src").alias("node"), F.col("at").alias("sent_at"))
+    firsts = received.unionByName(sent, allowMissingColumns=True).groupBy("node").agg(F.min("funding").alias("funding"), F.min("sent_at").alias("sent_at"))
+    funding = F.when(F.col("sent_at").isNull() | (F.col("sent_at") > F.col("funding.at")), F.col("funding"))
+    traced = chain_ends(firsts.select("node", funding["src"].alias("parent"), funding["at"].alias("funded_at")))
+    return with_group_size(traced, "root", "family_size").select(
+        F.col("node").alias("address"), F.col("parent").alias("funder"), "funded_at", F.col("root").alias("origin"), "steps", "family_size"
+    )
