@@ -136,6 +136,7 @@ class Transducer:
         """Build the transition of ``node`` for ``byte``."""
         if len(self.nodes) > MEMORY:
             self.nodes, self.fits, self.start = {}, {}, Node(START)
+            gc.collect()
         state, settled = self._step(node.state, byte)
         found = node[byte] = (self.nodes.setdefault(state, Node(state)), settled)
         return found
@@ -186,6 +187,7 @@ def encoded(docs: DataFrame, ranks_file: str, decode: bool = True) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transducer = Transducer(read_ranks(ranks_file))
         coder = ChunkEncoder(transducer.encode)
+        gc.disable()  # only the states form cycles, and they are collected when they are dropped
         try:
             for batch in batches:
                 for i in range(0, len(batch), SLICE):
@@ -199,6 +201,7 @@ def encoded(docs: DataFrame, ranks_file: str, decode: bool = True) -> DataFrame:
         finally:
             # Spark goes on using this Python process for other jobs. The states refer to each other, so they go only when collected.
             del transducer, coder
+            gc.enable()
             gc.collect()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
