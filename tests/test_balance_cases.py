@@ -158,3 +158,21 @@ def test_reduced_sides_equal_row_level_join(spark, scale):
     brute = aggregate_lending_log(log).collect()
     fast = daily_user_balances(*inputs, CFG)
     assert_same_rows([tuple(r) for r in fast.collect()], [tuple(r) for r in brute], fast.columns)
+
+
+def test_updates_of_a_busy_day_are_paired_in_several_tasks(spark):
+    """Each row meets every update of its day, NULL ones too, although all rows come from one task."""
+    from pyspark.sql import functions as F
+
+    from ledgerflow.operators.joins import join_accumulator
+
+    days = "date date, pool_address string, {} string, {}"
+    rows = [(NEXT_DAY.date(), "p", "c", i) for i in range(40)] + [(NEXT_DAY.date(), "p", None, 40), (None, "p", "c", 41)]
+    updates = [(NEXT_DAY.date(), "p", "c", x) for x in [None, 1.0, 1.0, *map(float, range(2, 30))]] + [(None, "p", "c", 5.0)]
+    left = spark.createDataFrame(rows, days.format("collateral_token", "row int")).coalesce(1)
+    joined = join_accumulator(left, spark.createDataFrame(updates, days.format("asset", "last_rate_accumulator double")))
+    assert joined.columns == [*left.columns, "last_rate_accumulator"]
+    found = joined.withColumn("task", F.spark_partition_id()).collect()
+    wanted = [(i, u[3]) for i in range(40) for u in updates[:-1]] + [(40, None), (41, None)]
+    assert sorted(((r.row, r.last_rate_accumulator) for r in found), key=str) == sorted(wanted, key=str)
+    assert len({r.task for r in found}) > 1
