@@ -128,8 +128,8 @@ class ItemIndex:
             if not len(place):
                 break
             starts = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
-            bounds = np.add.reduceat(table[term], starts, axis=0).max(axis=1)
-            chosen = np.repeat(bounds >= least - 1e-4, np.diff(np.r_[starts, len(place)]))
+            sizes = np.diff(np.r_[starts, len(place)])
+            chosen = np.repeat(_sums(table, term, starts, sizes).max(axis=1) >= least - 1e-4, sizes)
         return np.unique(place[chosen]) if len(place) else place
 
     def leaks(self, block: WordBlock, least_score: float, least_overlap: float) -> dict[int, dict[int, tuple[float, float, float]]]:
@@ -169,6 +169,22 @@ class ItemIndex:
         return found
 
 
+def _sums(table: np.ndarray, rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Per group the sum of its rows of ``table``; ``rows[start : start + size]`` are the row numbers of a group.
+
+    Adds the first rows of all groups at once, then the second ones and so on,
+    which is faster than adding up group by group when groups are small.
+    """
+    order = np.argsort(-sizes, kind="stable")
+    first, left = starts[order], np.searchsorted(-sizes[order], -np.arange(sizes.max()))
+    sums = np.zeros((len(starts), table.shape[1]), dtype=table.dtype)
+    for i, n in enumerate(left):  # the n largest groups have a row i
+        sums[:n] += table[rows[first[:n] + i]]
+    found = np.empty_like(sums)
+    found[order] = sums
+    return found
+
+
 def _trigrams(words: np.ndarray, width: int = 3) -> np.ndarray:
     """Hashes of all runs of ``width`` words; of the whole if there are fewer."""
     width = min(width, len(words))

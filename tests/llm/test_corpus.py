@@ -223,3 +223,10 @@ def test_signatures_never_rule_out_a_link():
             assert (bound >= shared).all() and bound[i] == len(chosen[i])
     strangers = [np.sort(draw.integers(0, 2**63, 200, dtype=np.uint64)) for _ in range(2)]
     assert not ngram_join.similar(signed(strangers).most_shared(np.array([0]), 1), 200, 200, 80)[0]
+
+
+def test_group_sums_equal_plain_sums():
+    table, sizes = np.arange(40.0).reshape(10, 4), np.array([3, 1, 5, 3])
+    rows, starts = np.array([1, 2, 2, 9, 0, 1, 2, 3, 4, 7, 8, 9]), np.cumsum(sizes) - sizes
+    wanted = [table[rows[a : a + n]].sum(axis=0) for a, n in zip(starts, sizes, strict=True)]
+    assert np.array_equal(decontaminate._sums(table, rows, starts, sizes), wanted)
