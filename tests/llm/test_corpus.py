@@ -8,9 +8,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerflow.llm import bpe, decontaminate, exact_dedup, language_id, ngram_join, quality, sharding, substring_dedup, token_files, url_filter
+from ledgerflow.llm.words import word_blocks
 
 SCHEMA = "doc_id long, text string, lang string, tile string"
 
@@ -225,6 +227,22 @@ def test_signatures_never_rule_out_a_link():
     assert not ngram_join.similar(signed(strangers).most_shared(np.array([0]), 1), 200, 200, 80)[0]
 
 
+def test_quality_is_learned_from_all_labelled_texts(spark):
+    """The fitted weights have no slope left in the loss over all pairs of a good and a poor text."""
+    draw = random.Random(5)
+    # Made-up texts; poor ones tend to hold more marks, but not all do.
+    texts = [(i, " ".join(draw.choices(["word", "an", "Other", "#", "12"], [9, 5, 2, 3 if i % 30 else 5, 1], k=12)), int(i % 30 > 0)) for i in range(9000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, quality int")
+    model = quality.fit(docs, docs)
+    assert model.texts == (300, 8700)
+    blocks = word_blocks(pa.array([t for _, t, _ in texts]))
+    x, good = model.standard(np.concatenate([quality.text_features(b) for b in blocks])), np.array([q == 1 for *_, q in texts])
+    wrong = 1 / (1 + np.exp((x @ model.weights)[good][:, None] - (x @ model.weights)[~good]))
+    slope = wrong.mean(axis=0) @ x[~good] / 300 - wrong.mean(axis=1) @ x[good] / 8700 + 0.002 * model.weights
+    assert np.abs(slope).max() < 0.002 < np.abs(model.weights).max()
+    assert abs((x @ model.weights < model.cut).sum() - 300) < 30
+
+
 def test_group_sums_equal_plain_sums():
     table, sizes = np.arange(40.0).reshape(10, 4), np.array([3, 1, 5, 3])
     rows, starts = np.array([1, 2, 2, 9, 0, 1, 2, 3, 4, 7, 8, 9]), np.cumsum(sizes) - sizes
